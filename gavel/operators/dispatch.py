@@ -76,10 +76,14 @@ def pickup_candidates(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
 
 
 def registration_candidates(
-    t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES, due_auctions: DataFrame | None = None
+    t: Tables,
+    clock: RunClock = REPORT_RUN,
+    codes: Codes = DEFAULT_CODES,
+    due_auctions: DataFrame | None = None,
+    registrations: DataFrame | None = None,
 ) -> DataFrame:
     """Registrations of eligible users for due auctions, under the auction's account."""
-    return registered(t, clock, codes, due_auctions).select(
+    return registered(t, clock, codes, due_auctions, registrations).select(
         F.lit("registration").alias("job"),
         "account_id",
         "user_id",

@@ -25,19 +25,40 @@ def registrations_for(due_auctions: DataFrame, auction_bidder: DataFrame) -> Dat
     return auction_bidder.select("auction_id", "user_id").join(due_auctions, "auction_id")
 
 
+def eligible_registrations(t: Tables, auctions: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Registrations of eligible users for the given auction ids, with name and email.
+
+    Use it to prepare the registrations of every auction a series of runs
+    may find due, once, instead of joining users again in every run.
+    """
+    users = eligible_users(t.users, codes).select(F.col("id").alias("user_id"), "username", "email")
+    return (
+        t.auction_bidder.select("auction_id", "user_id")
+        .join(auctions.select("auction_id"), "auction_id", "left_semi")
+        .join(users, "user_id")
+    )
+
+
 def registered(
-    t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES, due_auctions: DataFrame | None = None
+    t: Tables,
+    clock: RunClock = REPORT_RUN,
+    codes: Codes = DEFAULT_CODES,
+    due_auctions: DataFrame | None = None,
+    registrations: DataFrame | None = None,
 ) -> DataFrame:
     """Registration candidates with the user's name and email and the sale number.
 
     Repeated registration rows stay repeated candidates.  The inner join to
-    eligible users (unique on id) both filters and enriches.
+    eligible users (unique on id) both filters and enriches.  A prepared
+    ``registrations`` frame (see :func:`eligible_registrations`) replaces
+    the registration and user joins.
     """
     d = due(t, clock, codes) if due_auctions is None else due_auctions
+    d = d.select("auction_id", "account_id", "anchor_ts", "sale_no")
+    if registrations is not None:
+        return registrations.join(d, "auction_id")
     users = eligible_users(t.users, codes).select(F.col("id").alias("user_id"), "username", "email")
-    return registrations_for(d.select("auction_id", "account_id", "anchor_ts", "sale_no"), t.auction_bidder).join(
-        users, "user_id"
-    )
+    return registrations_for(d, t.auction_bidder).join(users, "user_id")
 
 
 def registered_bidders(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
