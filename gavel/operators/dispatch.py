@@ -267,3 +267,75 @@ SELECT g.account_id, g.job, g.template, t.disabled IS NOT NULL AS has_row,
        COALESCE(t.disabled <> 0, FALSE) AS disabled
 FROM grid g LEFT JOIN t ON t.account_id = g.account_id AND t.template = g.template
 """
+
+
+def _outcomes_sql(now: str = "TIMESTAMP '2024-01-15 12:00:00'") -> str:
+    """Classified candidates of the three jobs at the default run, as a DuckDB statement prefix
+    ending in a ``classified`` relation."""
+    from gavel.operators.auctions import _ANCHORS_SQL, _BRANCH, _WINDOW
+    from gavel.operators.billing import OUTSTANDING_INVOICES_SQL
+    from gavel.operators.pickup import INVOICES_AWAITING_PICKUP_SQL
+
+    return _ANCHORS_SQL + f"""
+, due AS (SELECT *, {_BRANCH} AS branch FROM anchors WHERE {_WINDOW})
+, cands AS (
+  SELECT 'payment' AS job, o.account_id, o.user_id, o.invoice_id, CAST(NULL AS BIGINT) AS auction_id,
+         CAST(NULL AS TIMESTAMP) AS anchor_ts
+  FROM ({OUTSTANDING_INVOICES_SQL}) o
+  UNION ALL
+  SELECT 'pickup', p.account_id, p.user_id, p.invoice_id, NULL, NULL FROM ({INVOICES_AWAITING_PICKUP_SQL}) p
+  UNION ALL
+  SELECT 'registration', d.account_id, ab.user_id, NULL, d.auction_id, d.anchor_ts
+  FROM due d JOIN auction_bidder ab ON ab.auction_id = d.auction_id
+  WHERE ab.user_id IN (SELECT id FROM users WHERE user_status_id = 1 AND flag IS NOT NULL AND flag NOT IN (1, 2))
+)
+, enriched AS (
+  SELECT c.*, u.username, u.email, CAST(COALESCE(i.invoice_no, a.sale_no) AS VARCHAR) AS doc_no
+  FROM cands c JOIN users u ON u.id = c.user_id
+  LEFT JOIN invoice i ON i.id = c.invoice_id LEFT JOIN auction a ON a.id = c.auction_id
+)
+, status AS ({WITH_TEMPLATE_STATUS_SQL})
+, classified AS (
+  SELECT e.*, e.job || '_reminder' AS template, {now} AS run_ts,
+         CASE WHEN e.email IS NULL OR e.email = '' OR e.email = '0' THEN 'missing_email'
+              WHEN s.disabled THEN 'template_disabled' ELSE 'queued' END AS outcome
+  FROM enriched e LEFT JOIN status s ON s.account_id = e.account_id AND s.job = e.job
+)
+"""
+
+
+ENRICH_CANDIDATES_SQL = _outcomes_sql() + """
+SELECT job, account_id, user_id, invoice_id, auction_id, username, email, doc_no FROM classified
+"""
+CLASSIFY_OUTCOMES_SQL = _outcomes_sql() + """
+SELECT job, account_id, user_id, invoice_id, auction_id, outcome FROM classified
+"""
+REGISTERED_BIDDERS_SQL = _outcomes_sql() + """
+SELECT auction_id, user_id, account_id, anchor_ts FROM classified WHERE job = 'registration'
+"""
+ORDER_BY_AUCTION_SQL = _outcomes_sql() + """
+SELECT ROW_NUMBER() OVER (ORDER BY auction_id, user_id) AS pos, auction_id, user_id, account_id, anchor_ts
+FROM classified WHERE job = 'registration'
+"""
+REGISTRATION_FANOUT_SQL = _outcomes_sql() + """
+SELECT d.auction_id, COUNT(c.user_id) AS candidates, COUNT(DISTINCT c.user_id) AS users
+FROM due d LEFT JOIN classified c ON c.auction_id = d.auction_id AND c.job = 'registration'
+GROUP BY d.auction_id
+"""
+REMINDED_COUNT_SQL = _outcomes_sql() + """
+SELECT j.job, COUNT(c.job) AS n
+FROM (VALUES ('payment'), ('pickup'), ('registration')) j(job)
+LEFT JOIN classified c ON c.job = j.job AND c.outcome = 'queued'
+GROUP BY j.job
+"""
+REMINDED_AUCTION_COUNT_SQL = _outcomes_sql() + """
+SELECT COUNT(DISTINCT auction_id) AS n FROM classified WHERE job = 'registration' AND outcome = 'queued'
+"""
+OUTCOME_SUMMARY_SQL = _outcomes_sql() + """
+SELECT job, account_id, outcome, COUNT(*) AS candidates, COUNT(DISTINCT user_id) AS users
+FROM classified GROUP BY job, account_id, outcome
+"""
+USERS_MISSING_EMAIL_SQL = _outcomes_sql() + """
+SELECT user_id, ANY_VALUE(email) AS email, COUNT(*) AS lost, COUNT(DISTINCT job) AS jobs
+FROM classified WHERE outcome = 'missing_email' GROUP BY user_id
+"""

@@ -150,3 +150,90 @@ def registration_hourly_day(spark: SparkSession, location: str) -> DataFrame:
     return store.outbox().select(
         "auction_id", "user_id", "anchor_ts", "account_id", F.col("run_ts").alias("first_run_ts")
     )
+
+
+# DuckDB statements of the same results over the raw tables, at the default
+# run: stored last run 2024-01-14 12:00:00 and now 2024-01-15 12:00:00 for
+# every job, so the gate of a job passes when its main-account frequency is
+# positive and at most 24 hours.
+def _gate_sql(column: str) -> str:
+    return f"""EXISTS (SELECT 1 FROM account WHERE is_main = 1 AND {column} > 0
+           AND TIMESTAMP '2024-01-15 12:00:00' >= TIMESTAMP '2024-01-14 12:00:00' + {column} * INTERVAL 1 HOUR)"""
+
+
+_OUT = dispatch._outcomes_sql()
+_GATED = _OUT + f"""
+, gated AS (
+  SELECT * FROM classified
+  WHERE (job = 'payment' AND {_gate_sql('payment_reminder_frequency')})
+     OR (job = 'pickup' AND {_gate_sql('pickup_reminder_frequency')})
+     OR job = 'registration'
+)
+, messages AS (
+  SELECT job, template, account_id, user_id, invoice_id, auction_id, email, 'low' AS priority, run_ts
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY job, invoice_id, auction_id, user_id, anchor_ts) AS rn
+        FROM gated WHERE outcome = 'queued') WHERE rn = 1
+)
+"""
+
+PAYMENT_REMINDERS_SQL = _GATED + """
+SELECT invoice_id, account_id, user_id, outcome, run_ts FROM gated WHERE job = 'payment'
+"""
+PICKUP_REMINDERS_SQL = _GATED + """
+SELECT invoice_id, account_id, user_id, outcome, run_ts FROM gated WHERE job = 'pickup'
+"""
+REGISTRATION_REMINDERS_SQL = _GATED + """
+SELECT auction_id, account_id, user_id, anchor_ts, outcome, run_ts FROM gated WHERE job = 'registration'
+"""
+ALL_REMINDERS_SQL = _GATED + """
+SELECT * FROM messages
+"""
+PAYMENT_COMMIT_RETRY_SQL = _GATED + """
+SELECT invoice_id, account_id, user_id, email, run_ts FROM messages WHERE job = 'payment'
+"""
+ENQUEUE_MESSAGES_SQL = _OUT + """
+SELECT job, template, account_id, user_id, invoice_id, auction_id, email, 'low' AS priority, run_ts
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY job, invoice_id, auction_id, user_id, anchor_ts) AS rn
+      FROM classified WHERE outcome = 'queued' AND job <> 'payment') WHERE rn = 1
+"""
+AUDIT_TRAIL_SQL = _OUT + """
+SELECT job, run_ts, account_id, user_id, username, email, doc_no, invoice_id, auction_id,
+       CASE WHEN outcome = 'queued' THEN 'created' ELSE outcome END AS outcome
+FROM classified
+"""
+RUN_STATISTICS_SQL = _GATED + f"""
+SELECT j.job, TIMESTAMP '2024-01-15 12:00:00' AS run_ts,
+       CASE j.job WHEN 'payment' THEN {_gate_sql('payment_reminder_frequency')}
+                  WHEN 'pickup' THEN {_gate_sql('pickup_reminder_frequency')} ELSE TRUE END AS ran,
+       COUNT(g.job) AS candidates,
+       COUNT(g.job) FILTER (WHERE g.outcome = 'queued') AS queued,
+       COUNT(g.job) FILTER (WHERE g.outcome = 'missing_email') AS missing_email,
+       COUNT(g.job) FILTER (WHERE g.outcome = 'template_disabled') AS template_disabled,
+       CASE WHEN j.job = 'registration'
+            THEN COUNT(DISTINCT g.auction_id) FILTER (WHERE g.outcome = 'queued') END AS auctions
+FROM (VALUES ('payment'), ('pickup'), ('registration')) j(job) LEFT JOIN gated g ON g.job = j.job
+GROUP BY j.job
+"""
+
+_HOURLY_ANCHORS = auctions._ANCHORS_SQL
+REGISTRATION_HOURLY_DAY_SQL = _HOURLY_ANCHORS + """
+, runs AS (SELECT TIMESTAMP '2024-01-15 13:00:00' + k * INTERVAL 1 HOUR AS run_ts FROM range(24) r(k))
+, due AS (
+  SELECT r.run_ts, a.* FROM anchors a JOIN runs r ON a.anchor_ts BETWEEN
+    CASE WHEN a.lead_hours > 24 THEN r.run_ts - INTERVAL 1 HOUR + a.lead_hours * INTERVAL 1 HOUR ELSE r.run_ts END
+    AND r.run_ts + a.lead_hours * INTERVAL 1 HOUR
+)
+, status AS (
+  SELECT account_id, MAX(disabled) AS disabled FROM email_template
+  WHERE template = 'registration_reminder' GROUP BY account_id
+)
+, queued AS (
+  SELECT d.run_ts, d.auction_id, ab.user_id, d.anchor_ts, d.account_id
+  FROM due d JOIN auction_bidder ab ON ab.auction_id = d.auction_id
+  JOIN users u ON u.id = ab.user_id AND u.user_status_id = 1 AND u.flag IS NOT NULL AND u.flag NOT IN (1, 2)
+  LEFT JOIN status s ON s.account_id = d.account_id
+  WHERE u.email IS NOT NULL AND u.email <> '' AND u.email <> '0' AND COALESCE(s.disabled, 0) = 0
+)
+SELECT auction_id, user_id, anchor_ts, account_id, MIN(run_ts) AS first_run_ts
+FROM queued GROUP BY auction_id, user_id, anchor_ts, account_id
+"""
