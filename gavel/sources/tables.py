@@ -80,12 +80,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 TABLE_NAMES = tuple(RAW_SCHEMAS)
 
 
+# Written as "not NULL and ..." (never NULL itself) so that a filter on the
+# flag is pushed down to the Parquet scan as plain column predicates.
 def _nonzero(c: str) -> Column:
-    return F.coalesce(F.col(c) != 0, F.lit(False))
+    return F.col(c).isNotNull() & (F.col(c) != 0)
 
 
 def _exactly_one(c: str) -> Column:
-    return F.coalesce(F.col(c) == 1, F.lit(False))
+    return F.col(c).isNotNull() & (F.col(c) == 1)
 
 
 # Flag columns and the rule that turns each into a boolean.
