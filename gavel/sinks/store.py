@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavel.functions.columns import ts_literal
 from gavel.operators.schedule import replace_by_key
 
 OUTBOX_SCHEMA = T.StructType(
@@ -161,6 +160,8 @@ class ReminderStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._state: dict[str, tuple] | None = None
+        self._version: int | None = None
 
     # -- paths and existence -------------------------------------------------
     def path(self, table: str) -> str:
@@ -262,23 +263,43 @@ class ReminderStore:
         schema = T.StructType([f for f in STATE_SCHEMA.fields if f.name != "version"])
         return self.snapshot("state", schema)
 
+    def _state_rows(self) -> dict[str, tuple]:
+        """The current state as ``{job: (last_run, interval)}``, read once per store object.
+
+        The state is one row per job; this store object is its only writer,
+        so after the first read it keeps the rows it writes.
+        """
+        if self._state is None:
+            self._state = {r["job"]: (r["last_run"], r["script_interval_hours"]) for r in self.state().collect()}
+        return self._state
+
     def last_run(self, job: str) -> datetime | None:
-        """The stored last run of one job (a single value read by the driver)."""
-        row = self.state().filter(F.col("job") == job).select("last_run").first()
-        return None if row is None else row["last_run"]
+        """The stored last run of one job."""
+        return self._state_rows().get(job, (None, None))[0]
 
     def write_state(self, updates: DataFrame) -> None:
         self.upsert("state", updates.select("job", "last_run", "script_interval_hours"), ["job"])
+        self._state = None
+
+    def _write_state_rows(self, rows: dict[str, tuple]) -> None:
+        current = dict(self._state_rows())
+        current.update(rows)
+        self._version = (self._version or self._latest_version("state")) + 1
+        df = self.spark.createDataFrame(
+            [(job, lr, iv, self._version) for job, (lr, iv) in sorted(current.items())], STATE_SCHEMA
+        )
+        df.write.mode("append").partitionBy("version").parquet(self.path("state"))
+        self._state = current
+
+    def _latest_version(self, table: str) -> int:
+        if not self.exists(table):
+            return 0
+        return self.spark.read.parquet(self.path(table)).agg(F.max("version")).first()[0] or 0
 
     def seed_state(self, last_run: datetime | None, interval_hours: int | None, jobs) -> None:
         """Store the same last run and interval for each job."""
-        rows = [(j, last_run, interval_hours) for j in jobs]
-        schema = "job string, last_run timestamp_ntz, script_interval_hours int"
-        self.write_state(self.spark.createDataFrame(rows, schema))
+        self._write_state_rows({j: (last_run, interval_hours) for j in jobs})
 
     def advance(self, job: str, now: datetime, interval_hours: int | None) -> None:
-        df = self.spark.range(1).select(
-            F.lit(job).alias("job"), ts_literal(now).alias("last_run"),
-            F.lit(interval_hours).cast("int").alias("script_interval_hours"),
-        )
-        self.write_state(df)
+        """Set one job's stored last run to ``now`` (a new snapshot, keyed by job)."""
+        self._write_state_rows({job: (now, interval_hours)})

@@ -130,11 +130,19 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Paths whose footer schema was already checked in this process.
+_CHECKED: set[str] = set()
+
+
 def read_raw(spark: SparkSession, location: str, name: str, verify: bool = True) -> DataFrame:
-    """Read one raw table with its declared schema, integer flags untouched."""
+    """Read one raw table with its declared schema, integer flags untouched.
+
+    The footer check runs once per path and process; it reads metadata only.
+    """
     path = table_path(location, name)
-    if verify:
+    if verify and path not in _CHECKED:
         check_schema(name, spark.read.parquet(path).schema)
+        _CHECKED.add(path)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
