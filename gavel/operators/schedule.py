@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -197,45 +198,135 @@ def account_frequencies(account: DataFrame) -> DataFrame:
 
 
 THROTTLE_SCHEMA = "attempt_id bigint, job string, account_id bigint, requested_at timestamp_ntz, accepted boolean"
+_SUMMARY_SCHEMA = "job string, account_id bigint, pid int, idx long, t long, out long, m long, f long"
+_ENTRY_SCHEMA = "job string, account_id bigint, pid int, entry long"
+_HOUR = 3_600_000_000
 
 
-def _throttle_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one key's attempts in time order against the last accepted one."""
+def _micros(series: pd.Series) -> np.ndarray:
+    return series.to_numpy(dtype="datetime64[us]").astype(np.int64)
+
+
+def _next_accepted(t: np.ndarray, f: int) -> np.ndarray:
+    """For each request, the index of the first request a full frequency later."""
+    return np.searchsorted(t, t + f * _HOUR, side="left")
+
+
+def _summarise_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+    """How one key's segment (its rows in one range partition) maps an entry to an exit.
+
+    A segment is entered with the key's last accepted time L from earlier
+    segments (L is at most the segment's first time), and its first accepted
+    request is the first at or after L + f.  That index lies between 0 and
+    k, the first request a full frequency after the segment start, so only
+    entries 0..k are listed, each with the time of the last request the
+    chain from it accepts.
+    """
     pdf = pdf.sort_values(["requested_at", "attempt_id"], kind="mergesort")
-    freq = pdf["frequency"].iloc[0]
-    times = pdf["requested_at"].to_numpy()
-    accepted = [False] * len(pdf)
-    if pd.notna(freq) and freq > 0:
-        gap = pd.Timedelta(hours=int(freq)).to_timedelta64()
-        last = None
-        for i, ts in enumerate(times):
-            if last is None or ts >= last + gap:
-                accepted[i] = True
-                last = ts
+    t = _micros(pdf["requested_at"])
+    m = len(t)
+    f = pdf["frequency"].iloc[0]
+    f = int(f) if pd.notna(f) and f > 0 else 0
+    key = (pdf["job"].iloc[0], int(pdf["account_id"].iloc[0]), int(pdf["pid"].iloc[0]))
+    if f == 0:
+        rows = [(0, 0, -1)]
+    else:
+        nxt = _next_accepted(t, f)
+        last = np.empty(m, dtype=np.int64)
+        for i in range(m - 1, -1, -1):
+            last[i] = t[i] if nxt[i] >= m else last[nxt[i]]
+        k = int(np.searchsorted(t, t[0] + f * _HOUR, side="left"))
+        rows = [(i, int(t[i]), int(last[i])) for i in range(min(k, m - 1) + 1)]
+    return pd.DataFrame(
+        [(*key, i, ti, out, m, f) for i, ti, out in rows],
+        columns=["job", "account_id", "pid", "idx", "t", "out", "m", "f"],
+    )
+
+
+def _resolve_entries(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk one key's segments in order and pick each segment's entry index (m: none)."""
+    out = []
+    last = None
+    for pid, seg in pdf.sort_values(["pid", "idx"]).groupby("pid", sort=True):
+        m, f = int(seg["m"].iloc[0]), int(seg["f"].iloc[0])
+        if f == 0:
+            entry = m
+        elif last is None:
+            entry = 0
+        else:
+            ok = seg[seg["t"] >= last + f * _HOUR]
+            entry = int(ok["idx"].iloc[0]) if len(ok) else m
+        if entry < m:
+            last = int(seg.loc[seg["idx"] == entry, "out"].iloc[0])
+        out.append((seg["job"].iloc[0], int(seg["account_id"].iloc[0]), int(pid), entry))
+    return pd.DataFrame(out, columns=["job", "account_id", "pid", "entry"])
+
+
+def _mark_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Accept the chain of one segment from its chosen entry."""
+    pdf = pdf.sort_values(["requested_at", "attempt_id"], kind="mergesort")
+    t = _micros(pdf["requested_at"])
+    m = len(t)
+    accepted = np.zeros(m, dtype=bool)
+    entry = int(pdf["entry"].iloc[0])
+    f = pdf["frequency"].iloc[0]
+    if entry < m and pd.notna(f) and f > 0:
+        nxt = _next_accepted(t, int(f))
+        i = entry
+        while i < m:
+            accepted[i] = True
+            i = nxt[i]
     return pd.DataFrame(
         {
             "attempt_id": pdf["attempt_id"].to_numpy(),
             "job": pdf["job"].to_numpy(),
             "account_id": pdf["account_id"].to_numpy(),
-            "requested_at": times,
+            "requested_at": pdf["requested_at"].to_numpy(),
             "accepted": accepted,
         }
     )
 
 
-def throttle(attempts: DataFrame, account: DataFrame) -> DataFrame:
+def throttle(attempts: DataFrame, account: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per (job, account), accept a request only a full frequency after the last accepted one.
 
-    The decision is a recurrence on the last *accepted* request, which no
-    window function expresses, so each key's requests are decided in one
-    grouped pandas call.  Only four narrow columns travel to Python, and a
-    key holds one tenant's requests for one job.
+    Each decision depends on the last *accepted* request, a recurrence that
+    no window function expresses.  It is computed exactly without ever
+    gathering a key in one task:
+
+    1. requests are range-partitioned and sorted by (job, account, time),
+       which splits a busy key over several partitions, and checkpointed so
+       the partitions stay fixed;
+    2. each (key, partition) segment is summarised: for every possible
+       entry (only requests within one frequency of the segment start can
+       be the first accepted one) the time of the last request its chain
+       accepts;
+    3. the summaries of a key, a few rows per segment, are folded in
+       partition order to pick each segment's entry;
+    4. each segment marks the chain from its entry.
+
+    Groups in steps 2 and 4 are at most one range partition; step 3 sees
+    only summaries.
     """
+    spark = attempts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     reqs = distinct_attempts(attempts).filter(F.col("job").isin(list(FREQUENCY_COLUMN)))
     keyed = reqs.select("attempt_id", "job", "account_id", "requested_at").join(
         account_frequencies(account), ["job", "account_id"], "left"
     )
-    return keyed.groupBy("job", "account_id").applyInPandas(_throttle_key, THROTTLE_SCHEMA)
+    order = ["job", "account_id", "requested_at", "attempt_id"]
+    from gavel.session import work_root
+
+    work_root(spark)
+    placed = (
+        keyed.repartitionByRange(n, *order)
+        .withColumn("pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    segment = ["job", "account_id", "pid"]
+    summaries = placed.groupBy(*segment).applyInPandas(_summarise_segment, _SUMMARY_SCHEMA)
+    entries = summaries.groupBy("job", "account_id").applyInPandas(_resolve_entries, _ENTRY_SCHEMA)
+    return placed.join(entries, segment).groupBy(*segment).applyInPandas(_mark_segment, THROTTLE_SCHEMA)
 
 
 def reminder_name_report(email_template: DataFrame) -> DataFrame:

@@ -217,3 +217,36 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<id:bigint,account_id:bigint,bidder_id:bigint,invoice_status_id:int" in plan
     assert "created_on" not in plan
     assert "PushedFilters: [IsNotNull(active), Not(EqualTo(active,0)), IsNotNull(id)]" in plan
+
+
+def test_throttle_splits_a_hot_key_exactly(spark):
+    import random
+
+    rng = random.Random(7)
+    base = datetime(2024, 1, 1)
+    attempts, accounts = [], []
+    # One hot key (account 1, payment) with most requests, a few small keys,
+    # an account with frequency 0 and one with NULL frequency.
+    freqs = {1: 24, 2: 5, 3: 0, 4: None}
+    for acc, f in freqs.items():
+        accounts.append(dict(ACTIVE_ACCOUNT, id=acc, is_main=int(acc == 1), payment_reminder_frequency=f))
+    aid = 0
+    for acc, n in {1: 3000, 2: 40, 3: 10, 4: 10}.items():
+        t = base
+        for _ in range(n):
+            t += timedelta(minutes=rng.choice([0, 7, 30, 60, 61, 300, 1440]))
+            attempts.append({"attempt_id": aid, "job": "payment", "account_id": acc, "requested_at": t,
+                             "received_at": t})
+            aid += 1
+    t_ = bundle(spark, reminder_attempt=attempts, account=accounts)
+    got = {r.attempt_id: r.accepted for r in schedule.throttle(t_.reminder_attempt, t_.account, partitions=16).collect()}
+    want = {}
+    for acc in freqs:
+        rows = sorted((a["requested_at"], a["attempt_id"]) for a in attempts if a["account_id"] == acc)
+        last, f = None, freqs[acc]
+        for ts_, i in rows:
+            ok = bool(f) and f > 0 and (last is None or ts_ >= last + timedelta(hours=f))
+            if ok:
+                last = ts_
+            want[i] = ok
+    assert got == want
