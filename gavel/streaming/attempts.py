@@ -58,7 +58,7 @@ STATE_SCHEMA = T.StructType([T.StructField("last_accepted", T.TimestampNTZType()
 
 
 def attempts_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    return source_stream(spark, folder, "reminder_attempt*.parquet", RAW_SCHEMAS["reminder_attempt"], files_per_batch)
+    return source_stream(spark, folder, "reminder_attempt", RAW_SCHEMAS["reminder_attempt"], files_per_batch)
 
 
 def dedupe_attempts(stream: DataFrame) -> DataFrame:

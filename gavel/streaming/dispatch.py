@@ -26,7 +26,7 @@ from gavel.streaming.sinks import BatchLog, run_until_caught_up, source_stream
 
 
 def registrations_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    return source_stream(spark, folder, "auction_bidder*.parquet", RAW_SCHEMAS["auction_bidder"], files_per_batch)
+    return source_stream(spark, folder, "auction_bidder", RAW_SCHEMAS["auction_bidder"], files_per_batch)
 
 
 def prepared_sides(t: Tables, clock: RunClock, codes: Codes = DEFAULT_CODES) -> tuple[DataFrame, DataFrame, DataFrame]:

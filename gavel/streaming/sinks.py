@@ -28,19 +28,35 @@ class BatchLog:
         )
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
+        """The whole log; empty when no batch has written yet."""
+        if not _is_dir(spark, self.path):
+            return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.path)
 
 
-def source_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int | None = None):
-    """A file stream of the Parquet files in ``folder`` matching ``pattern``.
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
-    Files are taken oldest first; ``files_per_batch`` bounds each
-    micro-batch.
+
+def source_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int | None = None):
+    """A file stream of one table's Parquet files.
+
+    A table stored as a directory (``<folder>/<table>.parquet/part-*``)
+    streams that directory; otherwise the stream takes the files of
+    ``folder`` named ``<table>*.parquet`` (one file, or a table split into
+    files as they arrive).  Files are taken oldest first;
+    ``files_per_batch`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    table_dir = f"{folder.rstrip('/')}/{table}.parquet"
+    if _is_dir(spark, table_dir):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
