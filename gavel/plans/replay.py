@@ -64,6 +64,39 @@ def accepted_runs(t: Tables) -> DataFrame:
     return billing.unionByName(registration)
 
 
+def first_finding_runs(anchors: DataFrame, reg_runs: DataFrame) -> DataFrame:
+    """For each anchored auction, the earliest registration run whose window holds it.
+
+    A range join, bucketed by day: each run lists the days its window
+    [lower, upper] touches (a window spans at most the lead plus the time
+    since the last run), anchors are keyed by their day, and the equi-join
+    on (account, day) meets each run only with anchors of those days.
+    The exact window test follows the join, so no run is paired with an
+    account's other auctions.
+    """
+    lead = F.col("lead_hours")
+    leads = anchors.select("account_id", "lead_hours").distinct()
+    windows = reg_runs.join(leads, "account_id").select(
+        "account_id",
+        "run_ts",
+        "lead_hours",
+        F.when(lead > F.col("script_interval_hours"), shift_hours("last_run", lead))
+        .otherwise(F.col("run_ts"))
+        .alias("lower"),
+        shift_hours("run_ts", lead).alias("upper"),
+    ).filter(F.col("lower") <= F.col("upper"))
+    days = windows.withColumn(
+        "day", F.explode(F.sequence(F.to_date("lower"), F.to_date("upper")))
+    )
+    keyed = anchors.filter(F.col("anchor_ts").isNotNull()).withColumn("day", F.to_date("anchor_ts"))
+    return (
+        keyed.join(days.drop("lead_hours"), ["account_id", "day"])
+        .filter(F.col("anchor_ts").between(F.col("lower"), F.col("upper")))
+        .groupBy("auction_id", "account_id", "anchor_ts", "sale_no")
+        .agg(F.min("run_ts").alias("run_ts"))
+    )
+
+
 def replay_outcomes(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Classified candidates of every accepted run, with that run's ``run_ts``."""
     runs = accepted_runs(t)
@@ -73,18 +106,7 @@ def replay_outcomes(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
         dispatch.payment_candidates(t, codes).unionByName(dispatch.pickup_candidates(t, codes)), status
     ).join(billing_runs, ["job", "account_id"])
 
-    reg_runs = runs.filter(F.col("job") == "registration")
-    lead = F.col("lead_hours")
-    long_branch = lead > F.col("script_interval_hours")
-    lower = F.when(long_branch, shift_hours("last_run", lead)).otherwise(F.col("run_ts"))
-    upper = shift_hours("run_ts", lead)
-    first_runs = (
-        auctions.anchors(t, codes)
-        .join(reg_runs.select("account_id", "run_ts", "last_run", "script_interval_hours"), "account_id")
-        .filter(F.col("anchor_ts").between(lower, upper))
-        .groupBy("auction_id", "account_id", "anchor_ts", "sale_no")
-        .agg(F.min("run_ts").alias("run_ts"))
-    )
+    first_runs = first_finding_runs(auctions.anchors(t, codes), runs.filter(F.col("job") == "registration"))
     registrations = eligible_registrations(t, first_runs.select("auction_id"), codes)
     reg = dispatch.classify(
         dispatch.registration_candidates(t, codes=codes, due_auctions=first_runs, registrations=registrations),
