@@ -287,6 +287,26 @@ def _mark_segment(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _summarise_partition(batches):
+    """Summaries of every segment of one range partition (no shuffle needed)."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if len(pdf):
+        for _, seg in pdf.groupby(["job", "account_id", "pid"], sort=False):
+            yield _summarise_segment(seg)
+
+
+def _mark_partition(batches):
+    """Accepted flags of every segment of one range partition, entries attached."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if len(pdf):
+        for _, seg in pdf.groupby(["job", "account_id", "pid"], sort=False):
+            yield _mark_segment(seg)
+
+
+# Largest entry table (one row per key and partition) sent to every task.
+ENTRY_BROADCAST_ROWS = 1_000_000
+
+
 def throttle(attempts: DataFrame, account: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per (job, account), accept a request only a full frequency after the last accepted one.
 
@@ -297,16 +317,19 @@ def throttle(attempts: DataFrame, account: DataFrame, partitions: int | None = N
     1. requests are range-partitioned and sorted by (job, account, time),
        which splits a busy key over several partitions, and checkpointed so
        the partitions stay fixed;
-    2. each (key, partition) segment is summarised: for every possible
-       entry (only requests within one frequency of the segment start can
-       be the first accepted one) the time of the last request its chain
-       accepts;
+    2. each partition summarises its (key) segments in place: for every
+       possible entry (only requests within one frequency of the segment
+       start can be the first accepted one) the time of the last request
+       its chain accepts;
     3. the summaries of a key, a few rows per segment, are folded in
        partition order to pick each segment's entry;
-    4. each segment marks the chain from its entry.
+    4. each partition marks the chains from its segments' entries.  The
+       entry table has one row per key and partition; it is broadcast
+       (keeping the partitions in place) only when its counted size is
+       within :data:`ENTRY_BROADCAST_ROWS`, and otherwise joined by a
+       shuffle with each segment handled as its own group.
 
-    Groups in steps 2 and 4 are at most one range partition; step 3 sees
-    only summaries.
+    No task holds more than one range partition of requests.
     """
     spark = attempts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -318,14 +341,12 @@ def throttle(attempts: DataFrame, account: DataFrame, partitions: int | None = N
     from gavel.session import work_root
 
     work_root(spark)
-    placed = (
-        keyed.repartitionByRange(n, *order)
-        .withColumn("pid", F.spark_partition_id())
-        .checkpoint()
-    )
+    placed = keyed.repartitionByRange(n, *order).withColumn("pid", F.spark_partition_id()).checkpoint()
     segment = ["job", "account_id", "pid"]
-    summaries = placed.groupBy(*segment).applyInPandas(_summarise_segment, _SUMMARY_SCHEMA)
-    entries = summaries.groupBy("job", "account_id").applyInPandas(_resolve_entries, _ENTRY_SCHEMA)
+    summaries = placed.mapInPandas(_summarise_partition, _SUMMARY_SCHEMA)
+    entries = summaries.groupBy("job", "account_id").applyInPandas(_resolve_entries, _ENTRY_SCHEMA).checkpoint()
+    if entries.count() <= ENTRY_BROADCAST_ROWS:
+        return placed.join(F.broadcast(entries), segment).mapInPandas(_mark_partition, THROTTLE_SCHEMA)
     return placed.join(entries, segment).groupBy(*segment).applyInPandas(_mark_segment, THROTTLE_SCHEMA)
 
 

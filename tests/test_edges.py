@@ -219,9 +219,12 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(active), Not(EqualTo(active,0)), IsNotNull(id)]" in plan
 
 
-def test_throttle_splits_a_hot_key_exactly(spark):
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_throttle_splits_a_hot_key_exactly(spark, monkeypatch, broadcast_rows):
     import random
 
+    # 0 forces the shuffle join of the entry table instead of its broadcast.
+    monkeypatch.setattr(schedule, "ENTRY_BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(7)
     base = datetime(2024, 1, 1)
     attempts, accounts = [], []
