@@ -339,3 +339,27 @@ USERS_MISSING_EMAIL_SQL = _outcomes_sql() + """
 SELECT user_id, ANY_VALUE(email) AS email, COUNT(*) AS lost, COUNT(DISTINCT job) AS jobs
 FROM classified WHERE outcome = 'missing_email' GROUP BY user_id
 """
+
+
+def bidder_reminder_load(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Per user: messages one run would queue for each job and in total (gates ignored).
+
+    Registration messages count once per (auction, anchor), as the outbox
+    keeps them.  A bidder with many open invoices and registrations shows
+    up here before the messages go out.
+    """
+    queued = outcomes(t, clock, codes).filter(F.col("outcome") == "queued")
+    per_message = queued.select("user_id", "job", "invoice_id", "auction_id", "anchor_ts").distinct()
+    counts = per_message.groupBy("user_id").agg(
+        *[F.count_if(F.col("job") == j).alias(j) for j in JOBS], F.count(F.lit(1)).alias("total")
+    )
+    return counts.select("user_id", *JOBS, "total")
+
+
+BIDDER_REMINDER_LOAD_SQL = _outcomes_sql() + """
+, msgs AS (SELECT DISTINCT user_id, job, invoice_id, auction_id, anchor_ts FROM classified WHERE outcome = 'queued')
+SELECT user_id, COUNT(*) FILTER (WHERE job = 'payment') AS payment,
+       COUNT(*) FILTER (WHERE job = 'pickup') AS pickup,
+       COUNT(*) FILTER (WHERE job = 'registration') AS registration, COUNT(*) AS total
+FROM msgs GROUP BY user_id
+"""

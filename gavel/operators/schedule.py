@@ -442,3 +442,40 @@ SELECT id AS account_id, payment_reminder_frequency AS payment_frequency_hours,
        pickup_reminder_frequency AS pickup_frequency_hours
 FROM account WHERE is_main = 1
 """
+
+
+def scheduler_delivery_lag(attempts: DataFrame, late_hours: int = 1) -> DataFrame:
+    """Per job: requests, redeliveries, requests first delivered late, and the longest delay
+    (whole seconds elapsed).
+
+    A request is late when its first delivery came more than ``late_hours``
+    after its clock; the scheduler intake and the throttle see such
+    requests out of time order.
+    """
+    first = attempts.groupBy("attempt_id").agg(
+        F.any_value("job").alias("job"),
+        F.min("requested_at").alias("requested_at"),
+        F.min("received_at").alias("first_received_at"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    delay = F.timestamp_diff("MICROSECOND", "requested_at", "first_received_at")
+    return first.groupBy("job").agg(
+        F.count(F.lit(1)).alias("requests"),
+        (F.sum("deliveries") - F.count(F.lit(1))).alias("redeliveries"),
+        F.count_if(delay > F.lit(late_hours * 3_600_000_000)).alias("late"),
+        F.floor(F.max(delay) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
+    )
+
+
+SCHEDULER_DELIVERY_LAG_SQL = """
+WITH first AS (
+  SELECT attempt_id, ANY_VALUE(job) AS job, MIN(requested_at) AS requested_at,
+         MIN(received_at) AS first_received_at, COUNT(*) AS deliveries
+  FROM reminder_attempt GROUP BY attempt_id
+)
+SELECT job, COUNT(*) AS requests, SUM(deliveries) - COUNT(*) AS redeliveries,
+       COUNT(*) FILTER (WHERE epoch_us(first_received_at) - epoch_us(requested_at) > 3600000000) AS late,
+       CAST(FLOOR(MAX(epoch_us(first_received_at) - epoch_us(requested_at)) / 1000000) AS BIGINT)
+         AS max_delay_seconds
+FROM first GROUP BY job
+"""

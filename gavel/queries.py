@@ -226,3 +226,11 @@ def throttle(spark: SparkSession, location: str) -> DataFrame:
 
 def reminder_name(spark: SparkSession, location: str) -> DataFrame:
     return schedule.reminder_name_report(_t(spark, location).email_template)
+
+
+def bidder_reminder_load(spark: SparkSession, location: str, clock: RunClock = REPORT_RUN) -> DataFrame:
+    return dispatch.bidder_reminder_load(_t(spark, location), clock)
+
+
+def scheduler_delivery_lag(spark: SparkSession, location: str) -> DataFrame:
+    return schedule.scheduler_delivery_lag(_t(spark, location).reminder_attempt)

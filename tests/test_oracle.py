@@ -57,6 +57,8 @@ OPERATOR_CASES = {
     "frequency_gate": (q.frequency_gate, schedule.FREQUENCY_GATE_SQL),
     "throttle": (q.throttle, schedule.THROTTLE_SQL),
     "reminder_name": (q.reminder_name, schedule.REMINDER_NAME_SQL),
+    "bidder_reminder_load": (q.bidder_reminder_load, dispatch.BIDDER_REMINDER_LOAD_SQL),
+    "scheduler_delivery_lag": (q.scheduler_delivery_lag, schedule.SCHEDULER_DELIVERY_LAG_SQL),
 }
 
 JOB_CASES = {
