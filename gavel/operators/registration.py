@@ -9,12 +9,13 @@ joined to users, on the evenly spread user id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, REPORT_RUN, Codes, RunClock
 from gavel.operators.auctions import due
 from gavel.operators.eligibility import eligible_users
+from gavel.operators.ordered import with_positions
 from gavel.sources.tables import Tables
 
 CANDIDATE_COLUMNS = ["auction_id", "user_id", "account_id", "anchor_ts"]
@@ -72,48 +73,6 @@ def order_by_auction(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEF
     )
 
 
-def with_positions(df: DataFrame, order: list[str]) -> DataFrame:
-    """Sort ``df`` by ``order`` and number its rows 1, 2, ... in that order.
-
-    A global ``row_number()`` window would move every row into one task.
-    Instead the rows are range-partitioned and sorted (a distributed sort
-    that also splits a heavy key range), the sorted result is checkpointed
-    so its partitions are fixed, and each row's position is its partition's
-    offset plus its index inside the partition.  The offsets are one row
-    per partition, so broadcasting them is bounded by the partition count.
-    """
-    spark = df.sparkSession
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    _ensure_checkpoint_dir(spark)
-    fixed = sorted_df.checkpoint(eager=True)
-    part = F.spark_partition_id()
-    indexed = fixed.withColumn("_part", part).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
-    )
-    counts = fixed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(_all_parts()) - F.col("_n")).alias("_offset"),
-    )
-    return (
-        indexed.join(F.broadcast(offsets), "_part")
-        .withColumn("pos", F.col("_offset") + F.col("_idx") + 1)
-        .drop("_part", "_idx", "_offset")
-    )
-
-
-def _all_parts():
-    from pyspark.sql import Window
-
-    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    from gavel.session import work_root
-
-    work_root(spark)
-
-
 def registration_fanout(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Per due auction: candidate rows (repeats counted) and distinct users, 0 when none."""
     d = due(t, clock, codes)

@@ -10,8 +10,9 @@ is equivalent to a set computation because the tables are one snapshot:
   by job, invoice and run time), so the messages are the accepted runs
   joined to the account's queued candidates on the account id;
 * registration -- every request with a script interval runs; its last run
-  is the previous request's clock for the same account (``lag`` in
-  request order), or for the first request its own resolved last run.
+  is the previous request's clock for the same account (in request order,
+  see :func:`gavel.operators.ordered.previous_value`), or for the first
+  request its own resolved last run.
   Each run's window selects the account's due anchors (an equi-join on the
   account with a range condition), and because a registration message is
   keyed without the run time, only the earliest run that finds an
@@ -23,12 +24,13 @@ accepted clock per job and account is written as state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, Codes
 from gavel.functions.columns import shift_hours
 from gavel.operators import auctions, dispatch
+from gavel.operators.ordered import previous_value
 from gavel.operators.registration import eligible_registrations
 from gavel.operators.schedule import throttle, with_last_run
 from gavel.session import fresh_folder
@@ -48,10 +50,14 @@ def accepted_runs(t: Tables) -> DataFrame:
         .join(clocks, "attempt_id")
         .select("job", "account_id", F.col("now_ts").alias("run_ts"), "last_run", "script_interval_hours")
     )
-    in_order = Window.partitionBy("account_id").orderBy("requested_at", "attempt_id")
     registration = (
-        clocks.filter((F.col("job") == "registration") & F.col("script_interval_hours").isNotNull())
-        .withColumn("previous", F.lag("now_ts").over(in_order))
+        previous_value(
+            clocks.filter((F.col("job") == "registration") & F.col("script_interval_hours").isNotNull()),
+            ["account_id"],
+            ["requested_at", "attempt_id"],
+            "now_ts",
+            "previous",
+        )
         .select(
             "job",
             "account_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gavel.codes import REPORT_RUN, RunClock
 from gavel.functions.columns import cents, reminder_name, to_gmt, truncate_to_second
-from gavel.operators import auctions, billing, dispatch, registration, schedule
+from gavel.operators import auctions, billing, dispatch, ordered, registration, schedule
 from gavel.plans.jobs import run_job
 from gavel.session import fresh_folder
 from gavel.sinks.store import ReminderStore
@@ -132,7 +132,7 @@ def test_schedule_matches_run_by_run_rule(spark):
 def test_positions_follow_sort_order(spark):
     rows = [(a, u) for a in (3, 1, 2) for u in (5, 4, 4)]
     df = spark.createDataFrame(rows, "auction_id bigint, user_id bigint").repartition(3)
-    out = registration.with_positions(df, ["auction_id", "user_id"]).orderBy("pos").collect()
+    out = ordered.with_positions(df, ["auction_id", "user_id"]).orderBy("pos").collect()
     assert [r.pos for r in out] == list(range(1, 10))
     assert [(r.auction_id, r.user_id) for r in out] == sorted(rows)
 
@@ -253,3 +253,18 @@ def test_throttle_splits_a_hot_key_exactly(spark, monkeypatch, broadcast_rows):
                 last = ts_
             want[i] = ok
     assert got == want
+
+
+def test_previous_value_across_partitions(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(k, rng.randrange(10_000), i) for i, k in enumerate([1] * 400 + [2] * 30 + [3])]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, i bigint")
+    got = {r.i: r.prev for r in ordered.previous_value(df, ["k"], ["t", "i"], "i", "prev", partitions=9).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((t, i) for kk, t, i in rows if kk == k)
+        for j, (_, i) in enumerate(seq):
+            want[i] = seq[j - 1][1] if j else None
+    assert got == want
