@@ -7,7 +7,7 @@ can pass its own :class:`Codes`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 JOBS = ("payment", "pickup", "registration")
@@ -59,7 +59,6 @@ class RunClock:
     now: datetime
     last_run: datetime | None
     interval_hours: int | None = 24
-    extra: dict = field(default_factory=dict, compare=False)
 
     def next_hour(self, hours: int = 1) -> "RunClock":
         """The clock of a run ``hours`` later whose last run is this one."""

@@ -53,6 +53,7 @@ OUTBOX_SCHEMA = T.StructType(
             T.StructType([T.StructField("username", T.StringType()), T.StructField("doc_no", T.StringType())]),
         ),
         T.StructField("commit_id", T.StringType()),
+        T.StructField("key_day", T.DateType()),
     ]
 )
 
@@ -138,6 +139,9 @@ def messages_of(outcomes: DataFrame, commit_id: str | None = None) -> DataFrame:
             "run_ts",
             F.struct("username", "doc_no").alias("context"),
             F.lit(commit_id).cast("string").alias("commit_id"),
+            F.to_date(F.when(F.col("job") == "registration", F.col("anchor_ts")).otherwise(F.col("run_ts"))).alias(
+                "key_day"
+            ),
         )
         .dropDuplicates(["message_key"])
     )
@@ -182,18 +186,38 @@ class ReminderStore:
 
     # -- outbox ----------------------------------------------------------------
     def outbox(self) -> DataFrame:
-        return self._read("outbox", OUTBOX_SCHEMA)
+        """All outbox messages.  The table is partitioned by job and ``key_day``."""
+        if not self.exists("outbox"):
+            return self.spark.createDataFrame([], OUTBOX_SCHEMA)
+        return self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.path("outbox"))
 
     def append_outbox(self, messages: DataFrame) -> str:
         """Append messages whose key the outbox does not hold; returns the commit id.
 
-        Rows appended by this call carry the returned ``commit_id``.
+        Rows appended by this call carry the returned ``commit_id``.  A key
+        fixes the job and the day of its run time (payment, pickup) or of
+        its anchor (registration), so only the outbox partitions of the
+        (job, day) pairs present among the new messages -- a handful per
+        run -- are read to find messages already sent; the cost of the
+        check follows the run, not the outbox's history.
         """
         commit_id = uuid.uuid4().hex
         fresh = messages.withColumn("commit_id", F.lit(commit_id)).dropDuplicates(["message_key"])
         if self.exists("outbox"):
-            fresh = fresh.join(self.outbox().select("message_key"), "message_key", "left_anti")
-        fresh.select(*OUTBOX_SCHEMA.fieldNames()).write.mode("append").parquet(self.path("outbox"))
+            touched = [(r["job"], r["key_day"]) for r in fresh.select("job", "key_day").distinct().collect()]
+            if touched:
+                where = None
+                for job, day in touched:
+                    cond = (F.col("job") == job) & (F.col("key_day") == F.lit(day))
+                    where = cond if where is None else where | cond
+                sent = self.outbox().filter(where).select("message_key")
+                fresh = fresh.join(sent, "message_key", "left_anti")
+        (
+            fresh.select(*OUTBOX_SCHEMA.fieldNames())
+            .write.mode("append")
+            .partitionBy("job", "key_day")
+            .parquet(self.path("outbox"))
+        )
         return commit_id
 
     def appended(self, commit_id: str) -> DataFrame:
