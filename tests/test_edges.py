@@ -200,12 +200,18 @@ def test_refused_without_last_run_or_frequency(spark):
 
 
 def test_plans_have_no_cartesian_product_or_python(spark, sf001):
+    import inspect
+
     from gavel import queries as q
 
-    for fn in (q.outstanding_invoices, q.invoices_awaiting_pickup, q.classify_outcomes, q.due_auction_schedule):
+    python_allowed = {"throttle"}
+    for name, fn in inspect.getmembers(q, inspect.isfunction):
+        if fn.__module__ != q.__name__ or name.startswith("_"):
+            continue
         plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        if name not in python_allowed:
+            assert "Python" not in plan and "ArrowEval" not in plan, name
 
 
 def test_filters_reach_the_scan(spark, sf001):
