@@ -131,21 +131,35 @@ def active_user_ids(users: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame
     return users.filter(F.col("user_status_id") == codes.user_active).select(F.col("id").alias("bidder_id"))
 
 
+def active_bidders(users: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Active users as bidders, with the name and email a reminder needs.
+
+    Users are unique on id, so an inner join with this both keeps invoices
+    of active bidders and attaches the contact columns in one shuffle of
+    the users table; queries that do not read the contact columns have
+    them pruned from the scan.
+    """
+    return users.filter(F.col("user_status_id") == codes.user_active).select(
+        F.col("id").alias("bidder_id"), "username", "email"
+    )
+
+
 def active_account_ids(account: DataFrame) -> DataFrame:
     return account.filter("active").select(F.col("id").alias("account_id"))
 
 
 def ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """The payment ledger with the invoice number kept for records.
+    """The payment ledger with the invoice number and the bidder's contact kept for records.
 
-    Semi joins keep invoices of an active bidder and an active account
-    without widening the rows; the account and parameters sides are
-    tenant-sized, so the planner broadcasts them by their measured size.
+    A semi join keeps invoices of an active account; the account and
+    parameters sides are tenant-sized, so the planner broadcasts them by
+    their measured size.  The bidder join (see :func:`active_bidders`)
+    filters and enriches at once.
     """
     pending = (
         t.invoice.filter(F.col("invoice_status_id") == codes.invoice_pending)
-        .join(active_user_ids(t.users, codes), "bidder_id", "left_semi")
         .join(active_account_ids(t.account), "account_id", "left_semi")
+        .join(active_bidders(t.users, codes), "bidder_id")
     )
     d = discounted(amounts(with_rate(pending, t.auction_parameters)))
     total = cents(
@@ -173,6 +187,8 @@ def ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
             "total",
             "balance",
             "invoice_no",
+            "username",
+            "email",
             F.col("cash_discount").alias("_flagged"),
             F.col("rate").alias("_rate"),
         )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, Codes
-from gavel.operators.billing import active_account_ids, active_user_ids
+from gavel.operators.billing import active_account_ids, active_bidders
 from gavel.sources.tables import Tables
 
 
@@ -28,9 +28,9 @@ def unreceived_lots(auction_lot_item: DataFrame, codes: Codes = DEFAULT_CODES) -
 
 
 def paid_invoices(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Paid invoices of an active bidder."""
+    """Paid invoices of an active bidder, with the bidder's name and email."""
     return t.invoice.filter(F.col("invoice_status_id") == codes.invoice_paid).join(
-        active_user_ids(t.users, codes), "bidder_id", "left_semi"
+        active_bidders(t.users, codes), "bidder_id"
     )
 
 
