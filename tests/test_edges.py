@@ -33,6 +33,7 @@ def _invoice(**kw):
     return base
 
 
+# A made-up bidder for these tests.
 USER = {"id": 7, "account_id": 1, "username": "Test User", "email": "made-up@example.test",
         "user_status_id": 1, "flag": 0, "created_on": ts("2023-01-01")}
 
