@@ -78,9 +78,10 @@ def dedupe_log_view(spark: SparkSession, log: BatchLog) -> DataFrame:
     return rows.groupBy("attempt_id").agg(latest.alias("r")).select("r.*")
 
 
-def start_attempt_dedupe(stream: DataFrame, log: BatchLog, checkpoint: str) -> None:
+def start_attempt_dedupe(stream: DataFrame, log: BatchLog, checkpoint: str, processing_time: str | None = None):
+    """Run the dedupe into ``log`` (see :func:`run_until_caught_up` for the trigger)."""
     writer = dedupe_attempts(stream).writeStream.outputMode("update").foreachBatch(log.write)
-    run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def attempt_dedupe_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -144,9 +145,12 @@ def decision_view(spark: SparkSession, log: BatchLog) -> DataFrame:
     return rows.groupBy("attempt_id").agg(first.alias("r")).select("r.*")
 
 
-def start_throttle(stream: DataFrame, account: DataFrame, log: BatchLog, checkpoint: str) -> None:
+def start_throttle(
+    stream: DataFrame, account: DataFrame, log: BatchLog, checkpoint: str, processing_time: str | None = None
+):
+    """Run the throttle into ``log`` (see :func:`run_until_caught_up` for the trigger)."""
     writer = throttle_decisions(stream, account).writeStream.outputMode("append").foreachBatch(log.write)
-    run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def throttle_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:

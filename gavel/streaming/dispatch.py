@@ -76,10 +76,11 @@ class DispatchSink:
 
 
 def start_dispatch(stream: DataFrame, t: Tables, store: ReminderStore, checkpoint: str,
-                   clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> None:
+                   clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES, processing_time: str | None = None):
+    """Run the dispatch into ``store`` (see :func:`run_until_caught_up` for the trigger)."""
     d, users, status = prepared_sides(t, clock, codes)
     writer = classified_stream(stream, d, users, status, clock.now).writeStream.foreachBatch(DispatchSink(store))
-    run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def dispatch_stream(spark: SparkSession, location: str, files_per_batch: int | None = None,

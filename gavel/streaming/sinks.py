@@ -59,10 +59,20 @@ def source_stream(spark: SparkSession, folder: str, table: str, schema, files_pe
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Start a query that processes everything available, in batches, and then stops."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(writer, checkpoint: str, processing_time: str | None = None):
+    """Start a streaming query on ``checkpoint``.
+
+    By default it processes everything available, in batches, and stops
+    (a backfill or a scheduled catch-up).  With ``processing_time`` (for
+    example ``"1 minute"``) it keeps running with that trigger and the
+    started query is returned for the caller to manage.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time is not None:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(str(error))
+    return query
