@@ -123,12 +123,13 @@ def _decide(key, batches, state):
 def throttle_decisions(stream: DataFrame, account: DataFrame) -> DataFrame:
     """Per (job, account) decisions as requests arrive; one timestamp of state per key.
 
-    The frequencies are a static, tenant-sized side of a stream-static join.
+    The frequencies are a static, tenant-sized side of a stream-static
+    join; the planner picks its strategy by measured size.
     """
     reqs = stream.filter(F.col("job").isin(list(FREQUENCY_COLUMN))).select(
         "attempt_id", "job", "account_id", "requested_at", "received_at"
     )
-    keyed = reqs.join(F.broadcast(account_frequencies(account)), ["job", "account_id"], "left")
+    keyed = reqs.join(account_frequencies(account), ["job", "account_id"], "left")
     return keyed.groupBy("job", "account_id").applyInPandasWithState(
         _decide, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
