@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import reminder_name, shift_hours, to_gmt, truncate_to_second
-from gavel.sources.tables import Tables
 
 ATTEMPT_COLUMNS = [
     "attempt_id",

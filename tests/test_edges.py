@@ -4,12 +4,10 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from gavel.codes import REPORT_RUN, RunClock
 from gavel.functions.columns import cents, reminder_name, to_gmt, truncate_to_second
-from gavel.operators import auctions, billing, dispatch, ordered, registration, schedule
+from gavel.operators import auctions, billing, dispatch, ordered, schedule
 from gavel.plans.jobs import run_job
 from gavel.session import fresh_folder
 from gavel.sinks.store import ReminderStore
