@@ -41,11 +41,6 @@ class Codes:
 DEFAULT_CODES = Codes()
 
 
-def template_for(job: str) -> str:
-    """Name of the email template a job sends: ``<job>_reminder``."""
-    return f"{job}_reminder"
-
-
 @dataclass(frozen=True)
 class RunClock:
     """The clock of one reminder run.
