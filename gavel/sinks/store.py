@@ -3,7 +3,9 @@
 A :class:`ReminderStore` is a folder of four Parquet tables:
 
 ``outbox``
-    Append-only queue of messages.  Each message has a ``message_key``
+    Append-only queue of messages, partitioned by job and ``key_day`` (the
+    day of the run time, or of the anchor for registration).  Each message
+    has a ``message_key``
     (SHA-256 of its identity: job, invoice and run time for payment and
     pickup; job, auction, user and anchor for registration).  A message
     whose key is already present is never appended again, so a retried
@@ -19,9 +21,10 @@ A :class:`ReminderStore` is a folder of four Parquet tables:
     a new snapshot through a keyed upsert and never overwrites the snapshot
     it read.
 
-Commit order is outbox, audit, statistics, then state, so a stop at any
-point leaves a state that makes the next run repeat the work, and the
-outbox keys make the repeat harmless.
+A job commits audit, outbox, statistics, then state (see
+:func:`gavel.plans.jobs.commit`), so a stop at any point leaves a state
+that makes the next run repeat the work; the audit partition is rewritten
+and the outbox keys make the repeat add nothing.
 """
 
 from __future__ import annotations
