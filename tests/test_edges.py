@@ -11,7 +11,7 @@ from gavel.operators import auctions, billing, dispatch, ordered, schedule
 from gavel.plans.jobs import run_job
 from gavel.session import fresh_folder
 from gavel.sinks.store import ReminderStore
-from gavel.sources.tables import SchemaMismatch, read_table
+from gavel.sources.tables import SchemaMismatch, Tables, read_table
 from tests.frames import bundle, money, ts
 
 ACTIVE_ACCOUNT = {"id": 1, "active": 1, "is_main": 1, "payment_reminder_frequency": 24,
@@ -273,3 +273,18 @@ def test_previous_value_across_partitions(spark):
         for j, (_, i) in enumerate(seq):
             want[i] = seq[j - 1][1] if j else None
     assert got == want
+
+
+def test_command_line_runs_jobs_and_reports(spark, sf001, tmp_path, capsys):
+    from gavel.cli import main, report_functions
+
+    assert {"outstanding_invoices", "payment_reminders", "replay_attempt_log", "throttle_stream"} <= set(
+        report_functions()
+    )
+    store = str(tmp_path / "store")
+    main(["run", "--tables", sf001, "--store", store, "--now", "2024-01-15T12:00:00", "--job", "pickup"])
+    # No stored last run and a 24-hour interval: the run resolves its last run and goes ahead.
+    assert "pickup: ran" in capsys.readouterr().out
+    assert ReminderStore(spark, store).outbox().count() > 0
+    main(["report", "due_auctions", "--tables", sf001, "--out", str(tmp_path / "due")])
+    assert spark.read.parquet(str(tmp_path / "due")).count() == auctions.due_auctions(Tables.load(spark, sf001)).count()
