@@ -288,3 +288,14 @@ def test_command_line_runs_jobs_and_reports(spark, sf001, tmp_path, capsys):
     assert ReminderStore(spark, store).outbox().count() > 0
     main(["report", "due_auctions", "--tables", sf001, "--out", str(tmp_path / "due")])
     assert spark.read.parquet(str(tmp_path / "due")).count() == auctions.due_auctions(Tables.load(spark, sf001)).count()
+
+
+def test_zero_lead_is_one_instant_and_null_lead_never_matches(spark):
+    now = REPORT_RUN.now
+    accounts = [ACTIVE_ACCOUNT, dict(ACTIVE_ACCOUNT, id=2, is_main=0)]
+    auctions_ = [_auction(1, now), _auction(2, now + timedelta(seconds=1)), dict(_auction(3, now), account_id=2)]
+    t = bundle(spark, auction=auctions_, account=accounts,
+               auction_parameters=[{"account_id": 1, "reg_reminder_email": 0},
+                                   {"account_id": 2, "reg_reminder_email": None}])
+    assert {r.auction_id: r.bound for r in auctions.window_bound_auctions(t).collect()} == {1: "upper"}
+    assert {r.auction_id for r in auctions.lead_time_window(t).collect()} == {1}
