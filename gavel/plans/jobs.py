@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -193,5 +194,32 @@ def store_outcome_schema() -> str:
 def run_all(
     t: Tables, store: ReminderStore, now: datetime, interval_hours: int = 24, codes: Codes = DEFAULT_CODES
 ) -> dict[str, JobResult]:
-    """The nightly run: each job gated and committed on its own, at one run time."""
-    return {job: run_job(t, store, job, now, interval_hours, codes) for job in JOBS}
+    """The nightly run: each job gated on its own, the passing jobs committed together.
+
+    One audit write (filed by job), one outbox append with every passing
+    job's messages, one statistics write and then one state snapshot that
+    advances exactly the jobs that ran -- after their messages are in the
+    outbox.
+    """
+    spark = t.account.sparkSession
+    gates = {job: check_gate(t, store, job, now, interval_hours) for job in JOBS}
+    ran = [job for job in JOBS if gates[job].ran]
+    stats = [_refused_stats(t, job, now) for job in JOBS if not gates[job].ran]
+    commit_id = None
+    persisted = spark.createDataFrame([], store_outcome_schema())
+    if ran:
+        outcomes = reduce(
+            DataFrame.unionByName,
+            [job_outcomes(t, job, RunClock(now, gates[job].last_run, interval_hours), codes) for job in ran],
+        )
+        store.write_audit(outcomes, None, now)
+        persisted = store.audit(now=now).filter(F.col("job").isin(ran))
+        commit_id = store.append_outbox(messages_of(persisted))
+        stats += [_stats(persisted.filter(F.col("job") == job), job, now, True) for job in ran]
+    store.write_stats(reduce(DataFrame.unionByName, stats), None, now)
+    store.advance(ran, now, interval_hours)
+    queued = F.when(F.col("outcome") == "created", F.lit("queued")).otherwise(F.col("outcome"))
+    return {
+        job: JobResult(gates[job], persisted.filter(F.col("job") == job).withColumn("outcome", queued), commit_id)
+        for job in JOBS
+    }

@@ -235,8 +235,10 @@ class ReminderStore:
             .parquet(self.path(table))
         )
 
-    def write_audit(self, outcomes: DataFrame, job_key: str, now: datetime) -> None:
-        rows = audit_records(outcomes).withColumns({"job_key": F.lit(job_key), "run_key": F.lit(run_tag(now))})
+    def write_audit(self, outcomes: DataFrame, job_key: str | None, now: datetime) -> None:
+        """Write a run's audit records; ``job_key`` None files each row under its own job."""
+        key = F.col("job") if job_key is None else F.lit(job_key)
+        rows = audit_records(outcomes).withColumns({"job_key": key, "run_key": F.lit(run_tag(now))})
         self._write_partition(rows, "audit")
 
     def audit(self, job_key: str | None = None, now: datetime | None = None) -> DataFrame:
@@ -247,8 +249,10 @@ class ReminderStore:
             df = df.filter(F.col("run_key") == run_tag(now))
         return df.select(*AUDIT_COLUMNS)
 
-    def write_stats(self, stats: DataFrame, job_key: str, now: datetime) -> None:
-        rows = stats.select(*STATS_COLUMNS).withColumns({"job_key": F.lit(job_key), "run_key": F.lit(run_tag(now))})
+    def write_stats(self, stats: DataFrame, job_key: str | None, now: datetime) -> None:
+        """Write a run's statistics rows; ``job_key`` None files each row under its own job."""
+        key = F.col("job") if job_key is None else F.lit(job_key)
+        rows = stats.select(*STATS_COLUMNS).withColumns({"job_key": key, "run_key": F.lit(run_tag(now))})
         self._write_partition(rows, "stats")
 
     def stats(self) -> DataFrame:
@@ -327,6 +331,8 @@ class ReminderStore:
         """Store the same last run and interval for each job."""
         self._write_state_rows({j: (last_run, interval_hours) for j in jobs})
 
-    def advance(self, job: str, now: datetime, interval_hours: int | None) -> None:
-        """Set one job's stored last run to ``now`` (a new snapshot, keyed by job)."""
-        self._write_state_rows({job: (now, interval_hours)})
+    def advance(self, jobs: str | list[str], now: datetime, interval_hours: int | None) -> None:
+        """Set the stored last run of one or more jobs to ``now`` (a new snapshot, keyed by job)."""
+        jobs = [jobs] if isinstance(jobs, str) else list(jobs)
+        if jobs:
+            self._write_state_rows({job: (now, interval_hours) for job in jobs})

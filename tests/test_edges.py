@@ -299,3 +299,20 @@ def test_zero_lead_is_one_instant_and_null_lead_never_matches(spark):
                                    {"account_id": 2, "reg_reminder_email": None}])
     assert {r.auction_id: r.bound for r in auctions.window_bound_auctions(t).collect()} == {1: "upper"}
     assert {r.auction_id for r in auctions.lead_time_window(t).collect()} == {1}
+
+
+def test_nightly_run_commits_only_the_jobs_that_pass(spark):
+    from gavel.plans.jobs import run_all
+
+    account = dict(ACTIVE_ACCOUNT, payment_reminder_frequency=None)
+    t = bundle(spark, invoice=[_invoice(cash_discount=0)], users=[USER], account=[account],
+               auction_parameters=[{"account_id": 1, "cash_discount": money("0")}])
+    store = ReminderStore(spark, fresh_folder(spark, "test-nightly"))
+    store.seed_state(REPORT_RUN.last_run, 24, ["payment", "pickup", "registration"])
+    results = run_all(t, store, REPORT_RUN.now)
+    assert not results["payment"].gate.ran and results["payment"].outcomes.count() == 0
+    stats = {r.job: r.ran for r in store.stats().collect()}
+    assert stats == {"payment": False, "pickup": True, "registration": True}
+    assert store.last_run("payment") == REPORT_RUN.last_run
+    assert store.last_run("pickup") == REPORT_RUN.now == store.last_run("registration")
+    assert store.outbox().count() == 0
