@@ -160,6 +160,7 @@ def anchors(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
 
 
 def due_live_auctions(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Open live and hybrid auctions of reminder accounts whose start is in the run's window."""
     return in_window(live_anchors(t, codes), clock).select(*DUE_COLUMNS)
 
 
@@ -174,10 +175,12 @@ def due(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -
 
 
 def due_auctions(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """All auctions due in the run, live/hybrid and timed, one row each, with their type."""
     return due(t, clock, codes).select(*DUE_COLUMNS, "auction_type")
 
 
 def timed_auction_first_end(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Per eligible open timed auction, without a window: first and last lot end and listings."""
     return timed_first_ends(t, codes).select("auction_id", "account_id", "lead_hours", "first_end", "last_end", "lots")
 
 

@@ -97,6 +97,7 @@ def candidates(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_C
 
 
 def enrich_candidates(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Candidates of the three jobs with the user's name and email and the document number."""
     return candidates(t, clock, codes).select(
         "job", "account_id", "user_id", "invoice_id", "auction_id", "username", "email", "doc_no"
     )
@@ -127,6 +128,7 @@ def template_status(account: DataFrame, email_template: DataFrame, jobs=JOBS) ->
 
 
 def with_template_status(t: Tables) -> DataFrame:
+    """For each account and reminder job, whether its reminder template is disabled."""
     return template_status(t.account, t.email_template)
 
 
@@ -152,6 +154,7 @@ def outcomes(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_COD
 
 
 def classify_outcomes(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Each candidate's outcome: missing email, template disabled or queued, first match winning."""
     return outcomes(t, clock, codes).select(*OUTCOMES)
 
 
@@ -203,6 +206,7 @@ def queued_auctions(out: DataFrame) -> DataFrame:
 
 
 def reminded_auction_count(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """One row: distinct auctions with at least one queued registration reminder (0 when none)."""
     reg = classify(registration_candidates(t, clock, codes), with_template_status(t))
     return queued_auctions(reg)
 

@@ -63,6 +63,7 @@ def registered(
 
 
 def registered_bidders(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Registration candidates: each registration of an eligible user for a due auction."""
     return registered(t, clock, codes).select(*CANDIDATE_COLUMNS)
 
 

@@ -114,6 +114,7 @@ def with_last_run(attempts: DataFrame, zone: str = SCHEDULER_ZONE) -> DataFrame:
 
 
 def resolve_last_run(attempts: DataFrame, zone: str = SCHEDULER_ZONE) -> DataFrame:
+    """Per request: the last run its job would use (stored in GMT, else now minus the interval)."""
     return with_last_run(attempts, zone).select("attempt_id", "job", "account_id", "now_ts", "last_run", "can_run")
 
 
@@ -156,6 +157,7 @@ def gated(attempts: DataFrame, account: DataFrame, zone: str = SCHEDULER_ZONE) -
 
 
 def frequency_gate(attempts: DataFrame, account: DataFrame, zone: str = SCHEDULER_ZONE) -> DataFrame:
+    """Per payment or pickup request: whether the gate lets it run, with both refusal reasons."""
     return gated(attempts, account, zone).select(
         "attempt_id", "job", "account_id", "frequency_undefined", "timeout_not_expired", "due"
     )

@@ -21,6 +21,7 @@ def _t(spark: SparkSession, location: str) -> Tables:
 
 # --- sources -------------------------------------------------------------
 def scan_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Rows read per table through the schema-checked scan."""
     return _scan_tables(spark, location)
 
 
