@@ -1,9 +1,10 @@
 """Streaming registration dispatch.
 
 Registrations arrive as a stream.  Each one for an auction that is due in
-the run is joined to the (static, prepared once) due auctions and eligible
-users, classified, recorded in the audit trail and, when queued, appended
-to the outbox.  The outbox sink drops keys it already holds, so a batch
+the run is joined to the (prepared once) due auctions and eligible users,
+classified, recorded in the audit trail and, when queued, appended to the
+outbox.  The joins run per micro-batch inside the sink, where adaptive
+execution and partition pruning apply.  The outbox sink drops keys it already holds, so a batch
 replayed after a restart sends nothing twice, and together with the
 checkpoint nothing is lost.  The result does not depend on how the stream
 is cut into batches.
@@ -29,57 +30,92 @@ def registrations_stream(spark: SparkSession, folder: str, files_per_batch: int
     return source_stream(spark, folder, "auction_bidder", RAW_SCHEMAS["auction_bidder"], files_per_batch)
 
 
-def prepared_sides(t: Tables, clock: RunClock, codes: Codes = DEFAULT_CODES) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The static sides, checkpointed once so no micro-batch recomputes them:
-    due auctions, eligible users with name and email, template status."""
+USER_BUCKETS = 256
+
+
+def user_bucket(user_id: str = "user_id"):
+    """The hash bucket a user's prepared row is filed under."""
+    return F.pmod(F.xxhash64(F.col(user_id)), F.lit(USER_BUCKETS)).cast("int")
+
+
+def prepared_sides(t: Tables, clock: RunClock, folder: str, codes: Codes = DEFAULT_CODES):
+    """The static sides, prepared once so no micro-batch recomputes them.
+
+    Due auctions and template status are run-sized and checkpointed.
+    Eligible users (name and email) are written under ``folder``,
+    partitioned by :func:`user_bucket`, so a micro-batch reads only the
+    buckets of the users it holds.
+    """
     d = due(t, clock, codes).select("auction_id", "account_id", "anchor_ts", "sale_no").checkpoint()
-    users = eligible_users(t.users, codes).select(F.col("id").alias("user_id"), "username", "email").checkpoint()
     status = template_status(t.account, t.email_template, ["registration"]).checkpoint()
-    return d, users, status
-
-
-def classified_stream(stream: DataFrame, due_auctions: DataFrame, users: DataFrame, status: DataFrame, now) -> DataFrame:
-    """Registration candidates of the stream with their outcome (stream-static joins)."""
-    cands = (
-        stream.select("auction_id", "user_id")
-        .join(due_auctions, "auction_id")
-        .join(users, "user_id")
-        .select(
-            F.lit("registration").alias("job"),
-            "account_id",
-            "user_id",
-            F.lit(None).cast("bigint").alias("invoice_id"),
-            "auction_id",
-            "anchor_ts",
-            "username",
-            "email",
-            F.col("sale_no").cast("string").alias("doc_no"),
-        )
+    users_path = f"{folder}/eligible_users"
+    (
+        eligible_users(t.users, codes)
+        .select(F.col("id").alias("user_id"), "username", "email")
+        .withColumn("ubucket", user_bucket())
+        .write.mode("overwrite")
+        .partitionBy("ubucket")
+        .parquet(users_path)
+    )
+    return d, users_path, status
+
+
+def classify_batch(regs: DataFrame, users: DataFrame, status: DataFrame, now) -> DataFrame:
+    """Registration candidates of one batch (already joined to due auctions) with their outcome."""
+    cands = regs.join(users, ["user_id", "ubucket"]).select(
+        F.lit("registration").alias("job"),
+        "account_id",
+        "user_id",
+        F.lit(None).cast("bigint").alias("invoice_id"),
+        "auction_id",
+        "anchor_ts",
+        "username",
+        "email",
+        F.col("sale_no").cast("string").alias("doc_no"),
     )
     return classify(cands, status).withColumn("run_ts", ts_literal(now))
 
 
 class DispatchSink:
-    """Per batch: audit records (replay-safe log) and new outbox messages (deduplicated by key)."""
+    """Per micro-batch: classify, then audit records (replay-safe log) and new outbox messages.
 
-    def __init__(self, store: ReminderStore):
+    The joins run here, on the batch as a regular DataFrame, where adaptive
+    execution applies: registrations meet the few due auctions first, and
+    only the user buckets present in what is left are read.
+    """
+
+    def __init__(self, store: ReminderStore, due_auctions: DataFrame, users_path: str, status: DataFrame, now):
         self.store = store
         self.audit = BatchLog(store.path("audit_log"))
+        self.due = due_auctions
+        self.users_path = users_path
+        self.status = status
+        self.now = now
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        regs = (
+            batch.select("auction_id", "user_id")
+            .join(self.due, "auction_id")
+            .withColumn("ubucket", user_bucket())
+            .persist()
+        )
         try:
-            self.audit.write(audit_records(batch), batch_id)
-            self.store.append_outbox(messages_of(batch))
+            buckets = [r[0] for r in regs.select("ubucket").distinct().collect()]
+            users = batch.sparkSession.read.parquet(self.users_path).filter(F.col("ubucket").isin(buckets))
+            out = classify_batch(regs, users, self.status, self.now).persist()
+            self.audit.write(audit_records(out), batch_id)
+            self.store.append_outbox(messages_of(out))
+            out.unpersist()
         finally:
-            batch.unpersist()
+            regs.unpersist()
 
 
 def start_dispatch(stream: DataFrame, t: Tables, store: ReminderStore, checkpoint: str,
                    clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES, processing_time: str | None = None):
     """Run the dispatch into ``store`` (see :func:`run_until_caught_up` for the trigger)."""
-    d, users, status = prepared_sides(t, clock, codes)
-    writer = classified_stream(stream, d, users, status, clock.now).writeStream.foreachBatch(DispatchSink(store))
+    d, users_path, status = prepared_sides(t, clock, store.path("prepared"), codes)
+    sink = DispatchSink(store, d, users_path, status, clock.now)
+    writer = stream.select("auction_id", "user_id").writeStream.foreachBatch(sink)
     return run_until_caught_up(writer, checkpoint, processing_time)
 
 
