@@ -4,7 +4,7 @@ Registrations arrive as a stream.  Each one for an auction that is due in
 the run is joined to the (prepared once) due auctions and eligible users,
 classified, recorded in the audit trail and, when queued, appended to the
 outbox.  The joins run per micro-batch inside the sink, where adaptive
-execution and partition pruning apply.  The outbox sink drops keys it already holds, so a batch
+execution applies.  The outbox sink drops keys it already holds, so a batch
 replayed after a restart sends nothing twice, and together with the
 checkpoint nothing is lost.  The result does not depend on how the stream
 is cut into batches.
@@ -13,6 +13,7 @@ is cut into batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, REPORT_RUN, Codes, RunClock
@@ -30,39 +31,27 @@ def registrations_stream(spark: SparkSession, folder: str, files_per_batch: int
     return source_stream(spark, folder, "auction_bidder", RAW_SCHEMAS["auction_bidder"], files_per_batch)
 
 
-USER_BUCKETS = 256
-
-
-def user_bucket(user_id: str = "user_id"):
-    """The hash bucket a user's prepared row is filed under."""
-    return F.pmod(F.xxhash64(F.col(user_id)), F.lit(USER_BUCKETS)).cast("int")
-
-
-def prepared_sides(t: Tables, clock: RunClock, folder: str, codes: Codes = DEFAULT_CODES):
+def prepared_sides(t: Tables, clock: RunClock, codes: Codes = DEFAULT_CODES):
     """The static sides, prepared once so no micro-batch recomputes them.
 
     Due auctions and template status are run-sized and checkpointed.
-    Eligible users (name and email) are written under ``folder``,
-    partitioned by :func:`user_bucket`, so a micro-batch reads only the
-    buckets of the users it holds.
+    Eligible users (id, name, email) are cached across micro-batches
+    (memory, spilling to disk); a lost executor's blocks are rebuilt from
+    their lineage.
     """
     d = due(t, clock, codes).select("auction_id", "account_id", "anchor_ts", "sale_no").checkpoint()
     status = template_status(t.account, t.email_template, ["registration"]).checkpoint()
-    users_path = f"{folder}/eligible_users"
-    (
+    users = (
         eligible_users(t.users, codes)
         .select(F.col("id").alias("user_id"), "username", "email")
-        .withColumn("ubucket", user_bucket())
-        .write.mode("overwrite")
-        .partitionBy("ubucket")
-        .parquet(users_path)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return d, users_path, status
+    return d, users, status
 
 
 def classify_batch(regs: DataFrame, users: DataFrame, status: DataFrame, now) -> DataFrame:
     """Registration candidates of one batch (already joined to due auctions) with their outcome."""
-    cands = regs.join(users, ["user_id", "ubucket"]).select(
+    cands = regs.join(users, "user_id").select(
         F.lit("registration").alias("job"),
         "account_id",
         "user_id",
@@ -80,43 +69,40 @@ class DispatchSink:
     """Per micro-batch: classify, then audit records (replay-safe log) and new outbox messages.
 
     The joins run here, on the batch as a regular DataFrame, where adaptive
-    execution applies: registrations meet the few due auctions first, and
-    only the user buckets present in what is left are read.
+    execution applies (it is off inside a streaming plan): registrations
+    meet the few due auctions first, and what is left is small enough to be
+    broadcast against the cached users instead of shuffling them.
     """
 
-    def __init__(self, store: ReminderStore, due_auctions: DataFrame, users_path: str, status: DataFrame, now):
+    def __init__(self, store: ReminderStore, due_auctions: DataFrame, users: DataFrame, status: DataFrame, now):
         self.store = store
         self.audit = BatchLog(store.path("audit_log"))
         self.due = due_auctions
-        self.users_path = users_path
+        self.users = users
         self.status = status
         self.now = now
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        regs = (
-            batch.select("auction_id", "user_id")
-            .join(self.due, "auction_id")
-            .withColumn("ubucket", user_bucket())
-            .persist()
-        )
+        regs = batch.select("auction_id", "user_id").join(self.due, "auction_id")
+        out = classify_batch(regs, self.users, self.status, self.now).persist()
         try:
-            buckets = [r[0] for r in regs.select("ubucket").distinct().collect()]
-            users = batch.sparkSession.read.parquet(self.users_path).filter(F.col("ubucket").isin(buckets))
-            out = classify_batch(regs, users, self.status, self.now).persist()
             self.audit.write(audit_records(out), batch_id)
             self.store.append_outbox(messages_of(out))
-            out.unpersist()
         finally:
-            regs.unpersist()
+            out.unpersist()
 
 
 def start_dispatch(stream: DataFrame, t: Tables, store: ReminderStore, checkpoint: str,
                    clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES, processing_time: str | None = None):
     """Run the dispatch into ``store`` (see :func:`run_until_caught_up` for the trigger)."""
-    d, users_path, status = prepared_sides(t, clock, store.path("prepared"), codes)
-    sink = DispatchSink(store, d, users_path, status, clock.now)
+    d, users, status = prepared_sides(t, clock, codes)
+    sink = DispatchSink(store, d, users, status, clock.now)
     writer = stream.select("auction_id", "user_id").writeStream.foreachBatch(sink)
-    return run_until_caught_up(writer, checkpoint, processing_time)
+    try:
+        return run_until_caught_up(writer, checkpoint, processing_time)
+    finally:
+        if processing_time is None:
+            users.unpersist()
 
 
 def dispatch_stream(spark: SparkSession, location: str, files_per_batch: int | None = None,
