@@ -182,11 +182,6 @@ class ReminderStore:
             fs.exists(p) and len(fs.listStatus(p)) > 0
         )
 
-    def _read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        if self.exists(table):
-            return self.spark.read.parquet(self.path(table))
-        return self.spark.createDataFrame([], schema)
-
     # -- outbox ----------------------------------------------------------------
     def outbox(self) -> DataFrame:
         """All outbox messages.  The table is partitioned by job and ``key_day``."""
@@ -308,10 +303,6 @@ class ReminderStore:
         """The stored last run of one job."""
         return self._state_rows().get(job, (None, None))[0]
 
-    def write_state(self, updates: DataFrame) -> None:
-        self.upsert("state", updates.select("job", "last_run", "script_interval_hours"), ["job"])
-        self._state = None
-
     def _write_state_rows(self, rows: dict[str, tuple]) -> None:
         current = dict(self._state_rows())
         current.update(rows)

@@ -181,12 +181,6 @@ class Tables:
             self._frames[name] = self._loader(name)
         return self._frames[name]
 
-    def with_table(self, name: str, df: DataFrame) -> "Tables":
-        """A copy of the bundle with one table replaced (already normalised)."""
-        clone = Tables(self._frames, self._loader)
-        clone._frames[name] = df
-        return clone
-
 
 def scan_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read all twelve tables through the checked scan and count their rows.
