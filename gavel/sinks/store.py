@@ -267,7 +267,7 @@ class ReminderStore:
         latest = df.agg(F.max("version").alias("version"))
         return df.join(F.broadcast(latest), "version").drop("version")
 
-    def upsert(self, table: str, updates: DataFrame, key: list[str], schema: T.StructType | None = None) -> None:
+    def upsert(self, table: str, updates: DataFrame, key: list[str]) -> None:
         """Write a new snapshot of ``table``: the latest one with ``updates`` replacing rows by ``key``.
 
         Snapshots are numbered partitions; the one being read is never
@@ -276,7 +276,7 @@ class ReminderStore:
         """
         if self.exists(table):
             current = self.snapshot(table)
-            version = (self.spark.read.parquet(self.path(table)).agg(F.max("version")).first()[0] or 0) + 1
+            version = self._latest_version(table) + 1
             new = replace_by_key(current, updates.select(*current.columns), key)
         else:
             version, new = 1, updates
