@@ -8,9 +8,14 @@ locally::
         --store /shared/reminders --now 2024-01-15T12:00:00 --interval 24 [--job payment]
     python -m gavel report outstanding_invoices --tables /data/auction --out /tmp/oi
 
+    python -m gavel stream throttle --source /landing/requests --tables /data/auction \\
+        --checkpoint /shared/ck/throttle --out /shared/throttle [--every "1 minute"]
+
 ``run`` gates and commits each job (all three unless ``--job`` is given)
 and prints one line per job: whether it ran, and why not.  ``report``
-writes the named report to Parquet.
+writes the named report to Parquet.  ``stream`` runs one of the streams
+(``dedupe``, ``throttle``, ``dispatch``) on a checkpoint: until caught up,
+or continuously with ``--every``.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from gavel.plans.jobs import run_job
 from gavel.sinks.store import ReminderStore
 from gavel.sources.tables import Tables
 from gavel.streaming import attempts, dispatch
+from gavel.streaming.sinks import BatchLog
 
 
 def report_functions() -> dict:
@@ -52,6 +58,14 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--now", required=True, type=datetime.fromisoformat)
     run.add_argument("--interval", type=int, default=24)
     run.add_argument("--job", choices=JOBS, action="append")
+    stm = sub.add_parser("stream", help="run a stream on a checkpoint")
+    stm.add_argument("kind", choices=["dedupe", "throttle", "dispatch"])
+    stm.add_argument("--source", required=True, help="folder the request or registration files land in")
+    stm.add_argument("--tables", required=True)
+    stm.add_argument("--checkpoint", required=True)
+    stm.add_argument("--out", required=True, help="decision log, or store folder for dispatch")
+    stm.add_argument("--every", default=None, help="processing-time trigger; default: run until caught up")
+    stm.add_argument("--files-per-batch", type=int, default=None)
     rep = sub.add_parser("report", help="write a named report to Parquet")
     rep.add_argument("name", choices=sorted(report_functions()))
     rep.add_argument("--tables", required=True)
@@ -65,9 +79,27 @@ def main(argv: list[str] | None = None) -> None:
         for job in args.job or JOBS:
             gate = run_job(t, store, job, args.now, args.interval).gate
             print(f"{job}: {'ran' if gate.ran else 'refused: ' + gate.reason}")
+    elif args.command == "stream":
+        query = start_stream(spark, args)
+        if query is not None and args.every is not None:
+            query.awaitTermination()
     else:
         report_functions()[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
 
 
+def start_stream(spark: SparkSession, args):
+    """Start the chosen stream; returns the query (running when a trigger interval is set)."""
+    t = Tables.load(spark, args.tables)
+    if args.kind == "dispatch":
+        stream = dispatch.registrations_stream(spark, args.source, args.files_per_batch)
+        store = ReminderStore(spark, args.out)
+        return dispatch.start_dispatch(stream, t, store, args.checkpoint, processing_time=args.every)
+    stream = attempts.attempts_stream(spark, args.source, args.files_per_batch)
+    log = BatchLog(args.out)
+    if args.kind == "dedupe":
+        return attempts.start_attempt_dedupe(stream, log, args.checkpoint, args.every)
+    return attempts.start_throttle(stream, t.account, log, args.checkpoint, args.every)
+
+
 if __name__ == "__main__":
     main()

@@ -316,3 +316,15 @@ def test_nightly_run_commits_only_the_jobs_that_pass(spark):
     assert store.last_run("payment") == REPORT_RUN.last_run
     assert store.last_run("pickup") == REPORT_RUN.now == store.last_run("registration")
     assert store.outbox().count() == 0
+
+
+def test_command_line_stream_catches_up(spark, sf001, tmp_path):
+    from gavel.cli import main
+    from gavel.streaming import attempts as sa
+    from gavel.streaming.sinks import BatchLog
+
+    out, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+    main(["stream", "throttle", "--source", sf001, "--tables", sf001, "--checkpoint", ck, "--out", out])
+    decided = sa.decision_view(spark, BatchLog(out))
+    assert decided.count() == schedule.throttle(Tables.load(spark, sf001).reminder_attempt,
+                                                Tables.load(spark, sf001).account).count()
