@@ -328,3 +328,11 @@ def test_command_line_stream_catches_up(spark, sf001, tmp_path):
     decided = sa.decision_view(spark, BatchLog(out))
     assert decided.count() == schedule.throttle(Tables.load(spark, sf001).reminder_attempt,
                                                 Tables.load(spark, sf001).account).count()
+
+
+def test_no_main_account_gives_no_settings_and_refuses_the_gate(spark):
+    t = bundle(spark, account=[dict(ACTIVE_ACCOUNT, is_main=0)])
+    assert schedule.main_account_settings(t.account).count() == 0
+    store = ReminderStore(spark, fresh_folder(spark, "test-no-main"))
+    store.seed_state(REPORT_RUN.last_run, 24, ["payment"])
+    assert run_job(t, store, "payment", REPORT_RUN.now).gate.reason == "frequency_undefined"
