@@ -11,10 +11,12 @@ agree on a candidate before its sets are compared.  All orders put tokens
 that many documents contain last, so that a common line seldom makes a
 candidate.
 
-Equal sets are one node throughout, whatever their number.  Every node is
-first compared with one partner of each prefix token it shares; pairs inside
-a component found this way need no comparison, so a large group of near
-copies costs as many comparisons as it has members, not their square.
+Equal sets are one node throughout, whatever their number.  Near copies
+mostly begin with the same token in any order, so every node is first compared
+with one partner for each order.  Pairs inside a component found this way need
+no comparison: a large group of near copies costs a few comparisons for each
+member, not their square.  Before two texts meet, their sketches of 512 bits
+give a lower bound of how much the sets differ.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.components import components
@@ -34,9 +36,9 @@ from gavel.llm.tables import written
 from gavel.llm.text import mix, shingles
 
 # A token in this part of the documents or more goes to the end of every order.
-COMMON_SHARE = 1 / 500
-_BLOCK = 1_000_000
-_ORDERS = np.array([0, 0x5851F42D4C957F2D, 0x14057B7EF767814F], dtype=np.uint64)
+COMMON_SHARE = 1 / 4000
+_BLOCK = 4_000_000
+_ORDERS = mix(np.arange(8, dtype=np.uint64))
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -93,30 +95,45 @@ def _profiles(size: int):
 def _postings(size: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens, nodes, counts = [np.empty(0, np.uint64)], [], []
+            tokens, nodes = [np.empty(0, np.uint64)], []
             for text in batch["text"]:
                 found = shingles(text, size)
                 if len(found):
                     tokens.append(_prefix(found, common, percent, 0))
                     nodes.append(_node(found))
-                    counts.append((len(found), len(tokens[-1])))
-            n, kept = np.array(counts, dtype=np.int64).reshape(-1, 2).T
             yield pd.DataFrame(
                 {
                     "token": np.concatenate(tokens).view(np.int64),
-                    "node": np.repeat(np.array(nodes, dtype=np.int64), kept),
-                    "n": np.repeat(n, kept).astype(np.int32),
+                    "node": np.repeat(np.array(nodes, dtype=np.int64), [len(t) for t in tokens[1:]]),
                 }
             )
 
     return run
 
 
+def _sketch(tokens: np.ndarray) -> list[int]:
+    """The parity of the number of tokens in each of 512 cells."""
+    odd = np.bincount((mix(tokens) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
+def _may_link(percent: int, a: str, b: str) -> Column:
+    """Whether two sets may be similar: they differ by at least as many tokens as their sketches have cells."""
+    apart = sum(F.bit_count(F.col(f"sketch{a}")[i].bitwiseXOR(F.col(f"sketch{b}")[i])) for i in range(8))
+    n, m = F.col(f"n{a}"), F.col(f"n{b}")
+    return ((100 + percent) * apart <= (100 - percent) * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+
+
 def _named(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            same = [_node(shingles(t, size)) == n for t, n in zip(batch["text"], batch["node"])]
-            yield batch.loc[same, ["node", "text"]]
+            rows = []
+            for text, node in zip(batch["text"], batch["node"]):
+                tokens = shingles(text, size)
+                if len(tokens) and _node(tokens) == node:
+                    firsts = [int(tokens[mix(tokens ^ o).argmin()].view(np.int64)) for o in _ORDERS]
+                    rows.append((node, text, len(tokens), _sketch(tokens), firsts))
+            yield pd.DataFrame(rows, columns=["node", "text", "n", "sketch", "firsts"])
 
     return run
 
@@ -138,7 +155,7 @@ def _linked(size: int, percent: int, common: np.ndarray):
             return 100 * both >= percent * (len(x) + len(y) - both)
 
         for batch in batches:
-            yield batch.loc[[similar(a, b) for a, b in zip(batch["ta"], batch["tb"])], ["a", "b"]]
+            yield batch.loc[[similar(a, b) for a, b in zip(batch["texta"], batch["textb"])], ["a", "b"]]
 
     return run
 
@@ -162,8 +179,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     often = found.where("token IS NOT NULL").groupBy("token").agg(F.sum("docs").alias("n")).where(F.col("n") >= least)
     common = np.sort(np.array([r.token for r in often.collect()], dtype=np.int64).view(np.uint64))
 
-    postings = docs.mapInPandas(_postings(size, percent, common), "token long, node long, n int")
+    postings = docs.mapInPandas(_postings(size, percent, common), "token long, node long")
     tokens = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    # as a table of its own it lets the join split a token that very many documents share
+    tokens = written(tokens.select("token"), "tokens")
     shared = written(postings.join(tokens, "token").distinct(), "postings")
 
     nodes = profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"))
@@ -172,32 +191,37 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             nodes.join(shared.select("node").distinct(), "node", "left_semi").withColumnRenamed("first", "doc_id"),
             "doc_id",
         )
-        .mapInPandas(_named(size), "node long, text string")
+        .mapInPandas(_named(size), "node long, text string, n int, sketch array<long>, firsts array<long>")
         .dropDuplicates(["node"]),
         "texts",
     )
 
+    def both(pairs: DataFrame, *names: str) -> DataFrame:
+        for k in "ab":
+            pairs = pairs.join(texts.select(F.col("node").alias(k), *[F.col(c).alias(c + k) for c in names]), k)
+        return pairs
+
     def links(pairs: DataFrame) -> DataFrame:
-        left, right = (texts.select(F.col("node").alias(k), F.col("text").alias(f"t{k}")) for k in "ab")
-        return pairs.join(left, "a").join(right, "b").mapInPandas(_linked(size, percent, common), "a long, b long")
-
-    partners = (
-        shared.where("node <> low")
-        .groupBy("node", "low")
-        .agg(F.count(F.lit(1)).alias("votes"))
-        .groupBy("node")
-        .agg(F.max_by("low", F.struct("votes", "low")).alias("b"))
-        .withColumnRenamed("node", "a")
-    )
+        return both(pairs, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
+
+    firsts = texts.select("node", F.posexplode("firsts").alias("order", "token"))
+    lows = firsts.groupBy("order", "token").agg(F.min("node").alias("b"))
+    partners = firsts.join(lows, ["order", "token"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    partners = both(partners, "sketch", "n").where(_may_link(percent, "a", "b")).select("a", "b")
     near = links(partners).checkpoint()
     rooted = shared.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_tokens = rooted.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-    left = rooted.join(open_tokens, "token", "left_semi").select("token", "node", "n", "root")
-    right = left.toDF("token", "node2", "n2", "root2")
+    left = (
+        rooted.join(open_tokens, "token", "left_semi")
+        .select("token", "node", "root")
+        .join(texts.select("node", "n", "sketch"), "node")
+        .select("token", *[F.col(c).alias(f"{c}a") for c in ("node", "root", "n", "sketch")])
+    )
+    right = left.toDF("token", "nodeb", "rootb", "nb", "sketchb")
+    apart = (F.col("nodea") < F.col("nodeb")) & (F.col("roota") != F.col("rootb"))
     rest = (
-        left.join(right, "token")
-        .where(f"root <> root2 AND (n, node) < (n2, node2) AND 100 * n >= {percent} * n2")
-        .select(F.col("node").alias("a"), F.col("node2").alias("b"))
+        left.join(right, (left["token"] == right["token"]) & apart & _may_link(percent, "a", "b"))
+        .select(F.col("nodea").alias("a"), F.col("nodeb").alias("b"))
         .distinct()
     )
     roots = components(near.union(links(rest)))

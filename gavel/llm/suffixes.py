@@ -152,6 +152,8 @@ def shared_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     seeds = docs.select("doc_id", "text").mapInPandas(_seeds(length), "seed long, doc_id long, place int")
     repeated = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    # as a table of its own it lets the join split a seed that very many documents share
+    repeated = written(repeated.select("seed"), "seeds")
     spots = (
         seeds.join(repeated, "seed")
         .groupBy("doc_id")
