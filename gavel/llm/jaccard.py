@@ -232,6 +232,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
 
 
+def without_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with the smallest ``doc_id`` of each group of similar documents; rows and columns stay as they are.
+
+    Rows without a ``doc_id`` or without words stay, and so do all rows that
+    repeat a ``doc_id`` that stays.
+    """
+    dropped = (
+        similar_groups(docs, size, percent)
+        .groupBy(F.col("doc_id").alias("_copy"))
+        .agg(F.min("component_id").alias("_first"))
+        .where("_first < _copy")
+    )
+    return docs.join(dropped, docs["doc_id"] == dropped["_copy"], "left_anti")
+
+
 def similar_groups_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
