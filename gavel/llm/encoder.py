@@ -3,49 +3,87 @@
 from __future__ import annotations
 
 import os
-import re
+import struct
 import sys
 from pathlib import Path
 
 import numpy as np
+import regex
 from pyspark import cloudpickle
 
 VOCABULARY = "byte_bpe_50k.json"
-# A byte-level vocabulary never joins a word with the single space before it to what stands further left.
-_BREAK = re.compile(r"(?<=\S)(?= \S)")
+# How byte-level vocabularies of this kind cut a text before they merge letters; no piece reaches beyond another.
+_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _REMEMBERED = 300_000
 
 
+def _letters() -> dict[int, str]:
+    """The character that stands for each byte: printable ones for themselves, the others from 256 on."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
 def vocabulary(path: str | None = None) -> str:
     """Content of a tokenizers file, to be sent to the tasks; by default that of ``$TOKENIZER_DIR``."""
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).read_text(encoding="utf-8")
 
 
 class Encoder:
-    """Encodes texts with a byte-level tokenizers vocabulary, exactly as it encodes the whole text."""
+    """Encodes texts with a byte-level tokenizers vocabulary, exactly as it encodes the whole text.
+
+    A word with the single space before it always encodes alike, so the ids
+    of words are remembered, and so are those of the pieces they consist of.
+    """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def batch(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; a missing text has none."""
-        parts = [[t] if t and self.added.search(t) else _BREAK.split(t or "") for t in texts]
-        new = list({p for ps in parts for p in ps if p not in self.known})
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known = {}
-            new = list({p for ps in parts for p in ps})
-        self.known.update(zip(new, self._encode(new)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ps)), dtype="<u4") for ps in parts]
+        if type(self.tokenizer.pre_tokenizer).__name__ != "ByteLevel" or self.tokenizer.normalizer is not None:
+            raise ValueError("not a plain byte-level vocabulary")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = _letters()
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}
+
+    def _plain(self, text: str) -> bytes:
+        """The ids of a text as bytes, piece by piece."""
+        found = _PIECE.findall(text)
+        for piece in found:
+            if piece not in self.pieces:
+                if len(self.pieces) >= _REMEMBERED:
+                    self.pieces.clear()
+                    return self._plain(text) if len(set(found)) < _REMEMBERED else self._whole(text)
+                letters = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+                ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+                self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self.pieces[piece] for piece in found])
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a word after a space; None where more white space may belong to the space."""
+        if len(self.words) >= _REMEMBERED:
+            self.words.clear()
+        alone = not word or word[0].isspace() or word[-1].isspace()
+        self.words[word] = ids = None if alone else self._plain(" " + word)
+        return ids
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a text; a missing text has none."""
+        if not text:
+            return np.empty(0, dtype="<u4")
+        if any(token in text for token in self.added):
+            return np.frombuffer(self._whole(text), dtype="<u4")
+        first, *rest = text.split(" ")
+        known = self.words
+        ids = [known[w] if w in known else self._word(w) for w in rest]
+        if None in ids or first[-1:].isspace():
+            return np.frombuffer(self._plain(text), dtype="<u4")
+        return np.frombuffer(b"".join([self._plain(first), *ids]), dtype="<u4")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

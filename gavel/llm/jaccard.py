@@ -15,8 +15,8 @@ Equal sets are one node throughout, whatever their number.  Near copies
 mostly begin with the same token in any order, so every node is first compared
 with one partner for each order.  Pairs inside a component found this way need
 no comparison: a large group of near copies costs a few comparisons for each
-member, not their square.  Before two texts meet, their sketches of 512 bits
-give a lower bound of how much the sets differ.
+member, not their square.  Before two texts meet, sketches give a lower bound of
+how much the sets differ: 512 bits inside the join, then a bit for each shingle.
 """
 
 from __future__ import annotations
@@ -111,10 +111,10 @@ def _postings(size: int, percent: int, common: np.ndarray):
     return run
 
 
-def _sketch(tokens: np.ndarray) -> list[int]:
-    """The parity of the number of tokens in each of 512 cells."""
-    odd = np.bincount((mix(tokens) & np.uint64(511)).astype(np.int64), minlength=512) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+def _sketch(tokens: np.ndarray, cells: int) -> np.ndarray:
+    """The parity of the number of tokens in each cell, for a power of two of them."""
+    odd = np.bincount((mix(tokens) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool))
 
 
 def _may_link(percent: int, a: str, b: str) -> Column:
@@ -124,6 +124,22 @@ def _may_link(percent: int, a: str, b: str) -> Column:
     return ((100 + percent) * apart <= (100 - percent) * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
 
+def _close(percent: int):
+    """Keep the pairs that their long sketches, folded to the shorter one's length, don't rule out."""
+
+    def possible(a: bytes, b: bytes, n: int, m: int) -> bool:
+        size = min(len(a), len(b))
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, size), axis=0) for s in (a, b))
+        return (100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * (n + m)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = (batch[c] for c in ("longa", "longb", "na", "nb"))
+            yield batch.loc[[possible(*row) for row in zip(*columns)], ["a", "b"]]
+
+    return run
+
+
 def _named(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -132,8 +148,10 @@ def _named(size: int):
                 tokens = shingles(text, size)
                 if len(tokens) and _node(tokens) == node:
                     firsts = [int(tokens[mix(tokens ^ o).argmin()].view(np.int64)) for o in _ORDERS]
-                    rows.append((node, text, len(tokens), _sketch(tokens), firsts))
-            yield pd.DataFrame(rows, columns=["node", "text", "n", "sketch", "firsts"])
+                    short = _sketch(tokens, 512).view(np.int64).tolist()
+                    long = _sketch(tokens, 1 << max(9, len(tokens).bit_length())).tobytes()
+                    rows.append((node, text, len(tokens), short, long, firsts))
+            yield pd.DataFrame(rows, columns=["node", "text", "n", "sketch", "long", "firsts"])
 
     return run
 
@@ -191,7 +209,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             nodes.join(shared.select("node").distinct(), "node", "left_semi").withColumnRenamed("first", "doc_id"),
             "doc_id",
         )
-        .mapInPandas(_named(size), "node long, text string, n int, sketch array<long>, firsts array<long>")
+        .mapInPandas(_named(size), "node long, text string, n int, sketch array<long>, long binary, firsts array<long>")
         .dropDuplicates(["node"]),
         "texts",
     )
@@ -202,7 +220,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         return pairs
 
     def links(pairs: DataFrame) -> DataFrame:
-        return both(pairs, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
+        close = both(pairs, "long", "n").mapInPandas(_close(percent), "a long, b long")
+        return both(close, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
 
     firsts = texts.select("node", F.posexplode("firsts").alias("order", "token"))
     lows = firsts.groupBy("order", "token").agg(F.min("node").alias("b"))

@@ -60,9 +60,7 @@ def _measured(content: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(content)
         for batch in batches:
-            sizes = [
-                len(t) + 1 for at in range(0, len(batch), 256) for t in encoder.batch(batch["text"][at : at + 256].tolist())
-            ]
+            sizes = [len(encoder.encode(text)) + 1 for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": np.array(sizes, dtype=np.int64)})
 
     return run

@@ -138,15 +138,13 @@ def _writer(folder: str, content: str):
             return pd.DataFrame({"part": [task.partitionId()], "number": [number], "path": [path], "n": [held]})
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.iloc[at : at + 256]
-                for doc, tokens in zip(rows["doc_id"], encoder.batch(rows["text"].tolist())):
-                    ids.append(doc)
-                    texts.append(np.append(tokens, np.uint32(END)))
-                    held += len(texts[-1])
-                    if held >= SHARD_TOKENS:
-                        yield shard()
-                        ids, texts, held, number = [], [], 0, number + 1
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                ids.append(doc)
+                texts.append(np.append(encoder.encode(text), np.uint32(END)))
+                held += len(texts[-1])
+                if held >= SHARD_TOKENS:
+                    yield shard()
+                    ids, texts, held, number = [], [], 0, number + 1
         if ids:
             yield shard()
 
