@@ -47,29 +47,39 @@ class Encoder:
         self.letters = _letters()
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) >= _REMEMBERED:
+                self.pieces.clear()
+            letters = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+            found = [t.id for t in self.tokenizer.model.tokenize(letters)]
+            self.pieces[piece] = ids = struct.pack(f"<{len(found)}I", *found)
+        return ids
 
     def _plain(self, text: str) -> bytes:
         """The ids of a text as bytes, piece by piece."""
-        found = _PIECE.findall(text)
-        for piece in found:
-            if piece not in self.pieces:
-                if len(self.pieces) >= _REMEMBERED:
-                    self.pieces.clear()
-                    return self._plain(text) if len(set(found)) < _REMEMBERED else self._whole(text)
-                letters = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-                ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
-                self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join([self.pieces[piece] for piece in found])
+        return b"".join([self._piece(piece) for piece in _PIECE.findall(text)])
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _word(self, word: str) -> bytes | None:
         """The ids of a word after a space; None where more white space may belong to the space."""
+        ids = self.older.get(word)
+        if ids is None:
+            letters, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            if letters.isalpha():
+                ids = self._piece(" " + letters) + (self._piece(mark) if mark else b"")
+            elif word and not word[0].isspace() and not word[-1].isspace():
+                ids = self._plain(" " + word)
         if len(self.words) >= _REMEMBERED:
+            # words in use come back from the older half
+            self.older = dict(self.words)
             self.words.clear()
-        alone = not word or word[0].isspace() or word[-1].isspace()
-        self.words[word] = ids = None if alone else self._plain(" " + word)
+        self.words[word] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:

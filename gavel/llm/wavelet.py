@@ -45,9 +45,10 @@ class WaveletMatrix:
     @classmethod
     def of(cls, tokens: np.ndarray) -> WaveletMatrix:
         levels = max(1, int(tokens.max()).bit_length()) if len(tokens) else 1
+        tokens = tokens.astype(np.uint16 if levels <= 16 else np.uint32)
         planes = np.zeros((levels, -(-len(tokens) // 8)), dtype=np.uint8)
         for k in range(levels):
-            bits = (tokens >> (levels - 1 - k)) & 1 == 1
+            bits = (tokens & tokens.dtype.type(1 << (levels - 1 - k))) != 0
             planes[k] = np.packbits(bits)
             tokens = np.concatenate([tokens[~bits], tokens[bits]])
         return cls(planes, len(tokens))
@@ -99,12 +100,13 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.length, dtype=np.uint32)
+        kind = np.uint16 if self.levels <= 16 else np.uint32
+        out = np.zeros(self.length, dtype=kind)
         for k in reversed(range(self.levels)):
             bits = np.unpackbits(self.planes[k], count=self.length).astype(bool)
             earlier = np.empty_like(out)
             earlier[~bits] = out[: self.zeros[k]]
-            earlier[bits] = out[self.zeros[k] :] | np.uint32(1 << (self.levels - 1 - k))
+            earlier[bits] = out[self.zeros[k] :] | kind(1 << (self.levels - 1 - k))
             out = earlier
         return out
 
