@@ -208,9 +208,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         docs.join(
             nodes.join(shared.select("node").distinct(), "node", "left_semi").withColumnRenamed("first", "doc_id"),
             "doc_id",
-        )
-        .mapInPandas(_named(size), "node long, text string, n int, sketch array<long>, long binary, firsts array<long>")
-        .dropDuplicates(["node"]),
+        ).mapInPandas(_named(size), "node long, text string, n int, sketch array<long>, long binary, firsts array<long>"),
         "texts",
     )
 
