@@ -169,7 +169,7 @@ def shared_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         F.min("doc_id").alias("first_doc"),
         F.min_by(F.struct("after", "before"), F.struct("doc_id", "place")).alias("first"),
     )
-    suffixes = suffixes.join(firsts, "seed")
+    suffixes = suffixes.join(written(firsts, "firsts"), "seed")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = []
     for side in ("after", "before"):
