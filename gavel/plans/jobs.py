@@ -74,6 +74,8 @@ def check_gate(t: Tables, store: ReminderStore, job: str, now: datetime, interva
             return Gate(job, now, last_run, False, "frequency_undefined")
         if stored is not None and now < stored + timedelta(hours=frequency):
             return Gate(job, now, last_run, False, "timeout_not_expired")
+    elif stored is not None and now <= stored:
+        return Gate(job, now, last_run, False, "already_run")
     return Gate(job, now, last_run, True)
 
 
@@ -172,7 +174,9 @@ def run_job(
     """Gate, classify and commit one run of ``job`` at ``now``."""
     gate = check_gate(t, store, job, now, interval_hours)
     if not gate.ran:
-        store.write_stats(_refused_stats(t, job, now), job, now)
+        # a request delivered again leaves the finished run's statistics alone
+        if job not in store.jobs_run(now):
+            store.write_stats(_refused_stats(t, job, now), job, now)
         empty = t.account.sparkSession.createDataFrame([], store_outcome_schema())
         return JobResult(gate, empty, None)
     clock = RunClock(now, gate.last_run, interval_hours)
@@ -204,7 +208,8 @@ def run_all(
     spark = t.account.sparkSession
     gates = {job: check_gate(t, store, job, now, interval_hours) for job in JOBS}
     ran = [job for job in JOBS if gates[job].ran]
-    stats = [_refused_stats(t, job, now) for job in JOBS if not gates[job].ran]
+    done = store.jobs_run(now)
+    stats = [_refused_stats(t, job, now) for job in JOBS if not gates[job].ran and job not in done]
     commit_id = None
     persisted = spark.createDataFrame([], store_outcome_schema())
     if ran:
@@ -212,11 +217,12 @@ def run_all(
             DataFrame.unionByName,
             [job_outcomes(t, job, RunClock(now, gates[job].last_run, interval_hours), codes) for job in ran],
         )
-        store.write_audit(outcomes, None, now)
+        store.write_audit(outcomes, None, now, ran)
         persisted = store.audit(now=now).filter(F.col("job").isin(ran))
         commit_id = store.append_outbox(messages_of(persisted))
         stats += [_stats(persisted.filter(F.col("job") == job), job, now, True) for job in ran]
-    store.write_stats(reduce(DataFrame.unionByName, stats), None, now)
+    if stats:
+        store.write_stats(reduce(DataFrame.unionByName, stats), None, now)
     store.advance(ran, now, interval_hours)
     queued = F.when(F.col("outcome") == "created", F.lit("queued")).otherwise(F.col("outcome"))
     return {

@@ -230,14 +230,23 @@ class ReminderStore:
             .parquet(self.path(table))
         )
 
-    def write_audit(self, outcomes: DataFrame, job_key: str | None, now: datetime) -> None:
-        """Write a run's audit records; ``job_key`` None files each row under its own job."""
+    def write_audit(
+        self, outcomes: DataFrame, job_key: str | None, now: datetime, jobs: list[str] | None = None
+    ) -> None:
+        """Write a run's audit records; ``job_key`` None files each row under its own job, one of ``jobs``.
+
+        They replace what an earlier attempt at the same run wrote.  A mark
+        for every job, which :meth:`audit` leaves out, sees to that even when
+        the run has no candidates any more.
+        """
         key = F.col("job") if job_key is None else F.lit(job_key)
         rows = audit_records(outcomes).withColumns({"job_key": key, "run_key": F.lit(run_tag(now))})
-        self._write_partition(rows, "audit")
+        names = [job_key] if job_key is not None else list(jobs or [])
+        marks = self.spark.createDataFrame([(n, run_tag(now)) for n in names], "job_key string, run_key string")
+        self._write_partition(rows.unionByName(marks, allowMissingColumns=True), "audit")
 
     def audit(self, job_key: str | None = None, now: datetime | None = None) -> DataFrame:
-        df = self._read_partitioned("audit", AUDIT_SCHEMA)
+        df = self._read_partitioned("audit", AUDIT_SCHEMA).filter(F.col("outcome").isNotNull())
         if job_key is not None:
             df = df.filter(F.col("job_key") == job_key)
         if now is not None:
@@ -253,6 +262,11 @@ class ReminderStore:
     def stats(self) -> DataFrame:
         return self._read_partitioned("stats", STATS_SCHEMA).select(*STATS_COLUMNS)
 
+    def jobs_run(self, now: datetime) -> set[str]:
+        """The jobs whose run at ``now`` has its statistics."""
+        ran = self._read_partitioned("stats", STATS_SCHEMA).filter((F.col("run_key") == run_tag(now)) & F.col("ran"))
+        return {r["job"] for r in ran.select("job").distinct().collect()}
+
     def _read_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)

@@ -8,7 +8,7 @@ import pytest
 from gavel.codes import REPORT_RUN, RunClock
 from gavel.functions.columns import cents, reminder_name, to_gmt, truncate_to_second
 from gavel.operators import auctions, billing, dispatch, ordered, schedule
-from gavel.plans.jobs import run_job
+from gavel.plans.jobs import job_outcomes, run_all, run_job
 from gavel.session import fresh_folder
 from gavel.sinks.store import ReminderStore
 from gavel.sources.tables import SchemaMismatch, Tables, read_table
@@ -188,6 +188,41 @@ def test_commit_retry_adds_nothing_and_state_is_written_last(spark):
     assert store.outbox().count() == 1
 
 
+def test_invoice_settled_before_the_retry_is_not_reminded(spark):
+    def tables(**invoice):
+        return bundle(spark, invoice=[_invoice(cash_discount=0, **invoice)], users=[USER], account=[ACTIVE_ACCOUNT],
+                      auction_parameters=[{"account_id": 1, "cash_discount": money("0")}])
+
+    for retry in (lambda t, s: run_job(t, s, "payment", REPORT_RUN.now), lambda t, s: run_all(t, s, REPORT_RUN.now)):
+        store = ReminderStore(spark, fresh_folder(spark, "test-settled"))
+        store.seed_state(REPORT_RUN.last_run, 24, ["payment"])
+        store.write_audit(job_outcomes(tables(), "payment", REPORT_RUN), "payment", REPORT_RUN.now)
+        assert store.audit("payment", REPORT_RUN.now).count() == 1
+        retry(tables(invoice_status_id=2), store)
+        assert store.outbox().count() == 0 and store.audit("payment").count() == 0
+
+
+def test_request_delivered_again_changes_nothing(spark):
+    t = bundle(spark, invoice=[_invoice(cash_discount=0)], users=[USER], account=[ACTIVE_ACCOUNT],
+               auction_parameters=[{"account_id": 1, "cash_discount": money("0")}])
+    store = ReminderStore(spark, fresh_folder(spark, "test-again"))
+    store.seed_state(REPORT_RUN.last_run, 24, ["payment", "registration"])
+
+    def records():
+        stats = sorted((r.job, r.ran, r.queued) for r in store.stats().collect())
+        return stats, store.audit().count(), store.outbox().count()
+
+    for job in ("payment", "registration"):
+        run_job(t, store, job, REPORT_RUN.now)
+    first = records()
+    assert first == ([("payment", True, 1), ("registration", True, 0)], 1, 1)
+    for job in ("payment", "registration"):
+        assert not run_job(t, store, job, REPORT_RUN.now).gate.ran
+    assert records() == first
+    run_all(t, store, REPORT_RUN.now)
+    assert [r for r in records()[0] if r[0] != "pickup"] == first[0] and records()[1:] == first[1:]
+
+
 def test_refused_without_last_run_or_frequency(spark):
     t = bundle(spark, account=[dict(ACTIVE_ACCOUNT, payment_reminder_frequency=None)])
     store = ReminderStore(spark, fresh_folder(spark, "test-gate"))
