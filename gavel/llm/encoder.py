@@ -29,24 +29,6 @@ def vocabulary(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).read_text(encoding="utf-8")
 
 
-class _Words(dict):
-    """The ids of the words met last."""
-
-    def __init__(self, encoder: Encoder):
-        self.encoder, self.older = encoder, {}
-
-    def __missing__(self, word: str) -> bytes | None:
-        ids = self.older.get(word)
-        if ids is None:
-            ids = self.encoder.word(word)
-        if len(self) >= _REMEMBERED:
-            # words in use come back from the older half
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-
 class Encoder:
     """Encodes texts with a byte-level tokenizers vocabulary, exactly as it encodes the whole text.
 
@@ -64,7 +46,8 @@ class Encoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _letters()
         self.pieces: dict[str, bytes] = {}
-        self.words = _Words(self)
+        self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
@@ -83,14 +66,21 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def word(self, word: str) -> bytes | None:
+    def _word(self, word: str) -> bytes | None:
         """The ids of a word after a space; None where more white space may belong to the space."""
-        letters, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-        if letters.isalpha():
-            return self._piece(" " + letters) + (self._piece(mark) if mark else b"")
-        if word and not word[0].isspace() and not word[-1].isspace():
-            return self._plain(" " + word)
-        return None
+        ids = self.older.get(word)
+        if ids is None:
+            letters, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            if letters.isalpha():
+                ids = self._piece(" " + letters) + (self._piece(mark) if mark else b"")
+            elif word and not word[0].isspace() and not word[-1].isspace():
+                ids = self._plain(" " + word)
+        if len(self.words) >= _REMEMBERED:
+            # words in use come back from the older half
+            self.older = dict(self.words)
+            self.words.clear()
+        self.words[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; a missing text has none."""
@@ -99,7 +89,8 @@ class Encoder:
         if any(token in text for token in self.added):
             return np.frombuffer(self._whole(text), dtype="<u4")
         first, *rest = text.split(" ")
-        ids = list(map(self.words.__getitem__, rest))
+        known = self.words
+        ids = [known[w] if w in known else self._word(w) for w in rest]
         if None in ids or first[-1:].isspace():
             return np.frombuffer(self._plain(text), dtype="<u4")
         return np.frombuffer(b"".join([self._plain(first), *ids]), dtype="<u4")
