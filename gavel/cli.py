@@ -8,26 +8,30 @@ locally::
         --store /shared/reminders --now 2024-01-15T12:00:00 --interval 24 [--job payment]
     python -m gavel report outstanding_invoices --tables /data/auction --out /tmp/oi
 
+    python -m gavel stream dispatch --source /landing/registrations --tables /data/auction \\
+        --checkpoint /shared/ck/dispatch --out /shared/reminders --now 2024-01-15T12:00:00
     python -m gavel stream throttle --source /landing/requests --tables /data/auction \\
         --checkpoint /shared/ck/throttle --out /shared/throttle [--every "1 minute"]
 
 ``run`` gates and commits each job (all three unless ``--job`` is given)
-and prints one line per job: whether it ran, and why not.  ``report``
+and prints one line per job: whether it ran, and why not; ``--last-run``
+(GMT) is taken over for jobs that have no stored last run yet.  ``report``
 writes the named report to Parquet.  ``stream`` runs one of the streams
 (``dedupe``, ``throttle``, ``dispatch``) on a checkpoint: until caught up,
-or continuously with ``--every``.
+or continuously with ``--every``.  A dispatch that catches up needs the time of
+its run, ``--now``; a continuous one goes by the clock.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from gavel import queries
-from gavel.codes import JOBS
+from gavel.codes import JOBS, RunClock
 from gavel.plans import replay, reports
 from gavel.plans.jobs import run_job
 from gavel.sinks.store import ReminderStore
@@ -57,6 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--store", required=True)
     run.add_argument("--now", required=True, type=datetime.fromisoformat)
     run.add_argument("--interval", type=int, default=24)
+    run.add_argument("--last-run", type=datetime.fromisoformat)
     run.add_argument("--job", choices=JOBS, action="append")
     stm = sub.add_parser("stream", help="run a stream on a checkpoint")
     stm.add_argument("kind", choices=["dedupe", "throttle", "dispatch"])
@@ -66,16 +71,24 @@ def main(argv: list[str] | None = None) -> None:
     stm.add_argument("--out", required=True, help="decision log, or store folder for dispatch")
     stm.add_argument("--every", default=None, help="processing-time trigger; default: run until caught up")
     stm.add_argument("--files-per-batch", type=int, default=None)
+    stm.add_argument("--now", type=datetime.fromisoformat, help="time of the run a dispatch catches up on")
+    stm.add_argument("--last-run", type=datetime.fromisoformat, help="time of the run before; default: by the interval")
+    stm.add_argument("--interval", type=int, default=24)
     rep = sub.add_parser("report", help="write a named report to Parquet")
     rep.add_argument("name", choices=sorted(report_functions()))
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
     args = parser.parse_args(argv)
+    if args.command == "stream" and args.kind == "dispatch" and (args.now is None) == (args.every is None):
+        parser.error("a dispatch stream takes either --now or --every")
 
     spark = SparkSession.builder.appName("gavel").getOrCreate()
     if args.command == "run":
         t = Tables.load(spark, args.tables)
         store = ReminderStore(spark, args.store)
+        new = [job for job in args.job or JOBS if store.last_run(job) is None]
+        if args.last_run and new:
+            store.seed_state(args.last_run, args.interval, new)
         for job in args.job or JOBS:
             gate = run_job(t, store, job, args.now, args.interval).gate
             print(f"{job}: {'ran' if gate.ran else 'refused: ' + gate.reason}")
@@ -93,7 +106,14 @@ def start_stream(spark: SparkSession, args):
     if args.kind == "dispatch":
         stream = dispatch.registrations_stream(spark, args.source, args.files_per_batch)
         store = ReminderStore(spark, args.out)
-        return dispatch.start_dispatch(stream, t, store, args.checkpoint, processing_time=args.every)
+
+        def clock() -> RunClock:
+            now = args.now or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+            return RunClock(now, args.last_run, args.interval)
+
+        return dispatch.start_dispatch(
+            stream, t, store, args.checkpoint, clock() if args.now else clock, processing_time=args.every
+        )
     stream = attempts.attempts_stream(spark, args.source, args.files_per_batch)
     log = BatchLog(args.out)
     if args.kind == "dedupe":

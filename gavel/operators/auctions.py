@@ -46,8 +46,13 @@ def open_auctions(auction: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame
 
 
 def lead_times(auction_parameters: DataFrame) -> DataFrame:
-    """Each account's registration reminder lead, one row per parameters row."""
-    return auction_parameters.select("account_id", F.col("reg_reminder_email").alias("lead_hours"))
+    """Each account's registration reminder lead; several parameters rows for one account are an error."""
+    several = F.raise_error(F.lit("several auction_parameters rows for one account"))
+    return (
+        auction_parameters.groupBy("account_id")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("reg_reminder_email").alias("lead_hours"))
+        .select("account_id", F.when(F.col("_rows") > 1, several).otherwise(F.col("lead_hours")).alias("lead_hours"))
+    )
 
 
 def reminder_accounts(t: Tables) -> DataFrame:

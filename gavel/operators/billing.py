@@ -154,12 +154,12 @@ def ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     A semi join keeps invoices of an active account; the account and
     parameters sides are tenant-sized, so the planner broadcasts them by
     their measured size.  The bidder join (see :func:`active_bidders`)
-    filters and enriches at once.
+    filters and enriches at once; it comes last, so that a filter on the
+    balance drops settled invoices before it.
     """
     pending = (
         t.invoice.filter(F.col("invoice_status_id") == codes.invoice_pending)
         .join(active_account_ids(t.account), "account_id", "left_semi")
-        .join(active_bidders(t.users, codes), "bidder_id")
     )
     d = discounted(amounts(with_rate(pending, t.auction_parameters)))
     total = cents(
@@ -173,6 +173,7 @@ def ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     return (
         d.withColumn("total", total)
         .withColumn("balance", (F.col("total") - F.col("total_payment")).cast(MONEY))
+        .join(active_bidders(t.users, codes), "bidder_id")
         .select(
             F.col("id").alias("invoice_id"),
             "account_id",

@@ -2,9 +2,10 @@
 
 Registrations are the largest table, and one popular auction may hold a
 large share of them.  The due auctions are few, so registrations meet them
-first (the planner broadcasts the due side by its measured size, or splits
-the hot auction with adaptive skew handling), and only then are they
-joined to users, on the evenly spread user id.
+first, and only then are they joined to users, on the evenly spread user id.
+The due auctions are worked out and counted beforehand: up to a stated number
+they are broadcast, so that the registrations are never shuffled by auction;
+beyond it the planner decides, with adaptive handling of a hot auction.
 """
 
 from __future__ import annotations
@@ -16,14 +17,21 @@ from gavel.codes import DEFAULT_CODES, REPORT_RUN, Codes, RunClock
 from gavel.operators.auctions import due
 from gavel.operators.eligibility import eligible_users
 from gavel.operators.ordered import with_positions
+from gavel.session import work_root
 from gavel.sources.tables import Tables
 
+# More due auctions than this (some tens of MB) are not broadcast.
+BROADCAST_AUCTIONS = 500_000
 CANDIDATE_COLUMNS = ["auction_id", "user_id", "account_id", "anchor_ts"]
 
 
 def registrations_for(due_auctions: DataFrame, auction_bidder: DataFrame) -> DataFrame:
     """Registrations of the given auctions, carrying the auction's columns."""
-    return auction_bidder.select("auction_id", "user_id").join(due_auctions, "auction_id")
+    work_root(auction_bidder.sparkSession)
+    counted = due_auctions.checkpoint()
+    if counted.count() <= BROADCAST_AUCTIONS:
+        counted = F.broadcast(counted)
+    return auction_bidder.select("auction_id", "user_id").join(counted, "auction_id")
 
 
 def eligible_registrations(t: Tables, auctions: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:

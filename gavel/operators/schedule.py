@@ -52,14 +52,9 @@ def main_account_settings(account: DataFrame) -> DataFrame:
         F.max("payment_reminder_frequency").alias("payment_frequency_hours"),
         F.max("pickup_reminder_frequency").alias("pickup_frequency_hours"),
     )
-    return one.filter(F.col("_n") > 0).select(
-        F.when(F.col("_n") > 1, F.raise_error(F.lit("more than one main account")))
-        .otherwise(F.col("account_id"))
-        .cast("bigint")
-        .alias("account_id"),
-        "payment_frequency_hours",
-        "pickup_frequency_hours",
-    )
+    # in the filter, so that the check runs whichever columns are read
+    single = F.when(F.col("_n") > 1, F.raise_error(F.lit("more than one main account"))).otherwise(F.col("_n") > 0)
+    return one.filter(single).select("account_id", "payment_frequency_hours", "pickup_frequency_hours")
 
 
 def replace_by_key(base: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:

@@ -91,7 +91,7 @@ def enqueue_messages(spark: SparkSession, location: str, clock: RunClock = REPOR
     to an outbox that already holds the payment messages of the same run."""
     t = Tables.load(spark, location)
     store = ReminderStore(spark, fresh_folder(spark, "enqueue"))
-    out = dispatch.outcomes(t, clock).withColumn("run_ts", ts_literal(clock.now))
+    out = dispatch.outcomes(t, clock).withColumn("run_ts", ts_literal(clock.now)).checkpoint()
     store.append_outbox(messages_of(out.filter(F.col("job") == "payment")))
     commit_id = store.append_outbox(messages_of(out))
     return store.appended(commit_id).select(*MESSAGE_COLUMNS)
@@ -109,10 +109,15 @@ def audit_trail(spark: SparkSession, location: str, clock: RunClock = REPORT_RUN
 
 
 def advance_state(spark: SparkSession, location: str) -> DataFrame:
-    """The stored last run after each scheduler request, written through a keyed upsert."""
+    """The stored last run after each scheduler request: requests that ran replace their row of the state before."""
     t = Tables.load(spark, location)
     store = ReminderStore(spark, fresh_folder(spark, "advance-state"))
-    store.upsert("attempt_state", schedule.advance_state(t.reminder_attempt, t.account), ["attempt_id"])
+    before = schedule.with_last_run(t.reminder_attempt).select(
+        "attempt_id", "job", "account_id", F.lit(False).alias("ran"), F.col("stored_last_run").alias("new_last_run")
+    )
+    store.upsert("attempt_state", before, ["attempt_id"])
+    after = schedule.advance_state(t.reminder_attempt, t.account)
+    store.upsert("attempt_state", after.filter("ran"), ["attempt_id"])
     return store.snapshot("attempt_state")
 
 

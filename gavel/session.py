@@ -61,6 +61,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path on it, in any store that Spark can read."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below :func:`work_root` for one run's tables."""
     return f"{work_root(spark)}/gavel/{label}-{uuid.uuid4().hex[:12]}"

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.operators.schedule import replace_by_key
+from gavel.session import hadoop_path
 
 OUTBOX_SCHEMA = T.StructType(
     [
@@ -95,7 +96,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("job", T.StringType()),
         T.StructField("last_run", T.TimestampNTZType()),
         T.StructField("script_interval_hours", T.IntegerType()),
-        T.StructField("version", T.LongType()),
     ]
 )
 
@@ -168,7 +168,6 @@ class ReminderStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._state: dict[str, tuple] | None = None
-        self._version: int | None = None
 
     # -- paths and existence -------------------------------------------------
     def path(self, table: str) -> str:
@@ -275,33 +274,38 @@ class ReminderStore:
     # -- state -----------------------------------------------------------------
     def snapshot(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The latest snapshot of a keyed table (empty with ``schema`` when never written)."""
-        if not self.exists(table):
+        version, _ = self._versions(table)
+        if not version:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(table))
-        latest = df.agg(F.max("version").alias("version"))
-        return df.join(F.broadcast(latest), "version").drop("version")
+        return self.spark.read.parquet(f"{self.path(table)}/version={version}")
+
+    def _versions(self, table: str) -> tuple[int, int]:
+        """Numbers of the newest finished snapshot and of the newest one begun; 0 for none."""
+        files, folder = hadoop_path(self.spark, self.path(table))
+        if not files.exists(folder):
+            return 0, 0
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        begun = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
+        marks = ((v, hadoop_path(self.spark, f"{self.path(table)}/version={v}/_SUCCESS")[1]) for v in begun)
+        return next((v for v, mark in marks if files.exists(mark)), 0), max(begun, default=0)
+
+    def _write_snapshot(self, table: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.path(table)}/version={self._versions(table)[1] + 1}")
 
     def upsert(self, table: str, updates: DataFrame, key: list[str]) -> None:
         """Write a new snapshot of ``table``: the latest one with ``updates`` replacing rows by ``key``.
 
-        Snapshots are numbered partitions; the one being read is never
-        overwritten, so a stop during the write leaves the previous
-        snapshot current.
+        Every snapshot is a folder of its own that counts once its write has
+        finished, so a stop during the write leaves the previous one current.
         """
-        if self.exists(table):
+        if self._versions(table)[0]:
             current = self.snapshot(table)
-            version = self._latest_version(table) + 1
-            new = replace_by_key(current, updates.select(*current.columns), key)
-        else:
-            version, new = 1, updates
-        new.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").partitionBy("version").parquet(
-            self.path(table)
-        )
+            updates = replace_by_key(current, updates.select(*current.columns), key)
+        self._write_snapshot(table, updates)
 
     def state(self) -> DataFrame:
         """The latest state snapshot: one row per job."""
-        schema = T.StructType([f for f in STATE_SCHEMA.fields if f.name != "version"])
-        return self.snapshot("state", schema)
+        return self.snapshot("state", STATE_SCHEMA)
 
     def _state_rows(self) -> dict[str, tuple]:
         """The current state as ``{job: (last_run, interval)}``, read once per store object.
@@ -320,18 +324,10 @@ class ReminderStore:
     def _write_state_rows(self, rows: dict[str, tuple]) -> None:
         current = dict(self._state_rows())
         current.update(rows)
-        self._version = (self._version or self._latest_version("state")) + 1
-        df = self.spark.createDataFrame(
-            [(job, lr, iv, self._version) for job, (lr, iv) in sorted(current.items())], STATE_SCHEMA
-        )
-        df.write.mode("append").partitionBy("version").parquet(self.path("state"))
+        rows = [(job, last_run, interval) for job, (last_run, interval) in sorted(current.items())]
+        self._write_snapshot("state", self.spark.createDataFrame(rows, STATE_SCHEMA))
         self._state = current
 
-    def _latest_version(self, table: str) -> int:
-        if not self.exists(table):
-            return 0
-        return self.spark.read.parquet(self.path(table)).agg(F.max("version")).first()[0] or 0
-
     def seed_state(self, last_run: datetime | None, interval_hours: int | None, jobs) -> None:
         """Store the same last run and interval for each job."""
         self._write_state_rows({j: (last_run, interval_hours) for j in jobs})

@@ -1,9 +1,10 @@
 """The twelve operational tables: declared schemas, checked reads, flags.
 
 Every table is read with its declared schema, never with inference, so a
-plan's types do not depend on the files.  Before the read the file footer's
-schema is compared with the declaration; a missing column or a different
-type fails the read instead of turning into NULLs.
+plan's types do not depend on the files.  Before the read the schemas in all
+file footers are merged and compared with the declaration; a missing or
+unknown column or a different type fails the read instead of turning into
+NULLs or being overlooked.
 
 Integer flags become booleans right at the scan, each by the rule the jobs
 apply to it: ``account.active`` and ``email_template.disabled`` are true
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gavel.session import hadoop_path
 
 _SIMPLE_TYPES = {
     "bigint": T.LongType(),
@@ -105,10 +107,10 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(name: str, found: T.StructType) -> None:
-    """Raise :class:`SchemaMismatch` unless ``found`` has the declared columns."""
+    """Raise :class:`SchemaMismatch` unless ``found`` has exactly the declared columns."""
     declared = RAW_SCHEMAS[name]
     have = {f.name: f.dataType for f in found.fields}
-    problems = []
+    problems = [f"unknown column {c}" for c in have if c not in declared.fieldNames()]
     for f in declared.fields:
         if f.name not in have:
             problems.append(f"missing column {f.name}")
@@ -130,19 +132,32 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-# Paths whose footer schema was already checked in this process.
-_CHECKED: set[str] = set()
+# Path, time of change and size of the tables already checked in this process.
+_CHECKED: set[tuple[str, int, int]] = set()
+
+
+def _merged_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The schema of all files of a table together."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:
+        if "MERGE" in str(error).upper():
+            raise SchemaMismatch(f"{name}: files with different types for one column") from error
+        raise
 
 
 def read_raw(spark: SparkSession, location: str, name: str, verify: bool = True) -> DataFrame:
     """Read one raw table with its declared schema, integer flags untouched.
 
-    The footer check runs once per path and process; it reads metadata only.
+    The footer check reads metadata only and runs again when the files change.
     """
     path = table_path(location, name)
-    if verify and path not in _CHECKED:
-        check_schema(name, spark.read.parquet(path).schema)
-        _CHECKED.add(path)
+    if verify:
+        store, where = hadoop_path(spark, path)
+        state = (path, store.getFileStatus(where).getModificationTime(), store.getContentSummary(where).getLength())
+        if state not in _CHECKED:
+            check_schema(name, _merged_schema(spark, path, name))
+            _CHECKED.add(state)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
@@ -172,6 +187,10 @@ class Tables:
     def of(cls, **raw: DataFrame) -> "Tables":
         return cls({name: normalise_flags(name, df) for name, df in raw.items()})
 
+    def refreshed(self) -> "Tables":
+        """The same tables as they are now: a loaded bundle lists its files again."""
+        return Tables(loader=self._loader) if self._loader else self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)

@@ -72,9 +72,9 @@ def dedupe_attempts(stream: DataFrame) -> DataFrame:
 
 
 def dedupe_log_view(spark: SparkSession, log: BatchLog) -> DataFrame:
-    """The latest row of each request in the log (the log holds updates per batch)."""
+    """The row of each request with the most deliveries (the log holds updates per batch)."""
     rows = log.read(spark, DEDUPE_SCHEMA)
-    latest = F.max_by(F.struct(*[c for c in DEDUPE_SCHEMA.fieldNames() if c != "batch_id"]), "batch_id")
+    latest = F.max_by(F.struct(*[c for c in DEDUPE_SCHEMA.fieldNames() if c != "batch_id"]), F.struct("deliveries", "batch_id"))
     return rows.groupBy("attempt_id").agg(latest.alias("r")).select("r.*")
 
 

@@ -1,7 +1,8 @@
 """Streaming registration dispatch.
 
 Registrations arrive as a stream.  Each one for an auction that is due in
-the run is joined to the (prepared once) due auctions and eligible users,
+the run is joined to the due auctions and eligible users (prepared once for a
+run at a fixed time, read anew for every batch of a continuous one),
 classified, recorded in the audit trail and, when queued, appended to the
 outbox.  The joins run per micro-batch inside the sink, where adaptive
 execution applies.  The outbox sink drops keys it already holds, so a batch
@@ -12,8 +13,10 @@ is cut into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, REPORT_RUN, Codes, RunClock
@@ -31,6 +34,15 @@ def registrations_stream(spark: SparkSession, folder: str, files_per_batch: int
     return source_stream(spark, folder, "auction_bidder", RAW_SCHEMAS["auction_bidder"], files_per_batch)
 
 
+def static_sides(t: Tables, clock: RunClock, codes: Codes = DEFAULT_CODES):
+    """Due auctions, eligible users and template status of a run at ``clock``."""
+    return (
+        due(t, clock, codes).select("auction_id", "account_id", "anchor_ts", "sale_no"),
+        eligible_users(t.users, codes).select(F.col("id").alias("user_id"), "username", "email"),
+        template_status(t.account, t.email_template, ["registration"]),
+    )
+
+
 def prepared_sides(t: Tables, clock: RunClock, codes: Codes = DEFAULT_CODES):
     """The static sides, prepared once so no micro-batch recomputes them.
 
@@ -39,14 +51,8 @@ def prepared_sides(t: Tables, clock: RunClock, codes: Codes = DEFAULT_CODES):
     (memory, spilling to disk); a lost executor's blocks are rebuilt from
     their lineage.
     """
-    d = due(t, clock, codes).select("auction_id", "account_id", "anchor_ts", "sale_no").checkpoint()
-    status = template_status(t.account, t.email_template, ["registration"]).checkpoint()
-    users = (
-        eligible_users(t.users, codes)
-        .select(F.col("id").alias("user_id"), "username", "email")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    return d, users, status
+    d, users, status = static_sides(t, clock, codes)
+    return d.checkpoint(), users.persist(StorageLevel.MEMORY_AND_DISK), status.checkpoint()
 
 
 def classify_batch(regs: DataFrame, users: DataFrame, status: DataFrame, now) -> DataFrame:
@@ -74,17 +80,16 @@ class DispatchSink:
     broadcast against the cached users instead of shuffling them.
     """
 
-    def __init__(self, store: ReminderStore, due_auctions: DataFrame, users: DataFrame, status: DataFrame, now):
+    def __init__(self, store: ReminderStore, sides: Callable[[], tuple]):
+        """``sides`` gives the time of the run, its due auctions, users and template status for each batch."""
         self.store = store
         self.audit = BatchLog(store.path("audit_log"))
-        self.due = due_auctions
-        self.users = users
-        self.status = status
-        self.now = now
+        self.sides = sides
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        regs = batch.select("auction_id", "user_id").join(self.due, "auction_id")
-        out = classify_batch(regs, self.users, self.status, self.now).persist()
+        now, due_auctions, users, status = self.sides()
+        regs = batch.select("auction_id", "user_id").join(due_auctions, "auction_id")
+        out = classify_batch(regs, users, status, now).persist()
         try:
             self.audit.write(audit_records(out), batch_id)
             self.store.append_outbox(messages_of(out))
@@ -93,16 +98,32 @@ class DispatchSink:
 
 
 def start_dispatch(stream: DataFrame, t: Tables, store: ReminderStore, checkpoint: str,
-                   clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES, processing_time: str | None = None):
-    """Run the dispatch into ``store`` (see :func:`run_until_caught_up` for the trigger)."""
-    d, users, status = prepared_sides(t, clock, codes)
-    sink = DispatchSink(store, d, users, status, clock.now)
-    writer = stream.select("auction_id", "user_id").writeStream.foreachBatch(sink)
+                   clock: RunClock | Callable[[], RunClock], codes: Codes = DEFAULT_CODES,
+                   processing_time: str | None = None):
+    """Run the dispatch into ``store`` (see :func:`run_until_caught_up` for the trigger).
+
+    A fixed ``clock`` is for catching up on one run.  A function is asked
+    for the clock of every batch, which then reads the tables as they are.
+    """
+    if callable(clock):
+
+        def sides():
+            current = clock()
+            return current.now, *static_sides(t.refreshed(), current, codes)
+
+        prepared = None
+    else:
+        prepared = prepared_sides(t, clock, codes)
+
+        def sides():
+            return clock.now, *prepared
+
+    writer = stream.select("auction_id", "user_id").writeStream.foreachBatch(DispatchSink(store, sides))
     try:
         return run_until_caught_up(writer, checkpoint, processing_time)
     finally:
-        if processing_time is None:
-            users.unpersist()
+        if processing_time is None and prepared is not None:
+            prepared[1].unpersist()
 
 
 def dispatch_stream(spark: SparkSession, location: str, files_per_batch: int | None = None,

@@ -1,9 +1,11 @@
 """Exactly-once batch sinks for streaming queries.
 
 ``foreachBatch`` hands every micro-batch to :class:`BatchLog`, which writes
-it to its own ``batch_id=N`` partition in overwrite mode.  A batch replayed
-after a failure rewrites the same partition, so the log holds each batch
-once; readers fold the log into the current answer.
+it to its own partition in overwrite mode, named by the streaming query (which
+keeps its id across restarts) and the batch.  A batch replayed after a failure
+rewrites the same partition, so the log holds each batch once, and queries that
+share a log keep out of each other's way; readers fold the log into the current
+answer.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ class BatchLog:
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            df.withColumns({"query_id": F.lit(query), "batch_id": F.lit(batch_id).cast("bigint")})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("query_id", "batch_id")
             .parquet(self.path)
         )
 

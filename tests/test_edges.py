@@ -371,3 +371,87 @@ def test_no_main_account_gives_no_settings_and_refuses_the_gate(spark):
     store = ReminderStore(spark, fresh_folder(spark, "test-no-main"))
     store.seed_state(REPORT_RUN.last_run, 24, ["payment"])
     assert run_job(t, store, "payment", REPORT_RUN.now).gate.reason == "frequency_undefined"
+
+
+def test_unknown_column_and_differing_part_fail(spark, tmp_path):
+    from tests.frames import raw
+
+    path = str(tmp_path)
+    rows = raw(spark, "auction_parameters", [{"account_id": 1, "reg_reminder_email": 24}])
+    table = f"{path}/auction_parameters.parquet"
+    rows.write.parquet(table)
+    assert read_table(spark, path, "auction_parameters").count() == 1
+    # a part that arrives after the table was first read is checked as well
+    rows.selectExpr("*", "1 AS extra").write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatch, match="unknown column extra"):
+        read_table(spark, path, "auction_parameters")
+    other = f"{path}/other"
+    rows.write.parquet(f"{other}/auction_parameters.parquet")
+    rows.selectExpr("CAST(account_id AS string) account_id", "cash_discount", "reg_reminder_email").write.mode(
+        "append"
+    ).parquet(f"{other}/auction_parameters.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, other, "auction_parameters")
+
+
+def test_two_main_accounts_stop_a_run(spark):
+    t = bundle(spark, account=[ACTIVE_ACCOUNT, dict(ACTIVE_ACCOUNT, id=2)])
+    store = ReminderStore(spark, fresh_folder(spark, "test-two-main"))
+    store.seed_state(REPORT_RUN.last_run, 24, ["payment"])
+    with pytest.raises(Exception, match="more than one main account"):
+        run_job(t, store, "payment", REPORT_RUN.now)
+
+
+def test_duplicate_parameters_fail_for_auctions(spark):
+    t = bundle(spark, auction=[_auction(1, REPORT_RUN.now)], account=[ACTIVE_ACCOUNT],
+               auction_parameters=[{"account_id": 1, "reg_reminder_email": 24}] * 2)
+    with pytest.raises(Exception, match="several auction_parameters rows"):
+        auctions.due_live_auctions(t).collect()
+
+
+def test_upsert_replaces_keeps_and_adds_and_ignores_an_unfinished_snapshot(spark):
+    import os
+
+    store = ReminderStore(spark, fresh_folder(spark, "test-upsert"))
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "k bigint, v string")
+
+    store.upsert("t", rows((1, "a"), (2, "b")), ["k"])
+    store.upsert("t", rows((2, "new"), (3, "c")), ["k"])
+    want = [(1, "a"), (2, "new"), (3, "c")]
+    assert sorted(map(tuple, store.snapshot("t").collect())) == want
+    # what a write that stopped half-way leaves: files, but no mark that it finished
+    rows((9, "x")).coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        store.path("t") + "/version=3"
+    )
+    assert not os.path.exists(store.path("t").removeprefix("file:") + "/version=3/_SUCCESS")
+    assert sorted(map(tuple, store.snapshot("t").collect())) == want
+    store.upsert("t", rows((1, "z")), ["k"])
+    assert sorted(map(tuple, store.snapshot("t").collect())) == [(1, "z"), (2, "new"), (3, "c")]
+
+
+def test_registrations_are_not_shuffled_by_auction_while_few_are_due(spark, sf001, monkeypatch):
+    from gavel.operators import registration
+
+    def plan():
+        df = registration.registered_bidders(Tables.load(spark, sf001))
+        return df._jdf.queryExecution().executedPlan().toString(), sorted(map(tuple, df.collect()))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few, rows = plan()
+        monkeypatch.setattr(registration, "BROADCAST_AUCTIONS", 0)
+        many, same = plan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(auction_id" not in few and "hashpartitioning(auction_id" in many
+    assert rows == same and rows
+
+
+def test_command_line_takes_over_a_last_run(spark, sf001, tmp_path, capsys):
+    from gavel.cli import main
+
+    args = ["run", "--tables", sf001, "--now", "2024-01-15T12:00:00", "--job", "payment"]
+    main([*args, "--store", str(tmp_path / "s"), "--last-run", "2024-01-15T11:59:00"])
+    assert "timeout_not_expired" in capsys.readouterr().out

@@ -90,3 +90,41 @@ def test_dispatch_stream_split_restart_equals_batch(spark, data_root):
         __import__("gavel.operators.dispatch", fromlist=["x"])._outcomes_sql()
         + "SELECT COUNT(*) FROM classified WHERE job = 'registration'"
     ).fetchall()[0][0]
+
+
+def test_two_streams_share_a_store_and_run_at_their_own_time(spark, data_root, tmp_path):
+    from datetime import datetime, timedelta
+
+    from gavel.cli import main
+    from gavel.codes import RunClock
+    from gavel.operators.registration import registered_bidders
+
+    src, out = f"{data_root}/sf0.01", str(tmp_path / "store")
+    times = [datetime(2024, 1, 15, 12), datetime(2024, 1, 17, 12)]
+    for now in times:
+        main(["stream", "dispatch", "--source", src, "--tables", src, "--out", out, "--now", now.isoformat(),
+              "--checkpoint", str(tmp_path / f"ck{now.day}")])
+    t = Tables.load(spark, src)
+    want = {now: registered_bidders(t, RunClock(now, now - timedelta(hours=24), 24)).count() for now in times}
+    audit = spark.read.parquet(f"{out}/audit_log")
+    assert {r["run_ts"]: r["count"] for r in audit.groupBy("run_ts").count().collect()} == want and all(want.values())
+
+
+def test_continuous_dispatch_asks_for_the_time_of_every_batch(spark, data_root):
+    from datetime import timedelta
+
+    from gavel.codes import RunClock
+
+    src = f"{data_root}/sf0.01"
+    dest = _folder(src)
+    _split(src, "auction_bidder", 3, None, dest)
+    root = tempfile.mkdtemp(prefix="gavel-dispatch-clock-")
+    store, asked = ReminderStore(spark, root), []
+
+    def clock():
+        asked.append(REPORT_RUN.now + timedelta(minutes=len(asked)))
+        return RunClock(asked[-1], None, 24)
+
+    sd.start_dispatch(sd.registrations_stream(spark, dest, 1), Tables.load(spark, dest), store, f"{root}/ck", clock)
+    seen = {r.run_ts for r in spark.read.parquet(store.path("audit_log")).select("run_ts").distinct().collect()}
+    assert len(asked) == 3 and seen and seen <= set(asked)
