@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, REPORT_RUN, Codes, RunClock
@@ -152,16 +152,42 @@ def timed_first_ends(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     return timed_auctions(t, codes).join(per_auction, "auction_id")
 
 
-def timed_anchors(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Eligible timed auctions anchored at their earliest lot end."""
-    return timed_first_ends(t, codes).select(
+def supplied_first_ends(t: Tables, lot_end: Column, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Per eligible timed auction, the earliest ``lot_end`` of its in-auction listings.
+
+    ``lot_end`` is an expression over ``auction.<column>`` and
+    ``lot.<column>`` (the listing's).  A listing for which it is NULL doesn't count.
+    """
+    lots = t.auction_lot_item.filter(F.col("lot_status_id").isin(list(codes.lot_in_auction)))
+    timed = t.auction.filter(F.col("auction_type").isin(list(codes.close_types)))
+    ends = (
+        lots.alias("lot")
+        .join(timed.alias("auction"), F.col("lot.auction_id") == F.col("auction.id"))
+        .groupBy("lot.auction_id")
+        .agg(F.min(lot_end).alias("first_end"))
+    )
+    return timed_auctions(t, codes).join(ends, "auction_id")
+
+
+def timed_anchors(t: Tables, codes: Codes = DEFAULT_CODES, lot_end: Column | None = None) -> DataFrame:
+    """Eligible timed auctions anchored at their earliest lot end, the cached one unless ``lot_end`` is given."""
+    ends = timed_first_ends(t, codes) if lot_end is None else supplied_first_ends(t, lot_end, codes)
+    return ends.select(
         "auction_id", "account_id", "auction_type", "lead_hours", F.col("first_end").alias("anchor_ts"), "sale_no"
     )
 
 
-def anchors(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Live/hybrid start anchors and timed first-end anchors together (disjoint by type)."""
-    return live_anchors(t, codes).unionByName(timed_anchors(t, codes))
+def anchors(
+    t: Tables, codes: Codes = DEFAULT_CODES, lot_end: Column | None = None, sale_number: Column | None = None
+) -> DataFrame:
+    """Live/hybrid start anchors and timed first-end anchors together (disjoint by type).
+
+    A site may supply how a lot's closing time is worked out (see
+    :func:`supplied_first_ends`) and the sale number that records show, an
+    expression over ``account_id`` and ``sale_no``.
+    """
+    both = live_anchors(t, codes).unionByName(timed_anchors(t, codes, lot_end))
+    return both if sale_number is None else both.withColumn("sale_no", sale_number)
 
 
 def due_live_auctions(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:

@@ -148,6 +148,20 @@ def active_account_ids(account: DataFrame) -> DataFrame:
     return account.filter("active").select(F.col("id").alias("account_id"))
 
 
+def balanced(invoice: DataFrame, auction_parameters: DataFrame) -> DataFrame:
+    """Invoices with rounded amounts, discount, ``total`` and ``balance``."""
+    d = discounted(amounts(with_rate(invoice, auction_parameters)))
+    total = cents(
+        F.col("bid_total")
+        + F.col("premium")
+        + F.col("tax")
+        + F.col("shipping_fees")
+        + F.col("extra_charges")
+        - F.col("discount_exact")
+    )
+    return d.withColumn("total", total).withColumn("balance", (F.col("total") - F.col("total_payment")).cast(MONEY))
+
+
 def ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """The payment ledger with the invoice number and the bidder's contact kept for records.
 
@@ -161,18 +175,8 @@ def ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
         t.invoice.filter(F.col("invoice_status_id") == codes.invoice_pending)
         .join(active_account_ids(t.account), "account_id", "left_semi")
     )
-    d = discounted(amounts(with_rate(pending, t.auction_parameters)))
-    total = cents(
-        F.col("bid_total")
-        + F.col("premium")
-        + F.col("tax")
-        + F.col("shipping_fees")
-        + F.col("extra_charges")
-        - F.col("discount_exact")
-    )
     return (
-        d.withColumn("total", total)
-        .withColumn("balance", (F.col("total") - F.col("total_payment")).cast(MONEY))
+        balanced(pending, t.auction_parameters)
         .join(active_bidders(t.users, codes), "bidder_id")
         .select(
             F.col("id").alias("invoice_id"),

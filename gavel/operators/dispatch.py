@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, JOBS, REPORT_RUN, Codes, RunClock
@@ -103,7 +103,17 @@ def enrich_candidates(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DE
     )
 
 
-def template_status(account: DataFrame, email_template: DataFrame, jobs=JOBS) -> DataFrame:
+def template_of(templates: dict[str, str] | None = None) -> Column:
+    """The template of a row's job: the one given for it, else ``<job>_reminder``."""
+    name = F.concat(F.col("job"), F.lit("_reminder"))
+    for job, template in (templates or {}).items():
+        name = F.when(F.col("job") == job, F.lit(template)).otherwise(name)
+    return name
+
+
+def template_status(
+    account: DataFrame, email_template: DataFrame, jobs=JOBS, template_names: dict[str, str] | None = None
+) -> DataFrame:
     """For each account and job: the job's template, whether a row exists and whether it is disabled.
 
     The (account, job) grid comes from exploding the job list on each
@@ -116,7 +126,7 @@ def template_status(account: DataFrame, email_template: DataFrame, jobs=JOBS) ->
     )
     job = F.explode(F.array(*[F.lit(j) for j in jobs]))
     grid = account.select(F.col("id").alias("account_id"), job.alias("job")).withColumn(
-        "template", F.concat(F.col("job"), F.lit("_reminder"))
+        "template", template_of(template_names)
     )
     return grid.join(templates, ["account_id", "template"], "left").select(
         "account_id",
@@ -132,18 +142,22 @@ def with_template_status(t: Tables) -> DataFrame:
     return template_status(t.account, t.email_template)
 
 
-def classify(cands: DataFrame, status: DataFrame) -> DataFrame:
-    """Candidates with their ``outcome`` and ``template``, first match winning."""
-    flags = status.select("account_id", "job", F.col("disabled").alias("_disabled"))
-    outcome = (
-        F.when(~has_email("email"), F.lit("missing_email"))
-        .when(F.coalesce("_disabled", F.lit(False)), F.lit("template_disabled"))
+def outcome_of(email: str, disabled: str) -> Column:
+    """What becomes of a candidate with this email and template switch (NULL: no switch)."""
+    return (
+        F.when(~has_email(email), F.lit("missing_email"))
+        .when(F.coalesce(disabled, F.lit(False)), F.lit("template_disabled"))
         .otherwise(F.lit("queued"))
     )
+
+
+def classify(cands: DataFrame, status: DataFrame, template_names: dict[str, str] | None = None) -> DataFrame:
+    """Candidates with their ``outcome`` and ``template``, first match winning."""
+    flags = status.select("account_id", "job", F.col("disabled").alias("_disabled"))
     return (
         cands.join(flags, ["account_id", "job"], "left")
-        .withColumn("outcome", outcome)
-        .withColumn("template", F.concat(F.col("job"), F.lit("_reminder")))
+        .withColumn("outcome", outcome_of("email", "_disabled"))
+        .withColumn("template", template_of(template_names))
         .drop("_disabled")
     )
 

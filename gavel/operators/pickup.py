@@ -62,17 +62,25 @@ def pickup_lines(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     )
 
 
-def awaiting_pickup(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Paid invoices with at least one pickup line, found by semi joins only.
+def uncollected_items(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """``invoice_id`` of every active item whose active lot has an unreceived listing.
 
-    A lot with many unreceived listings or an invoice with many items never
-    multiplies rows here: each step keeps or drops a row of the side it
-    filters.
+    Only semi joins: a lot with many unreceived listings never multiplies
+    rows, each step keeps or drops a row of the side it filters.
     """
     listings = unreceived_lots(t.auction_lot_item, codes).select("lot_item_id")
     lots = active_lots(t).join(listings, "lot_item_id", "left_semi")
-    items = active_items(t).join(lots, "lot_item_id", "left_semi").select(F.col("invoice_id").alias("id"))
-    return paid_invoices(t, codes).join(items, "id", "left_semi")
+    return active_items(t).join(lots, "lot_item_id", "left_semi").select("invoice_id")
+
+
+def awaiting_pickup(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Paid invoices of an active bidder with at least one pickup line.
+
+    Names and emails are joined last, to the invoices that are left.
+    """
+    items = uncollected_items(t, codes).withColumnRenamed("invoice_id", "id")
+    paid = t.invoice.filter(F.col("invoice_status_id") == codes.invoice_paid)
+    return paid.join(items, "id", "left_semi").join(active_bidders(t.users, codes), "bidder_id")
 
 
 def invoices_awaiting_pickup(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:

@@ -25,13 +25,16 @@ BROADCAST_AUCTIONS = 500_000
 CANDIDATE_COLUMNS = ["auction_id", "user_id", "account_id", "anchor_ts"]
 
 
+def few(auctions: DataFrame) -> DataFrame:
+    """The given auctions, worked out, counted and marked for broadcast if there are few enough."""
+    work_root(auctions.sparkSession)
+    counted = auctions.checkpoint()
+    return F.broadcast(counted) if counted.count() <= BROADCAST_AUCTIONS else counted
+
+
 def registrations_for(due_auctions: DataFrame, auction_bidder: DataFrame) -> DataFrame:
     """Registrations of the given auctions, carrying the auction's columns."""
-    work_root(auction_bidder.sparkSession)
-    counted = due_auctions.checkpoint()
-    if counted.count() <= BROADCAST_AUCTIONS:
-        counted = F.broadcast(counted)
-    return auction_bidder.select("auction_id", "user_id").join(counted, "auction_id")
+    return auction_bidder.select("auction_id", "user_id").join(few(due_auctions), "auction_id")
 
 
 def eligible_registrations(t: Tables, auctions: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:

@@ -101,12 +101,19 @@ def job_candidates(
     raise ValueError(f"unknown job {job}")
 
 
-def job_outcomes(t: Tables, job: str, clock: RunClock, codes: Codes = DEFAULT_CODES, **prepared) -> DataFrame:
-    """Classified candidates of one job at ``clock.now``, with ``run_ts``."""
+def job_outcomes(
+    t: Tables,
+    job: str,
+    clock: RunClock,
+    codes: Codes = DEFAULT_CODES,
+    template: str | None = None,
+    **prepared,
+) -> DataFrame:
+    """Classified candidates of one job at ``clock.now``, with ``run_ts``, for its own or the given template."""
     cands = job_candidates(t, job, clock, codes, **prepared)
-    return classify(cands, template_status(t.account, t.email_template, [job])).withColumn(
-        "run_ts", ts_literal(clock.now)
-    )
+    names = {job: template} if template else None
+    status = template_status(t.account, t.email_template, [job], names)
+    return classify(cands, status, names).withColumn("run_ts", ts_literal(clock.now))
 
 
 def _stats(persisted: DataFrame, job: str, now: datetime, ran: bool) -> DataFrame:
@@ -196,14 +203,20 @@ def store_outcome_schema() -> str:
 
 
 def run_all(
-    t: Tables, store: ReminderStore, now: datetime, interval_hours: int = 24, codes: Codes = DEFAULT_CODES
+    t: Tables,
+    store: ReminderStore,
+    now: datetime,
+    interval_hours: int = 24,
+    codes: Codes = DEFAULT_CODES,
+    stop_after: str | None = None,
 ) -> dict[str, JobResult]:
     """The nightly run: each job gated on its own, the passing jobs committed together.
 
     One audit write (filed by job), one outbox append with every passing
     job's messages, one statistics write and then one state snapshot that
     advances exactly the jobs that ran -- after their messages are in the
-    outbox.
+    outbox.  ``stop_after='audit'`` returns once the audit records are
+    written, as a run that is lost there would.
     """
     spark = t.account.sparkSession
     gates = {job: check_gate(t, store, job, now, interval_hours) for job in JOBS}
@@ -219,6 +232,8 @@ def run_all(
         )
         store.write_audit(outcomes, None, now, ran)
         persisted = store.audit(now=now).filter(F.col("job").isin(ran))
+        if stop_after == "audit":
+            return {job: JobResult(gates[job], persisted.filter(F.col("job") == job), None) for job in JOBS}
         commit_id = store.append_outbox(messages_of(persisted))
         stats += [_stats(persisted.filter(F.col("job") == job), job, now, True) for job in ran]
     if stats:

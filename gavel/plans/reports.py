@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, JOBS, REPORT_RUN, Codes, RunClock
-from gavel.functions.columns import ts_literal
+from gavel.functions.columns import shift_hours, ts_literal
 from gavel.operators import auctions, dispatch, schedule
 from gavel.operators.registration import eligible_registrations
 from gavel.plans.jobs import OUTCOME_COLUMNS, run_all, run_job
@@ -54,6 +54,34 @@ def registration_reminders(spark: SparkSession, location: str, clock: RunClock =
     return _job_report(spark, location, "registration", clock)
 
 
+def custom_registration_run(spark: SparkSession, location: str) -> DataFrame:
+    """The registration job of a site with rules of its own, at noon on 2024-01-18.
+
+    Lots close 72 hours and one minute for each lot number after the
+    auction's start, sale numbers carry the account, approved bidders have
+    their own template, and the last run comes from a scheduler that keeps
+    New York winter time.
+    """
+    t = Tables.load(spark, location)
+    store = ReminderStore(spark, fresh_folder(spark, "custom-registration"))
+    store.take_over(datetime(2024, 1, 17, 7), schedule.SCHEDULER_ZONE, 24, ["registration"])
+    closing = F.timestamp_add("MINUTE", F.col("lot.lot_num"), shift_hours("auction.start_date_gmt", 72))
+    sale_number = F.concat(F.col("account_id").cast("string"), F.lit("-"), F.col("sale_no").cast("string"))
+    result = run_job(
+        t,
+        store,
+        "registration",
+        datetime(2024, 1, 18, 12),
+        24,
+        anchors=auctions.anchors(t, lot_end=closing, sale_number=sale_number),
+        template="registration_approved",
+    )
+    return result.outcomes.select(
+        "auction_id", "account_id", "user_id", "anchor_ts", F.col("doc_no").alias("sale_number"), "template",
+        "outcome", "run_ts",
+    )
+
+
 def all_reminders(spark: SparkSession, location: str, clock: RunClock = REPORT_RUN) -> DataFrame:
     """The nightly run of the three jobs: the messages they add to an empty outbox."""
     t = Tables.load(spark, location)
@@ -220,6 +248,36 @@ FROM (VALUES ('payment'), ('pickup'), ('registration')) j(job) LEFT JOIN gated g
 GROUP BY j.job
 """
 
+CUSTOM_REGISTRATION_RUN_SQL = """
+WITH acc AS (
+  SELECT p.account_id, p.reg_reminder_email AS lead_hours FROM auction_parameters p
+  JOIN account a ON a.id = p.account_id AND a.active <> 0
+), anchors AS (
+  SELECT a.id AS auction_id, a.account_id, a.sale_no, acc.lead_hours,
+         CASE WHEN a.auction_type = 'T' THEN
+           CASE WHEN a.id IN (SELECT auction_id FROM auction_cache) THEN
+             (SELECT MIN(a.start_date_gmt + INTERVAL 72 HOUR + l.lot_num * INTERVAL 1 MINUTE)
+              FROM auction_lot_item l WHERE l.auction_id = a.id AND l.lot_status_id IN (1, 2, 3)) END
+           ELSE a.start_date_gmt END AS anchor_ts
+  FROM auction a JOIN acc ON acc.account_id = a.account_id
+  WHERE a.auction_status_id IN (1, 2) AND a.auction_type IN ('L', 'H', 'T')
+), due AS (
+  SELECT * FROM anchors WHERE anchor_ts BETWEEN
+    CASE WHEN lead_hours > 24 THEN TIMESTAMP '2024-01-17 12:00:00' + lead_hours * INTERVAL 1 HOUR
+         ELSE TIMESTAMP '2024-01-18 12:00:00' END
+    AND TIMESTAMP '2024-01-18 12:00:00' + lead_hours * INTERVAL 1 HOUR
+), off AS (
+  SELECT account_id FROM email_template WHERE template = 'registration_approved' AND disabled <> 0
+)
+SELECT d.auction_id, d.account_id, b.user_id, d.anchor_ts, d.account_id || '-' || d.sale_no AS sale_number,
+       'registration_approved' AS template,
+       CASE WHEN u.email IS NULL OR u.email IN ('', '0') THEN 'missing_email'
+            WHEN d.account_id IN (SELECT account_id FROM off) THEN 'template_disabled' ELSE 'queued' END AS outcome,
+       TIMESTAMP '2024-01-18 12:00:00' AS run_ts
+FROM due d JOIN auction_bidder b ON b.auction_id = d.auction_id
+JOIN users u ON u.id = b.user_id AND u.user_status_id = 1 AND u.flag NOT IN (1, 2)
+"""
+
 _HOURLY_ANCHORS = auctions._ANCHORS_SQL
 REGISTRATION_HOURLY_DAY_SQL = _HOURLY_ANCHORS + """
 , runs AS (SELECT TIMESTAMP '2024-01-15 13:00:00' + k * INTERVAL 1 HOUR AS run_ts FROM range(24) r(k))

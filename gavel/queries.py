@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.codes import REPORT_RUN, RunClock
-from gavel.operators import auctions, billing, dispatch, eligibility, pickup, registration, schedule
+from gavel.operators import auctions, billing, coverage, dispatch, eligibility, pickup, registration, schedule
 from gavel.sources.tables import Tables
 from gavel.sources.tables import scan_tables as _scan_tables
 
@@ -82,6 +82,14 @@ def contactable_users(spark: SparkSession, location: str) -> DataFrame:
     return eligibility.contactable_users(_t(spark, location).users)
 
 
+def invoice_reminder_reasons(spark: SparkSession, location: str) -> DataFrame:
+    return coverage.invoice_reminder_reasons(_t(spark, location))
+
+
+def registration_coverage(spark: SparkSession, location: str) -> DataFrame:
+    return coverage.registration_coverage(_t(spark, location))
+
+
 # --- pickup ---------------------------------------------------------------
 def unreceived_lots(spark: SparkSession, location: str) -> DataFrame:
     return pickup.unreceived_lots(_t(spark, location).auction_lot_item)

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gavel.functions.columns import to_gmt, ts_literal
 from gavel.operators.schedule import replace_by_key
 from gavel.session import hadoop_path
 
@@ -332,6 +333,11 @@ class ReminderStore:
         """Store the same last run and interval for each job."""
         self._write_state_rows({j: (last_run, interval_hours) for j in jobs})
 
+    def take_over(self, last_run_local: datetime, zone: str, interval_hours: int | None, jobs) -> None:
+        """Store a last run that another scheduler kept in its own ``zone`` (see :func:`to_gmt`)."""
+        row = self.spark.range(1).select(to_gmt(ts_literal(last_run_local), zone).alias("last_run")).first()
+        self.seed_state(row["last_run"], interval_hours, jobs)
+
     def advance(self, jobs: str | list[str], now: datetime, interval_hours: int | None) -> None:
         """Set the stored last run of one or more jobs to ``now`` (a new snapshot, keyed by job)."""
         jobs = [jobs] if isinstance(jobs, str) else list(jobs)

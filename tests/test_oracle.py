@@ -3,7 +3,7 @@
 import pytest
 
 from gavel import queries as q
-from gavel.operators import auctions, billing, dispatch, eligibility, pickup, registration, schedule
+from gavel.operators import auctions, billing, coverage, dispatch, eligibility, pickup, registration, schedule
 from gavel.plans import reports as r
 from gavel.streaming import attempts as sa
 from gavel.streaming import dispatch as sd
@@ -58,6 +58,8 @@ OPERATOR_CASES = {
     "throttle": (q.throttle, schedule.THROTTLE_SQL),
     "reminder_name": (q.reminder_name, schedule.REMINDER_NAME_SQL),
     "bidder_reminder_load": (q.bidder_reminder_load, dispatch.BIDDER_REMINDER_LOAD_SQL),
+    "invoice_reminder_reasons": (q.invoice_reminder_reasons, coverage.INVOICE_REMINDER_REASONS_SQL),
+    "registration_coverage": (q.registration_coverage, coverage.REGISTRATION_COVERAGE_SQL),
     "scheduler_delivery_lag": (q.scheduler_delivery_lag, schedule.SCHEDULER_DELIVERY_LAG_SQL),
 }
 
@@ -66,6 +68,7 @@ JOB_CASES = {
     "payment_reminders": (r.payment_reminders, r.PAYMENT_REMINDERS_SQL),
     "pickup_reminders": (r.pickup_reminders, r.PICKUP_REMINDERS_SQL),
     "registration_reminders": (r.registration_reminders, r.REGISTRATION_REMINDERS_SQL),
+    "custom_registration_run": (r.custom_registration_run, r.CUSTOM_REGISTRATION_RUN_SQL),
     "all_reminders": (r.all_reminders, r.ALL_REMINDERS_SQL),
     "payment_commit_retry": (r.payment_commit_retry, r.PAYMENT_COMMIT_RETRY_SQL),
     "enqueue_messages": (r.enqueue_messages, r.ENQUEUE_MESSAGES_SQL),
