@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-import struct
 import sys
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +43,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(content)
         if type(self.tokenizer.pre_tokenizer).__name__ != "ByteLevel" or self.tokenizer.normalizer is not None:
             raise ValueError("not a plain byte-level vocabulary")
+        self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _letters()
         self.pieces: dict[str, bytes] = {}
@@ -55,8 +56,7 @@ class Encoder:
             if len(self.pieces) >= _REMEMBERED:
                 self.pieces.clear()
             letters = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-            found = [t.id for t in self.tokenizer.model.tokenize(letters)]
-            self.pieces[piece] = ids = struct.pack(f"<{len(found)}I", *found)
+            self.pieces[piece] = ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         return ids
 
     def _plain(self, text: str) -> bytes:
@@ -64,7 +64,7 @@ class Encoder:
         return b"".join([self._piece(piece) for piece in _PIECE.findall(text)])
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
 
     def _word(self, word: str) -> bytes | None:
         """The ids of a word after a space; None where more white space may belong to the space."""
@@ -85,15 +85,15 @@ class Encoder:
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; a missing text has none."""
         if not text:
-            return np.empty(0, dtype="<u4")
+            return np.empty(0, dtype=np.uint32)
         if any(token in text for token in self.added):
-            return np.frombuffer(self._whole(text), dtype="<u4")
+            return np.frombuffer(self._whole(text), dtype=np.uint32)
         first, *rest = text.split(" ")
         known = self.words
         ids = [known[w] if w in known else self._word(w) for w in rest]
         if None in ids or first[-1:].isspace():
-            return np.frombuffer(self._plain(text), dtype="<u4")
-        return np.frombuffer(b"".join([self._plain(first), *ids]), dtype="<u4")
+            return np.frombuffer(self._plain(text), dtype=np.uint32)
+        return np.frombuffer(b"".join([self._plain(first), *ids]), dtype=np.uint32)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -50,7 +50,7 @@ class WaveletMatrix:
         for k in range(levels):
             bits = (tokens & tokens.dtype.type(1 << (levels - 1 - k))) != 0
             planes[k] = np.packbits(bits)
-            tokens = np.concatenate([tokens[~bits], tokens[bits]])
+            tokens = np.concatenate([tokens.compress(~bits), tokens.compress(bits)])
         return cls(planes, len(tokens))
 
     def rank(self, level: int, place: int) -> int:
@@ -105,8 +105,8 @@ class WaveletMatrix:
         for k in reversed(range(self.levels)):
             bits = np.unpackbits(self.planes[k], count=self.length).astype(bool)
             earlier = np.empty_like(out)
-            earlier[~bits] = out[: self.zeros[k]]
-            earlier[bits] = out[self.zeros[k] :] | kind(1 << (self.levels - 1 - k))
+            earlier[np.flatnonzero(~bits)] = out[: self.zeros[k]]
+            earlier[np.flatnonzero(bits)] = out[self.zeros[k] :] | kind(1 << (self.levels - 1 - k))
             out = earlier
         return out
 
