@@ -6,6 +6,7 @@ import os
 import sys
 from array import array
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import regex
@@ -50,6 +51,15 @@ class Encoder:
         self.words: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
+    @classmethod
+    def kept(cls, content: str) -> Encoder:
+        """This process's encoder for a vocabulary: the tasks it runs one after the other share the words they met."""
+        # this module reaches every task by value, so what outlasts a task needs a module of its own
+        place = sys.modules.setdefault("gavel_kept_encoder", ModuleType("gavel_kept_encoder"))
+        if getattr(place, "content", None) != content:
+            place.content, place.encoder = content, cls(content)
+        return place.encoder
+
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:

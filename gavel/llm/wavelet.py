@@ -128,7 +128,7 @@ def _writer(folder: str, content: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        encoder, task = Encoder(content), TaskContext.get()
+        encoder, task = Encoder.kept(content), TaskContext.get()
         ids, texts, held, number = [], [], 0, 0
 
         def shard() -> pd.DataFrame:
