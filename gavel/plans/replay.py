@@ -5,10 +5,10 @@ is equivalent to a set computation because the tables are one snapshot:
 
 * payment and pickup -- a request runs when the throttle accepts it
   (per job and account, a full frequency after the last accepted request;
-  see :func:`gavel.operators.schedule.throttle`).  Each accepted run
-  reminds every queued candidate of its account again (messages are keyed
-  by job, invoice and run time), so the messages are the accepted runs
-  joined to the account's queued candidates on the account id;
+  see :func:`gavel.operators.schedule.throttle`), starting with the first
+  request that knows a last run.  Each accepted run reminds every queued
+  candidate of its account again, so a candidate's first and last reminder
+  and their number are those of its account's runs;
 * registration -- every request with a script interval runs; its last run
   is the previous request's clock for the same account (in request order,
   see :func:`gavel.operators.ordered.previous_value`), or for the first
@@ -18,8 +18,9 @@ is equivalent to a set computation because the tables are one snapshot:
   keyed without the run time, only the earliest run that finds an
   auction matters.
 
-The messages go through the outbox (deduplicated by key), then the last
-accepted clock per job and account is written as state.
+The result has one row per reminded candidate, not one per message: its
+size doesn't grow with the number of runs.  The last accepted clock per job and
+account is written as state.
 """
 
 from __future__ import annotations
@@ -34,17 +35,28 @@ from gavel.operators.ordered import previous_value
 from gavel.operators.registration import eligible_registrations
 from gavel.operators.schedule import throttle, with_last_run
 from gavel.session import fresh_folder
-from gavel.sinks.store import ReminderStore, messages_of
+from gavel.sinks.store import ReminderStore
 from gavel.sources.tables import Tables
 
 
+def startable(t: Tables) -> DataFrame:
+    """Scheduler requests from the first one of each job and account on that has a last run.
+
+    A job without any last run refuses to run; after one run there always is one.
+    """
+    place = F.struct("requested_at", "attempt_id")
+    known = with_last_run(t.reminder_attempt).filter("can_run")
+    first = known.groupBy("job", "account_id").agg(F.min(place).alias("_first"))
+    return t.reminder_attempt.join(first, ["job", "account_id"]).filter(place >= F.col("_first")).drop("_first")
+
+
 def accepted_runs(t: Tables) -> DataFrame:
     """(job, account_id, run_ts, last_run, interval) of every request that runs."""
     clocks = with_last_run(t.reminder_attempt).select(
         "attempt_id", "job", "account_id", "now_ts", "last_run", "script_interval_hours", "requested_at"
     )
     billing = (
-        throttle(t.reminder_attempt, t.account)
+        throttle(startable(t), t.account)
         .filter("accepted")
         .select("attempt_id")
         .join(clocks, "attempt_id")
@@ -103,11 +115,11 @@ def first_finding_runs(anchors: DataFrame, reg_runs: DataFrame) -> DataFrame:
     )
 
 
-def replay_outcomes(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Classified candidates of every accepted run, with that run's ``run_ts``."""
-    runs = accepted_runs(t)
+def replay_outcomes(t: Tables, runs: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Classified candidates of the accepted ``runs`` with ``first_run``, ``last_run`` and number of ``runs``."""
     status = dispatch.with_template_status(t)
-    billing_runs = runs.filter(F.col("job").isin("payment", "pickup")).select("job", "account_id", "run_ts")
+    span = [F.min("run_ts").alias("first_run"), F.max("run_ts").alias("last_run"), F.count_distinct("run_ts").alias("runs")]
+    billing_runs = runs.filter(F.col("job").isin("payment", "pickup")).groupBy("job", "account_id").agg(*span)
     billing = dispatch.classify(
         dispatch.payment_candidates(t, codes).unionByName(dispatch.pickup_candidates(t, codes)), status
     ).join(billing_runs, ["job", "account_id"])
@@ -117,18 +129,23 @@ def replay_outcomes(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     reg = dispatch.classify(
         dispatch.registration_candidates(t, codes=codes, due_auctions=first_runs, registrations=registrations),
         status,
-    ).join(first_runs.select("auction_id", "run_ts"), "auction_id")
+    ).join(
+        first_runs.select("auction_id", F.col("run_ts").alias("first_run"), F.col("run_ts").alias("last_run")), "auction_id"
+    )
+    # a registration is reminded once, however many runs find its auction or rows repeat it
+    reg = reg.dropDuplicates(["auction_id", "user_id", "anchor_ts"]).withColumn("runs", F.lit(1).cast("bigint"))
     return billing.unionByName(reg)
 
 
 def replay_attempt_log(spark: SparkSession, location: str, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Replay the request log into a new outbox and state; returns the outbox."""
+    """Whom the logged requests reminded of what: first and last time and how often."""
     t = Tables.load(spark, location)
     store = ReminderStore(spark, fresh_folder(spark, "replay"))
-    store.append_outbox(messages_of(replay_outcomes(t, codes)))
-    last = accepted_runs(t).groupBy("job", "account_id").agg(F.max("run_ts").alias("last_run"))
+    runs = accepted_runs(t).checkpoint()
+    reminded = replay_outcomes(t, runs, codes).filter("outcome = 'queued'").checkpoint()
+    last = runs.groupBy("job", "account_id").agg(F.max("run_ts").alias("last_run"))
     store.upsert("account_state", last, ["job", "account_id"])
-    return store.outbox().select(
-        "job", "template", "account_id", "user_id", "invoice_id", "auction_id", "anchor_ts", "email", "priority",
-        "run_ts",
+    return reminded.select(
+        "job", "template", "account_id", "user_id", "invoice_id", "auction_id", "anchor_ts", "email", "first_run",
+        "last_run", "runs",
     )

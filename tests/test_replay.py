@@ -5,8 +5,9 @@ from datetime import timedelta
 import pandas as pd
 
 from gavel.operators import auctions, dispatch
-from gavel.plans.replay import replay_attempt_log
+from gavel.plans.replay import accepted_runs, replay_attempt_log
 from gavel.sources.tables import Tables
+from tests.frames import bundle, ts
 
 
 def _first_deliveries(t):
@@ -29,6 +30,9 @@ def _simulate(spark, location):
         f = acc.loc[account, f"{job}_reminder_frequency"] if account in acc.index else None
         last = None
         for _, r in g.sort_values(["requested_at", "attempt_id"]).iterrows():
+            interval = r["script_interval_hours"]
+            if last is None and pd.isna(r["stored"]) and (pd.isna(interval) or interval == 0):
+                continue
             if pd.notna(f) and f > 0 and (last is None or r["requested_at"] >= last + timedelta(hours=int(f))):
                 last = r["requested_at"]
                 mine = queued[(queued["job"] == job) & (queued["account_id"] == account)]
@@ -71,11 +75,27 @@ def _simulate(spark, location):
 
 def test_replay_matches_run_by_run_simulation(spark, data_root):
     location = f"{data_root}/sf0.001"
-    got = set()
-    for r in replay_attempt_log(spark, location).collect():
-        if r.job == "registration":
-            got.add(("registration", r.auction_id, r.user_id, pd.Timestamp(r.run_ts)))
-        else:
-            got.add((r.job, r.invoice_id, None, pd.Timestamp(r.run_ts)))
-    want = _simulate(spark, location)
-    assert got == want and len(got) > 0
+    rows = replay_attempt_log(spark, location).collect()
+    got = {
+        (r.job, r.invoice_id or r.auction_id, r.user_id if r.auction_id else None): (r.first_run, r.last_run, r.runs)
+        for r in rows
+    }
+    times = {}
+    for job, subject, user, run in _simulate(spark, location):
+        times.setdefault((job, subject, user), []).append(run.to_pydatetime())
+    assert got == {key: (min(runs), max(runs), len(runs)) for key, runs in times.items()}
+    assert len(got) == len(rows) > 0
+
+
+def test_requests_wait_for_the_first_known_last_run(spark):
+    def request(i, hour, interval=None):
+        at = ts(f"2024-01-01 {hour:02}:00:00")
+        return {"attempt_id": i, "job": "payment", "account_id": 1, "requested_at": at, "received_at": at,
+                "script_interval_hours": interval}
+
+    t = bundle(
+        spark,
+        account=[{"id": 1, "active": 1, "payment_reminder_frequency": 4}],
+        reminder_attempt=[request(1, 1), request(2, 2, 0), request(3, 3, 24), request(4, 4), request(5, 8)],
+    )
+    assert [r.run_ts.hour for r in accepted_runs(t).orderBy("run_ts").collect()] == [3, 8]
