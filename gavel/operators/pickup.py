@@ -49,19 +49,24 @@ def active_items(t: Tables) -> DataFrame:
     )
 
 
-def pickup_lines(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Every (paid invoice, active item, active lot, unreceived listing) combination."""
-    invoices = paid_invoices(t, codes).select(F.col("id").alias("invoice_id"))
+def account_lines(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Every pickup line (see :func:`pickup_lines`) with its invoice's ``account_id``."""
+    invoices = paid_invoices(t, codes).select(F.col("id").alias("invoice_id"), "account_id")
     listings = unreceived_lots(t.auction_lot_item, codes).select("auction_lot_item_id", "lot_item_id")
     return (
         active_items(t)
-        .join(invoices, "invoice_id", "left_semi")
+        .join(invoices, "invoice_id")
         .join(active_lots(t), "lot_item_id", "left_semi")
         .join(listings, "lot_item_id")
-        .select("invoice_id", "invoice_item_id", "lot_item_id", "auction_lot_item_id")
+        .select("invoice_id", "invoice_item_id", "lot_item_id", "auction_lot_item_id", "account_id")
     )
 
 
+def pickup_lines(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Every (paid invoice, active item, active lot, unreceived listing) combination."""
+    return account_lines(t, codes).drop("account_id")
+
+
 def uncollected_items(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """``invoice_id`` of every active item whose active lot has an unreceived listing.
 
@@ -101,9 +106,7 @@ def unreceived_lines_per_invoice(t: Tables, codes: Codes = DEFAULT_CODES) -> Dat
 
 def pickup_backlog_by_account(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Per invoicing account: invoices awaiting pickup and distinct uncollected lots."""
-    accounts = t.invoice.select(F.col("id").alias("invoice_id"), "account_id")
-    lines = pickup_lines(t, codes).select("invoice_id", "lot_item_id").join(accounts, "invoice_id")
-    return lines.groupBy("account_id").agg(
+    return account_lines(t, codes).groupBy("account_id").agg(
         F.count_distinct("invoice_id").alias("invoices"),
         F.count_distinct("lot_item_id").alias("lots"),
     )

@@ -307,8 +307,8 @@ def throttle(attempts: DataFrame, account: DataFrame, partitions: int | None = N
     """Per (job, account), accept a request only a full frequency after the last accepted one.
 
     Each decision depends on the last *accepted* request, a recurrence that
-    no window function expresses.  It is computed exactly without ever
-    gathering a key in one task:
+    no window function expresses.  It is computed exactly from summaries of
+    a key's segments:
 
     1. requests are range-partitioned and sorted by (job, account, time),
        which splits a busy key over several partitions, and checkpointed so
@@ -317,15 +317,16 @@ def throttle(attempts: DataFrame, account: DataFrame, partitions: int | None = N
        possible entry (only requests within one frequency of the segment
        start can be the first accepted one) the time of the last request
        its chain accepts;
-    3. the summaries of a key, a few rows per segment, are folded in
-       partition order to pick each segment's entry;
+    3. the summaries of a key are folded in partition order, in one task,
+       to pick each segment's entry; they are small while few requests
+       fall within one frequency of a segment's start;
     4. each partition marks the chains from its segments' entries.  The
        entry table has one row per key and partition; it is broadcast
        (keeping the partitions in place) only when its counted size is
        within :data:`ENTRY_BROADCAST_ROWS`, and otherwise joined by a
        shuffle with each segment handled as its own group.
 
-    No task holds more than one range partition of requests.
+    Apart from the fold, no task holds more than one range partition of requests.
     """
     spark = attempts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
