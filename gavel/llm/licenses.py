@@ -1,11 +1,10 @@
 """Licence notices in documents, whole or with words changed, left out or added.
 
-All runs of three words of every document are joined with the runs of the
-known notices.  A match at document word ``i`` and notice word ``j`` is a
-vote for the notice starting at ``i - j``.  A notice copied word for word
-gets all its votes for one start; an inserted or missing word moves the
-later votes to a start nearby, so votes for neighbouring starts count
-together before the span they cover is checked.
+All runs of three words of every document are looked up among the runs of the
+known notices.  Matches that follow each other in the document and in the
+notice form a copy; an inserted or missing word only moves the later matches
+a little.  Notices of different licences can differ in a single word, so the
+words of a copy are read again before it gets a label.
 """
 
 from __future__ import annotations
@@ -23,20 +22,43 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Usual notices, of which a document may hold an altered copy.
+# Where a version number may stand.
+_VERSION = r"\b(?:version (?:[^\d ]+ )?|v|license )"
+
+
+def _version(number: int) -> str:
+    """Pattern of a copy that names this version first, or with "or" or "and" after the first."""
+    return rf"^(?:(?!{_VERSION}\d).)*{_VERSION}(?:\d+ (?:or|and) (?:version |v)?)*{number}\b"
+
+
+_OTHER_GNU = r"^(?!.*\b(?:lesser|library|affero) general\b)"
+_GPL = [("gpl-3", _OTHER_GNU + _version(3)), ("gpl", _OTHER_GNU)]
+# Usual notices, of which a document may hold an altered copy.  The first pattern that the words of
+# the copy match gives the label; a copy that matches none belongs to another licence.
 NOTICES = [
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3"),
-    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
-    ("all-rights-reserved", "all rights reserved"),
+    ("released under the mit license", [("mit", r"\bmit\b")]),
+    (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        [("mit", r"^(?!.*\b(?:font software|or organization)\b)")],
+    ),
+    ("licensed under the apache license version 2 0", [("apache-2", _version(2)), ("apache", r"\bapache\b")]),
+    ("this work is licensed under the gnu general public license version 3", _GPL),
+    ("under the terms of the gnu general public license as published by the free software foundation", _GPL),
+    (
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        [("bsd", "")],
+    ),
+    ("licensed under cc by nc 4 0", [("cc-by-nc", r"\bnc\b")]),
+    (
+        "licensed under a creative commons attribution sharealike 4 0 international license",
+        [("cc-by-sa", r"^(?:(?! \d| non ?commercial).)* share ?alike\b(?! non ?commercial)")],
+    ),
+    ("all rights reserved", [("all-rights-reserved", "")]),
 ]
-# A start this many words from the last one continues the same copy.
+# A match moved by no more words than this against the last one continues the same copy.
 DRIFT = 2
+# Words read after the last match, besides those that the notice still has there.
+TAIL = 5
 
 
 def license_notices(docs: DataFrame, coverage: float = 0.6) -> DataFrame:
@@ -46,7 +68,9 @@ def license_notices(docs: DataFrame, coverage: float = 0.6) -> DataFrame:
     :data:`PHRASES` stands word for word), ``first_word`` and ``last_word``
     (the first and last of them, null without any), ``base_labels``,
     ``labels`` (also those of notices of which the given part or more is
-    there) and ``score``, the largest such part.  Words are runs of ASCII
+    there, with the words that tell the licence from others) and ``score``,
+    the largest part of any notice found.  A notice that names no known
+    version gets the label without one, such as ``gpl``.  Words are runs of ASCII
     letters, digits and other non-ASCII characters, without regard to case.
     A null text counts as empty and has no labels.  Rows that repeat a
     ``doc_id`` share their findings; rows without one have none.
@@ -55,38 +79,62 @@ def license_notices(docs: DataFrame, coverage: float = 0.6) -> DataFrame:
     words = docs.select(
         "doc_id", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), F.lit(0)).alias("words")
     )
+    texts = [(text, [(label, "")], True) for label, text in PHRASES] + [(*notice, False) for notice in NOTICES]
     known = spark.createDataFrame(
-        [(i, label, i < len(PHRASES), text) for i, (label, text) in enumerate(PHRASES + NOTICES)],
-        "notice int, label string, base boolean, text string",
-    ).withColumn("words", F.split("text", " "))
+        [(i, base, text.split(), rules) for i, (text, rules, base) in enumerate(texts)],
+        "notice int, base boolean, words array<string>, rules array<struct<label string, pattern string>>",
+    )
     known = known.select(
         "notice",
-        "label",
         "base",
+        "rules",
         (F.size("words") - (GRAM - 1)).alias("grams"),
         F.posexplode(window_hashes(F.col("words"), GRAM)).alias("j", "gram"),
     )
-    found = words.select("doc_id", F.posexplode(window_hashes(F.col("words"), GRAM)).alias("i", "gram"))
-    votes = (
-        joined(found, known, "gram")
-        .groupBy("doc_id", "notice", "label", "base", "grams", (F.col("i") - F.col("j")).alias("start"))
-        .agg(F.collect_set("j").alias("seen"))
+    grams = [row.gram for row in known.select("gram").distinct().collect()]
+    reach = max(len(text.split()) for text, _, _ in texts) + max(DRIFT, TAIL)
+    places = F.filter(
+        F.transform(window_hashes(F.col("words"), GRAM), lambda gram, i: F.when(gram.isin(grams), i)),
+        lambda i: i.isNotNull(),
+    )
+    found = (
+        words.withColumn("row", F.monotonically_increasing_id())
+        .select(
+            "doc_id",
+            "row",
+            F.explode(
+                F.transform(places, lambda i: F.struct(i.alias("i"), F.slice("words", i + 1, reach).alias("near")))
+            ).alias("hit"),
+        )
+        .select("doc_id", "row", "hit.*")
+        .withColumn("gram", F.xxhash64(*[F.get("near", F.lit(k)) for k in range(GRAM)]))
+    )
+    in_order = Window.partitionBy("doc_id", "row", "notice").orderBy("i", "j")
+    moved = F.abs(F.col("i") - F.col("j") - F.lag(F.col("i") - F.col("j")).over(in_order))
+    follows = (F.col("j") > F.lag("j").over(in_order)) & (moved <= DRIFT)
+    # every match brings the words up to the next one, the last match those up to the notice's end and some more
+    own = F.when(F.lead("new").over(in_order) == 0, F.lead("i").over(in_order) - F.col("i")).otherwise(
+        F.col("grams") - F.col("j") + (GRAM - 1 + TAIL)
     )
-    by_start = Window.partitionBy("doc_id", "notice").orderBy("start")
     copies = (
-        votes.withColumn("step", F.col("start") - F.lag("start").over(by_start))
-        .withColumn("copy", F.sum(F.when(F.col("step") <= DRIFT, 0).otherwise(1)).over(by_start))
-        .groupBy("doc_id", "notice", "copy", "label", "base", "grams")
+        joined(found, known, "gram")
+        .withColumn("new", F.when(follows, 0).otherwise(1))
+        .withColumn("copy", F.sum("new").over(in_order))
+        .withColumn("own", F.slice("near", F.lit(1), own))
+        .groupBy("doc_id", "row", "notice", "copy")
         .agg(
-            F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
-            F.collect_list(F.when(F.size("seen") == F.col("grams"), F.col("start"))).alias("whole"),
+            F.first("base").alias("base"),
+            F.first("rules").alias("rules"),
+            (F.count(F.lit(1)) / F.first("grams")).alias("part"),
+            F.min("i").alias("start"),
+            (F.max("i") - F.min("i") + 1 == F.first("grams")).alias("close"),
+            F.array_join(F.flatten(F.array_sort(F.collect_list(F.struct("i", "own")))["own"]), " ").alias("span"),
         )
-        .withColumn("part", F.size("seen") / F.col("grams"))
+        .withColumn("label", F.get(F.filter("rules", lambda r: F.regexp_like("span", r["pattern"])), F.lit(0))["label"])
     )
-    places = F.flatten(F.collect_list(F.when(F.col("base"), F.col("whole"))))
-    settled = F.col("base") & (F.size("whole") > 0)
+    settled = F.col("base") & (F.col("part") == 1) & F.col("close")
     per_doc = copies.groupBy("doc_id").agg(
-        places.alias("places"),
+        F.collect_set(F.when(settled, F.struct("notice", "start")))["start"].alias("places"),
         F.array_sort(F.collect_set(F.when(settled, F.col("label")))).alias("base_labels"),
         F.array_sort(
             F.collect_set(F.when(settled | (~F.col("base") & (F.col("part") >= coverage)), F.col("label")))

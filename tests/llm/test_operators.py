@@ -198,6 +198,27 @@ def test_licences_equal_a_plain_search(spark):
     assert got[2].base_labels == "apache-2,cc-by-nc" and got[4].labels == "gpl-3" and got[5].labels == ""
 
 
+def test_licences_are_told_apart_by_their_deciding_words(spark):
+    gpl = "under the terms of the GNU General Public License as published by the Free Software Foundation"
+    want = {
+        "Licensed under a Creative Commons Attribution 4.0 International License": "",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "This work is licensed under the GNU General Public License version 2": "gpl",
+        "This work is licensed under the GNU General Public License version 3": "gpl-3",
+        "This work is licensed under the GNU Lesser General Public License version 3": "",
+        "Licensed under the Apache License, Version 1.1": "apache",
+        "Licensed under the Apache License, Version 2.0": "apache-2",
+        gpl: "gpl",
+        gpl + ", either version 2 of the License, or any later version": "gpl",
+        gpl + ", either version 3 of the License, or any later version": "gpl-3",
+    }
+    docs = table(spark, dict(enumerate(want)))
+    got = {r.doc_id: r.labels for r in licenses.license_notices(docs.union(docs)).collect()}
+    assert [got[i] for i in range(len(want))] == list(want.values())
+
+
 def labelled(spark, good: str, bad: str, column: str, other: str):
     """400 texts, of which every third holds made-up marks of the label 1."""
     texts = {i: " ".join(prose(40, i) + [bad if i % 3 == 0 else good] + prose(40, i + 1000)) for i in range(400)}
