@@ -2,8 +2,8 @@
 
 All runs of three words of every document are looked up among the runs of the
 known notices.  Matches that follow each other in the document and in the
-notice form a copy; an inserted or missing word only moves the later matches
-a little.  Notices of different licences can differ in a single word, so the
+notice form a copy; inserted or missing words only move the later matches a
+little.  Notices of different licences can differ in a single word, so the
 words of a copy are read again before it gets a label.
 """
 
@@ -55,10 +55,14 @@ NOTICES = [
     ),
     ("all rights reserved", [("all-rights-reserved", "")]),
 ]
-# A match moved by no more words than this against the last one continues the same copy.
-DRIFT = 2
-# Words read after the last match, besides those that the notice still has there.
-TAIL = 5
+# A match moved by up to this part of the notice's words against the last one, or by up to
+# MIN_DRIFT words, continues the same copy.  As many words are read after the copy's end.
+DRIFT = 1 / 3
+MIN_DRIFT = 5
+
+
+def _drift(text: str) -> int:
+    return max(MIN_DRIFT, int(len(text.split()) * DRIFT))
 
 
 def license_notices(docs: DataFrame, coverage: float = 0.6) -> DataFrame:
@@ -81,18 +85,19 @@ def license_notices(docs: DataFrame, coverage: float = 0.6) -> DataFrame:
     )
     texts = [(text, [(label, "")], True) for label, text in PHRASES] + [(*notice, False) for notice in NOTICES]
     known = spark.createDataFrame(
-        [(i, base, text.split(), rules) for i, (text, rules, base) in enumerate(texts)],
-        "notice int, base boolean, words array<string>, rules array<struct<label string, pattern string>>",
+        [(i, base, text.split(), _drift(text), rules) for i, (text, rules, base) in enumerate(texts)],
+        "notice int, base boolean, words array<string>, drift int, rules array<struct<label string, pattern string>>",
     )
     known = known.select(
         "notice",
         "base",
+        "drift",
         "rules",
         (F.size("words") - (GRAM - 1)).alias("grams"),
         F.posexplode(window_hashes(F.col("words"), GRAM)).alias("j", "gram"),
     )
     grams = [row.gram for row in known.select("gram").distinct().collect()]
-    reach = max(len(text.split()) for text, _, _ in texts) + max(DRIFT, TAIL)
+    reach = max(len(text.split()) + _drift(text) for text, _, _ in texts)
     places = F.filter(
         F.transform(window_hashes(F.col("words"), GRAM), lambda gram, i: F.when(gram.isin(grams), i)),
         lambda i: i.isNotNull(),
@@ -111,10 +116,10 @@ def license_notices(docs: DataFrame, coverage: float = 0.6) -> DataFrame:
     )
     in_order = Window.partitionBy("doc_id", "row", "notice").orderBy("i", "j")
     moved = F.abs(F.col("i") - F.col("j") - F.lag(F.col("i") - F.col("j")).over(in_order))
-    follows = (F.col("j") > F.lag("j").over(in_order)) & (moved <= DRIFT)
+    follows = (F.col("j") > F.lag("j").over(in_order)) & (moved <= F.col("drift"))
     # every match brings the words up to the next one, the last match those up to the notice's end and some more
     own = F.when(F.lead("new").over(in_order) == 0, F.lead("i").over(in_order) - F.col("i")).otherwise(
-        F.col("grams") - F.col("j") + (GRAM - 1 + TAIL)
+        F.col("grams") - F.col("j") + F.col("drift") + (GRAM - 1)
     )
     copies = (
         joined(found, known, "gram")

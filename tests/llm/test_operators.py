@@ -219,6 +219,17 @@ def test_licences_are_told_apart_by_their_deciding_words(spark):
     assert [got[i] for i in range(len(want))] == list(want.values())
 
 
+def test_licences_with_words_inserted_in_one_place(spark):
+    texts = {
+        1: "This work is licensed under the terms of the GNU General Public License version 3",
+        2: "This work is licensed under the terms of the GNU General Public License version 2",
+        3: "Licensed under a Creative Commons Attribution " + "and so on " * 9 + "ShareAlike 4.0 International License",
+        4: "General Public License version 3 this work is licensed under the GNU",
+    }
+    got = {r.doc_id: r.labels for r in licenses.license_notices(table(spark, texts)).collect()}
+    assert got == {1: "gpl-3", 2: "gpl", 3: "", 4: ""}
+
+
 def labelled(spark, good: str, bad: str, column: str, other: str):
     """400 texts, of which every third holds made-up marks of the label 1."""
     texts = {i: " ".join(prose(40, i) + [bad if i % 3 == 0 else good] + prose(40, i + 1000)) for i in range(400)}
