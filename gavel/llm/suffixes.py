@@ -93,14 +93,45 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return differ.argmax(axis=1)
 
 
-def _ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The outermost rows of a partition: at either end one, and the nearest of another document."""
-    part = pd.concat(list(batches), ignore_index=True)
-    if len(part):
-        docs = part["doc_id"]
-        other = [docs.index[docs != docs.iloc[i]] for i in (0, -1)]
-        rows = {0, len(part) - 1, *other[0][:1], *other[1][-1:]}
-        yield part.loc[sorted(rows), ["part", "doc_id", "side"]]
+def _lowest(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Of the rows that share a seed with the first one, the smallest document for each length in common with it."""
+    common = _common(codes, codes[:1])
+    docs = docs[: np.searchsorted(-common, -SEED, side="right")]
+    lower = np.flatnonzero(docs < np.concatenate(([np.iinfo(np.int64).max], np.minimum.accumulate(docs)[:-1])))
+    return lower[np.append(common[lower][1:] != common[lower][:-1], True)]
+
+
+def _ends(length: int):
+    """What other partitions need of this one: at either end the outermost row, the nearest of another document,
+    and the smallest documents."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = pd.concat(list(batches), ignore_index=True)
+        if len(part):
+            codes, docs, last = _matrix(part["side"], length), part["doc_id"].to_numpy(), len(part) - 1
+            other = [np.flatnonzero(docs != docs[i]) for i in (0, -1)]
+            rows = {0, last, *other[0][:1], *other[1][-1:]}
+            rows |= {*_lowest(codes, docs), *(last - _lowest(codes[::-1], docs[::-1]))}
+            yield part.loc[sorted(rows), ["part", "doc_id", "side"]]
+
+    return run
+
+
+def _from_smaller(docs: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The longest start each row has in common with a row before it of a smaller document.
+
+    ``shared`` is what each row has in common with the one right before it.
+    """
+    # rows whose documents grow, each with what it has in common with the one below it
+    best, open_docs, open_shared = [], [], []
+    for doc, common in zip(docs.tolist(), shared.tolist()):
+        while open_docs and open_docs[-1] >= doc:
+            open_docs.pop()
+            common = min(common, open_shared.pop())
+        best.append(common if open_docs else 0)
+        open_docs.append(doc)
+        open_shared.append(common)
+    return np.array(best, dtype=np.int64)
 
 
 def _neighbours(length: int, ends, forwards: bool):
@@ -111,8 +142,10 @@ def _neighbours(length: int, ends, forwards: bool):
         if not len(rows):
             return
         edge, here = ends.value, rows["part"].iloc[0]
-        lo, hi = edge["part"].searchsorted(here), edge["part"].searchsorted(here, side="right")
-        before, after = edge.iloc[max(0, lo - 4) : lo], edge.iloc[hi : hi + 4]
+        # only rows with the same seed matter
+        low, high = (bytes(rows["side"].iloc[i])[:SEED] for i in (0, -1))
+        before = edge[(edge["part"] < here) & (edge["seed"] == low)]
+        after = edge[(edge["part"] > here) & (edge["seed"] == high)]
         all_rows = pd.concat([before, rows, after], ignore_index=True)
         codes, docs = _matrix(all_rows["side"], length), all_rows["doc_id"].to_numpy()
         shared = np.concatenate(([0], _common(codes[1:], codes[:-1]), [0]))
@@ -123,9 +156,9 @@ def _neighbours(length: int, ends, forwards: bool):
         own = slice(len(before), len(before) + len(rows))
         size = rows["side"].str.len().to_numpy()
         reach = np.minimum(np.maximum(np.maximum(up, down)[own], SEED), size)
-        first = np.minimum(_common(codes[own], _matrix(rows["first_side"], length)), size)
-        later = (rows["first_doc"] < rows["doc_id"]).to_numpy()
-        for spread, copied, keep in ((reach, False, slice(None)), (first, True, later)):
+        smaller = np.maximum(_from_smaller(docs, shared[:-1]), _from_smaller(docs[::-1], shared[:0:-1])[::-1])
+        smaller = np.minimum(smaller[own], size)
+        for spread, copied, keep in ((reach, False, slice(None)), (smaller, True, smaller >= SEED)):
             place = rows["place"].to_numpy()
             start, end = (place, place + spread) if forwards else (place + SEED - spread, place + SEED)
             yield pd.DataFrame({"doc_id": rows["doc_id"], "start": start, "end": end, "copied": copied})[keep]
@@ -165,27 +198,21 @@ def shared_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         ),
         "suffixes",
     )
-    firsts = suffixes.groupBy("seed").agg(
-        F.min("doc_id").alias("first_doc"),
-        F.min_by(F.struct("after", "before"), F.struct("doc_id", "place")).alias("first"),
-    )
-    suffixes = suffixes.join(written(firsts, "firsts"), "seed")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = []
     for side in ("after", "before"):
         order = ["side", "doc_id", "place"]
         placed = (
-            suffixes.select(
-                F.col(side).alias("side"), "doc_id", "place", "first_doc", F.col(f"first.{side}").alias("first_side")
-            )
+            suffixes.select(F.col(side).alias("side"), "doc_id", "place")
             .repartitionByRange(n, *order)
             .sortWithinPartitions(*order)
             .withColumn("part", F.spark_partition_id())
             .checkpoint()
         )
-        # four short rows a partition at most
-        ends = placed.mapInPandas(_ends, "part int, doc_id long, side binary").toPandas()
+        # a few short rows a partition, and never more than two for each length from the seed's up
+        ends = placed.mapInPandas(_ends(length + 1), "part int, doc_id long, side binary").toPandas()
         ends["side"] = ends["side"].map(bytes)
+        ends["seed"] = ends["side"].str[:SEED]
         ends = spark.sparkContext.broadcast(ends.sort_values("part", kind="stable", ignore_index=True))
         found.append(
             placed.mapInPandas(

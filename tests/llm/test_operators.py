@@ -99,6 +99,30 @@ def test_cutting_passages_leaves_one_copy(docs):
     assert left[31].n_chars == len(left[31].text)
 
 
+def test_passages_are_cut_also_if_the_first_document_has_them_changed(spark):
+    texts = {i: prose(100, 200 + i) for i in range(120)}
+    passages = [prose(70, 500 + k) for k in range(30)]
+    for k, passage in enumerate(passages):
+        changed = passage[: 10 + k] + ["changed"] + passage[11 + k :]
+        for i, part in enumerate((changed, passage, passage, passage[:30])):
+            texts[k + 30 * i][50:50] = part
+    left = suffixes.without_copied_passages(table(spark, {i: " ".join(t) for i, t in texts.items()})).collect()
+    for passage in passages:
+        assert sum(" ".join(passage) in r.text for r in left) <= 1
+    whole = {r.doc_id: r.text for r in left}
+    assert all(whole[i] == " ".join(texts[i]) for i in [*range(30), *range(90, 120)])
+
+
+def test_longest_start_shared_with_a_smaller_document_equals_brute_force():
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        codes = np.array(sorted(rng.integers(0, 2, (40, 8)).tolist()), dtype=np.uint8)
+        docs = rng.integers(0, 12, 40)
+        shared = np.concatenate(([0], suffixes._common(codes[1:], codes[:-1])))
+        want = [max((suffixes._common(codes[i : i + 1], codes[j : j + 1])[0] for j in range(i) if docs[j] < docs[i]), default=0) for i in range(40)]
+        assert suffixes._from_smaller(docs, shared).tolist() == want
+
+
 def test_neighbours_equal_brute_force(spark):
     random.seed(5)
     rows = [(i, [random.gauss(0, 1) for _ in range(8)], "x") for i in range(60)]
