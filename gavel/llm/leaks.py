@@ -4,8 +4,9 @@ Every text becomes a template: numbers, units after a number and capitalised
 words inside a sentence turn into typed slots, all other words are
 lower-cased.  Windows of a document's template are joined by hash with those
 of the questions.  Where they match, the slots decide: a copied question
-replaces each value by one other value throughout, so equal values must stay
-equal and different ones different.
+replaces each value by one other value throughout, so equal values stay equal
+and different ones different.  A changed value that breaks this rule takes the
+windows that hold it out of the count, and no others.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def leaked_questions(docs: DataFrame, questions: DataFrame, coverage: float = 0.
     """Pairs of a document and a question of which it holds the given part or more.
 
     Returns ``doc_id``, ``item_id``, ``coverage`` (part of the question's
-    windows found, each in a place where the slots agree) and
-    ``changed_slots`` (slots whose value differs).  A question of fewer than
+    windows found, without those that hold a changed slot at odds with
+    another) and ``changed_slots`` (slots whose value differs).  A question of fewer than
     eight words, or mostly made of slots, can't be told from other text and
     matches nothing.  Null and empty texts match nothing; rows without an id,
     repeated rows and other columns change nothing.
@@ -94,21 +95,26 @@ def leaked_questions(docs: DataFrame, questions: DataFrame, coverage: float = 0.
     )
     slots = F.transform(
         F.filter(covered, lambda i: _is_slot(F.get("template", i))),
-        lambda i: F.struct(F.get("raw", i).alias("asked"), F.get("doc_raw", i + F.col("shift")).alias("given")),
+        lambda i: F.struct(
+            i.alias("at"), F.get("raw", i).alias("asked"), F.get("doc_raw", i + F.col("shift")).alias("given")
+        ),
+    )
+    at_odds = F.filter(
+        "slots",
+        lambda s: (s["asked"] != s["given"])
+        & F.exists("slots", lambda t: (t["asked"] == s["asked"]) != (t["given"] == s["given"])),
     )
-    pairs = F.size(F.array_distinct("slots"))
-    agree = (F.size(F.array_distinct("slots.asked")) == pairs) & (F.size(F.array_distinct("slots.given")) == pairs)
+    spoiled = F.flatten(F.transform(at_odds, lambda s: F.sequence(s["at"] - F.lit(WINDOW - 1), s["at"])))
     return (
         places.join(values, "doc_id")
         .join(asked, "item_id")
         .withColumn("slots", slots)
-        .where(agree)
         .select(
             "doc_id",
             "item_id",
             "windows",
             F.size(F.filter("slots", lambda s: s["asked"] != s["given"])).alias("changed"),
-            F.explode("found").alias("at"),
+            F.explode(F.array_except("found", spoiled)).alias("at"),
         )
         .groupBy("doc_id", "item_id")
         .agg(

@@ -204,6 +204,24 @@ def test_leaks_also_with_other_values(spark):
     assert {r.doc_id for r in leaks.without_leaks(table(spark, texts), items).collect()} >= {4, 5, 6}
 
 
+def test_leaks_with_values_at_odds(spark):
+    # made-up question: one of two equal numbers changed, two numbers become equal, and most numbers at odds
+    text = "a farmer keeps {} hens in the old barn behind the mill and every morning he walks down to the river with a basket of eggs before he sells {} eggs at the market"
+    many = "take {} then {} more and {} less and add {} to it before you give {} back and then keep {} for later"
+    items = spark.createDataFrame(
+        [(1, text.format(9, 9)), (2, text.format(3, 5).replace("hens", "ducks")), (3, many.format(1, 1, 2, 2, 3, 3))],
+        "item_id long, text string",
+    )
+    texts = {
+        1: text.format(9, 7),
+        2: text.format(4, 4).replace("hens", "ducks"),
+        3: many.format(4, 5, 6, 7, 8, 9),
+    }
+    got = {(r.doc_id, r.item_id): r for r in leaks.leaked_questions(table(spark, texts), items).collect()}
+    assert got[1, 1].changed_slots == 1 and got[2, 2].changed_slots == 2 and not any(i == 3 for i, _ in got)
+    assert 0.5 <= got[2, 2].coverage < got[1, 1].coverage < 1
+
+
 def test_licences_equal_a_plain_search(spark):
     texts = {
         1: "Released under the MIT License. under the mit license",
