@@ -1,8 +1,9 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Documents go longest first into the open sequence that they fill best.  If
-none has room, a new one opens, of the permitted length that costs least for
-each token it can hold.  In the end every sequence shrinks to the smallest
+none has room, a new one opens.  Every permitted length is filled on trial with
+documents that no open sequence counts on yet, and the one that costs least for
+each token then held is taken.  In the end every sequence shrinks to the smallest
 permitted length that holds its contents.  The corpus is dealt at random into
 parts that are packed on their own; with thousands of documents each, they
 lose next to nothing against packing everything at once.
@@ -31,6 +32,44 @@ def _cost(length: int) -> float:
     return length * (1 + length * _ATTENTION)
 
 
+class _Waiting:
+    """Pieces still to be placed, by size, and which of them open sequences count on."""
+
+    def __init__(self, sizes: np.ndarray, longest: int):
+        self.free = np.bincount(sizes, minlength=longest + 1).tolist()
+        self.promised = [0] * len(self.free)
+        self.below = [max(0, size - 1) for size in range(len(self.free))]
+
+    def largest(self, size: int) -> int:
+        """The largest size up to this one of which a piece is free, or 0."""
+        found = size
+        while found and not self.free[found]:
+            found = self.below[found]
+        while size > found:
+            self.below[size], size = found, self.below[size]
+        return found
+
+    def filling(self, room: int) -> tuple[list[tuple[int, int]], int]:
+        """Free pieces for this room, longest first, as sizes and numbers, and the room left over."""
+        pieces, size = [], self.largest(room)
+        while size:
+            n = min(self.free[size], room // size)
+            pieces.append((size, n))
+            room -= n * size
+            size = self.largest(min(room, size - 1))
+        return pieces, room
+
+    def promise(self, pieces: list[tuple[int, int]]) -> None:
+        for size, n in pieces:
+            self.free[size] -= n
+            self.promised[size] += n
+
+    def take(self, size: int, promised: bool) -> None:
+        """Remove a placed piece, from those promised or from the free ones as long as there are any."""
+        first, second = (self.promised, self.free) if promised else (self.free, self.promised)
+        (first if first[size] else second)[size] -= 1
+
+
 def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, dict[int, int]]:
     """The sequence of each piece, and the final length of each sequence.
 
@@ -38,19 +77,26 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.
     """
     lengths = tuple(sorted(lengths))
     place, room, used = np.empty(len(sizes), dtype=np.int64), [], []
-    left = int(sizes.sum())
+    waiting = _Waiting(sizes, lengths[-1])
     for i in np.argsort(-sizes, kind="stable"):
         size = int(sizes[i])
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, which = room.pop(at)
+            waiting.take(size, promised=True)
         else:
-            fits = [n for n in lengths if n >= size]
-            free, which = min(fits, key=lambda n: (_cost(n) / min(n, left), n)), len(used)
+            waiting.take(size, promised=False)
+            trials = []
+            for n in (n for n in lengths if n >= size):
+                pieces, over = waiting.filling(n - size)
+                final = min(m for m in lengths if m >= n - over)
+                trials.append((_cost(final) / (n - over), n, pieces))
+            _, free, pieces = min(trials)
+            which = len(used)
+            waiting.promise(pieces)
             used.append(0)
         place[i] = which
         used[which] += size
-        left -= size
         if free > size:
             insort(room, (free - size, which))
     return place, {which: min(n for n in lengths if n >= total) for which, total in enumerate(used)}

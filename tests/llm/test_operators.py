@@ -193,6 +193,22 @@ def test_packing_holds_every_token_once(docs):
         assert at == len(coder.encode(text)) + 1
 
 
+def test_packing_takes_the_length_that_documents_fill():
+    rng = np.random.default_rng(6)
+    middle = rng.integers(550, 901, 5000)
+    cases = [
+        (np.full(3000, 520), 0.95),
+        (middle, 0.96),
+        (np.concatenate([middle, rng.integers(20, 200, 500)]), 0.96),
+        (np.clip(rng.lognormal(6, 1, 5000).astype(int), 1, 8192), 0.99),
+    ]
+    for sizes, full in cases:
+        place, final = packing.best_fit(sizes)
+        used = np.bincount(place, sizes)
+        assert all(used[k] <= n for k, n in final.items()) and len(used) == len(final)
+        assert sizes.sum() / sum(final.values()) >= full
+
+
 def test_leaks_also_with_other_values(spark):
     question = "a train leaves Paris at 9 and covers 120 km in 2 hours while Anna waits 9 minutes for it near the old station"
     other = question.replace("Paris", "Rome").replace("9", "7").replace("120", "350").replace("Anna", "Maria")
