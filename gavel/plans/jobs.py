@@ -9,14 +9,20 @@ A run has three parts:
    no frequency gate.  The gate reads a handful of scalars; a refused run
    builds no plan at all.
 2. **Outcomes** -- the job's candidates, classified, as one lazy plan.
-3. **Commit** -- audit records, outbox messages, statistics, and last the
-   advanced state.  The audit partition written first is the one
-   materialisation of the outcomes; the outbox and the statistics read it
+3. **Commit** -- audit records, outbox messages, and last the statistics with
+   the advanced state.  The audit records written first are the one
+   materialisation of the outcomes; the outbox and the statistics read them
    back instead of recomputing the plan.
+
+A run may stop at any point, and several workers may start the same one.  Its
+first messages settle it: whoever comes later, with whatever the tables then
+hold, adds no message and only writes what is missing.  Every run first
+finishes what earlier ones left behind.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -30,7 +36,7 @@ from gavel.operators import dispatch
 from gavel.operators.auctions import in_window
 from gavel.operators.dispatch import classify, template_status
 from gavel.operators.schedule import main_account_settings
-from gavel.sinks.store import ReminderStore, messages_of
+from gavel.sinks.store import ReminderStore
 from gavel.sources.tables import Tables
 
 OUTCOME_COLUMNS = {
@@ -52,11 +58,10 @@ class Gate:
 
 @dataclass
 class JobResult:
-    """A committed run: the gate, its outcomes (read back from the audit) and the outbox commit."""
+    """A committed run: the gate and its outcomes, read back from the audit."""
 
     gate: Gate
     outcomes: DataFrame
-    commit_id: str | None
 
 
 def check_gate(t: Tables, store: ReminderStore, job: str, now: datetime, interval_hours: int | None) -> Gate:
@@ -150,22 +155,13 @@ def _refused_stats(t: Tables, job: str, now: datetime) -> DataFrame:
     )
 
 
-def commit(
-    store: ReminderStore, job: str, clock: RunClock, outcomes: DataFrame, stop_after: str | None = None
-) -> tuple[DataFrame, str]:
-    """Write audit, outbox, statistics and state, in that order.
-
-    ``stop_after='outbox'`` leaves the statistics and the state unwritten,
-    as a stop between the two writes would.
-    """
-    store.write_audit(outcomes, job, clock.now)
-    persisted = store.audit(job, clock.now)
-    commit_id = store.append_outbox(messages_of(persisted))
-    if stop_after == "outbox":
-        return persisted, commit_id
-    store.write_stats(_stats(persisted, job, clock.now, True), job, clock.now)
-    store.advance(job, clock.now, clock.interval_hours)
-    return persisted, commit_id
+def finish_runs(store: ReminderStore) -> dict[datetime, list[str]]:
+    """Write the statistics and the last run of all runs that stopped after their messages; returns those runs."""
+    open_runs = store.unfinished()
+    for now, jobs in open_runs.items():
+        stats = [_stats(store.audit(job, now), job, now, True) for job in jobs]
+        store.write_stats(reduce(DataFrame.unionByName, stats), jobs, now)
+    return open_runs
 
 
 def run_job(
@@ -178,20 +174,8 @@ def run_job(
     stop_after: str | None = None,
     **prepared,
 ) -> JobResult:
-    """Gate, classify and commit one run of ``job`` at ``now``."""
-    gate = check_gate(t, store, job, now, interval_hours)
-    if not gate.ran:
-        # a request delivered again leaves the finished run's statistics alone
-        if job not in store.jobs_run(now):
-            store.write_stats(_refused_stats(t, job, now), job, now)
-        empty = t.account.sparkSession.createDataFrame([], store_outcome_schema())
-        return JobResult(gate, empty, None)
-    clock = RunClock(now, gate.last_run, interval_hours)
-    persisted, commit_id = commit(store, job, clock, job_outcomes(t, job, clock, codes, **prepared), stop_after)
-    outcomes = persisted.withColumn(
-        "outcome", F.when(F.col("outcome") == "created", F.lit("queued")).otherwise(F.col("outcome"))
-    )
-    return JobResult(gate, outcomes, commit_id)
+    """Gate, classify and commit one run of ``job`` at ``now`` (see :func:`run_jobs`)."""
+    return run_jobs(t, store, [job], now, interval_hours, codes, stop_after, **prepared)[job]
 
 
 def store_outcome_schema() -> str:
@@ -202,45 +186,58 @@ def store_outcome_schema() -> str:
     )
 
 
-def run_all(
+def run_jobs(
     t: Tables,
     store: ReminderStore,
+    jobs: Sequence[str],
     now: datetime,
-    interval_hours: int = 24,
+    interval_hours: int | None = 24,
     codes: Codes = DEFAULT_CODES,
     stop_after: str | None = None,
+    **prepared,
 ) -> dict[str, JobResult]:
-    """The nightly run: each job gated on its own, the passing jobs committed together.
+    """Gate each job on its own, then classify and commit those that pass together.
 
-    One audit write (filed by job), one outbox append with every passing
-    job's messages, one statistics write and then one state snapshot that
-    advances exactly the jobs that ran -- after their messages are in the
-    outbox.  ``stop_after='audit'`` returns once the audit records are
-    written, as a run that is lost there would.
+    One write of audit records, one outbox append with every passing job's
+    messages, and one statistics write that also advances exactly the jobs
+    that ran.  ``stop_after`` 'audit' or 'outbox' returns after that step,
+    as a run that is lost there would.
     """
-    spark = t.account.sparkSession
-    gates = {job: check_gate(t, store, job, now, interval_hours) for job in JOBS}
-    ran = [job for job in JOBS if gates[job].ran]
-    done = store.jobs_run(now)
-    stats = [_refused_stats(t, job, now) for job in JOBS if not gates[job].ran and job not in done]
-    commit_id = None
-    persisted = spark.createDataFrame([], store_outcome_schema())
+    resumed = finish_runs(store).get(now, [])
+    gates = {
+        job: Gate(job, now, None, True) if job in resumed else check_gate(t, store, job, now, interval_hours)
+        for job in jobs
+    }
+    ran = [job for job in jobs if gates[job].ran and job not in resumed]
+    refused = [job for job in jobs if not gates[job].ran and job not in store.finished(now)]
+    if refused:
+        # a request delivered again leaves the finished run's statistics alone
+        stats = reduce(DataFrame.unionByName, [_refused_stats(t, job, now) for job in refused])
+        store.write_stats(stats, refused, now, ran=False)
     if ran:
-        outcomes = reduce(
-            DataFrame.unionByName,
-            [job_outcomes(t, job, RunClock(now, gates[job].last_run, interval_hours), codes) for job in ran],
-        )
-        store.write_audit(outcomes, None, now, ran)
-        persisted = store.audit(now=now).filter(F.col("job").isin(ran))
-        if stop_after == "audit":
-            return {job: JobResult(gates[job], persisted.filter(F.col("job") == job), None) for job in JOBS}
-        commit_id = store.append_outbox(messages_of(persisted))
-        stats += [_stats(persisted.filter(F.col("job") == job), job, now, True) for job in ran]
-    if stats:
-        store.write_stats(reduce(DataFrame.unionByName, stats), None, now)
-    store.advance(ran, now, interval_hours)
+        outcomes = [
+            job_outcomes(t, job, RunClock(now, gates[job].last_run, interval_hours), codes, **prepared) for job in ran
+        ]
+        attempt = store.write_audit(reduce(DataFrame.unionByName, outcomes), None, now, ran)
+        if stop_after != "audit":
+            store.send(attempt, ran, now, interval_hours)
+        if stop_after is None:
+            finish_runs(store)
     queued = F.when(F.col("outcome") == "created", F.lit("queued")).otherwise(F.col("outcome"))
+    nothing = t.account.sparkSession.createDataFrame([], store_outcome_schema())
     return {
-        job: JobResult(gates[job], persisted.filter(F.col("job") == job).withColumn("outcome", queued), commit_id)
-        for job in JOBS
+        job: JobResult(gates[job], store.audit(job, now).withColumn("outcome", queued) if gates[job].ran else nothing)
+        for job in jobs
     }
+
+
+def run_all(
+    t: Tables,
+    store: ReminderStore,
+    now: datetime,
+    interval_hours: int = 24,
+    codes: Codes = DEFAULT_CODES,
+    stop_after: str | None = None,
+) -> dict[str, JobResult]:
+    """The nightly run: the three jobs, committed together (see :func:`run_jobs`)."""
+    return run_jobs(t, store, JOBS, now, interval_hours, codes, stop_after)

@@ -1,44 +1,46 @@
 """Where reminder runs leave their results.
 
-A :class:`ReminderStore` is a folder of four Parquet tables:
+A :class:`ReminderStore` is a folder of Parquet tables and a commit log:
 
 ``outbox``
-    Append-only queue of messages, partitioned by job and ``key_day`` (the
-    day of the run time, or of the anchor for registration).  Each message
-    has a ``message_key``
+    Append-only queue of messages, partitioned by job, ``key_day`` (the
+    day of the run time, or of the anchor for registration) and commit.  Each
+    message has a ``message_key``
     (SHA-256 of its identity: job, invoice and run time for payment and
     pickup; job, auction, user and anchor for registration).  A message
     whose key is already present is never appended again, so a retried
     or overlapping run adds nothing twice, and existing rows are never
     rewritten.
 ``audit``
-    One record per candidate and run, partitioned by job and run; writing
-    a run again replaces only that run's partition.
+    One record per candidate and run.
 ``stats``
-    One statistics row per job and run, partitioned the same way.
-``state``
-    The stored last run per job, as numbered snapshots.  Each commit writes
-    a new snapshot through a keyed upsert and never overwrites the snapshot
-    it read.
-
-A job commits audit, outbox, statistics, then state (see
-:func:`gavel.plans.jobs.commit`), so a stop at any point leaves a state
-that makes the next run repeat the work; the audit partition is rewritten
-and the outbox keys make the repeat add nothing.
+    One statistics row per job and run.
+``log``
+    What counts (see :class:`gavel.sinks.log.CommitLog`): which files of the
+    tables above, how far each run has come, and the stored last run per job.
+
+Everything is written first and counts from its log entry on.  Of several
+writers only one can add the next entry, and the others check again against
+it.  A run's decisions may change until its messages are out.  From then on
+they stand: the same entry names the messages and the audit records they came
+from, and whoever goes on with the run takes these (see
+:func:`gavel.plans.jobs.finish_runs`).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.functions.columns import to_gmt, ts_literal
 from gavel.operators.schedule import replace_by_key
 from gavel.session import hadoop_path
+from gavel.sinks.log import CommitLog, View
 
 OUTBOX_SCHEMA = T.StructType(
     [
@@ -85,11 +87,11 @@ _S, _L, _TS, _B = T.StringType(), T.LongType(), T.TimestampNTZType(), T.BooleanT
 AUDIT_SCHEMA = _struct(
     [("job", _S), ("run_ts", _TS), ("account_id", _L), ("user_id", _L), ("username", _S), ("email", _S),
      ("doc_no", _S), ("invoice_id", _L), ("auction_id", _L), ("anchor_ts", _TS), ("template", _S),
-     ("outcome", _S), ("job_key", _S), ("run_key", _S)]
+     ("outcome", _S), ("job_key", _S), ("run_key", _S), ("attempt", _S)]
 )
 STATS_SCHEMA = _struct(
     [("job", _S), ("run_ts", _TS), ("ran", _B), ("candidates", _L), ("queued", _L), ("missing_email", _L),
-     ("template_disabled", _L), ("auctions", _L), ("job_key", _S), ("run_key", _S)]
+     ("template_disabled", _L), ("auctions", _L), ("job_key", _S), ("run_key", _S), ("attempt", _S)]
 )
 
 STATE_SCHEMA = T.StructType(
@@ -158,119 +160,198 @@ def audit_records(outcomes: DataFrame) -> DataFrame:
     ).select(*AUDIT_COLUMNS)
 
 
+_TAG = "%Y%m%dT%H%M%S%f"
+# So many files are picked by a filter; more by a join.
+_FILTERED = 500
+
+
 def run_tag(now: datetime) -> str:
-    return now.strftime("%Y%m%dT%H%M%S%f")
+    return now.strftime(_TAG)
+
+
+def run_name(job: str, now: datetime) -> str:
+    """A run's name in the log."""
+    return f"{job}/{run_tag(now)}"
 
 
 class ReminderStore:
-    """The folder of outbox, audit, statistics and state tables (see module doc)."""
+    """The folder of outbox, audit and statistics tables and their log (see module doc)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._state: dict[str, tuple] | None = None
+        self.log = CommitLog(spark, self.path("log"))
 
     # -- paths and existence -------------------------------------------------
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS")) or (
-            fs.exists(p) and len(fs.listStatus(p)) > 0
-        )
+    def _counting(self, table: str, schema: T.StructType, key: Column, names: Iterable[str]) -> DataFrame:
+        """The rows of ``table`` whose ``key``, made of partition columns, is one of ``names``."""
+        names = list(names)
+        if not names:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        if len(names) <= _FILTERED:
+            return rows.filter(key.isin(names))
+        known = self.spark.createDataFrame([(n,) for n in names], "counting string")
+        return rows.join(known, key == known["counting"], "left_semi")
 
     # -- outbox ----------------------------------------------------------------
-    def outbox(self) -> DataFrame:
-        """All outbox messages.  The table is partitioned by job and ``key_day``."""
-        if not self.exists("outbox"):
-            return self.spark.createDataFrame([], OUTBOX_SCHEMA)
-        return self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.path("outbox"))
-
-    def append_outbox(self, messages: DataFrame) -> str:
-        """Append messages whose key the outbox does not hold; returns the commit id.
-
-        Rows appended by this call carry the returned ``commit_id``.  A key
-        fixes the job and the day of its run time (payment, pickup) or of
-        its anchor (registration), so only the outbox partitions of the
-        (job, day) pairs present among the new messages -- a handful per
-        run -- are read to find messages already sent; the cost of the
-        check follows the run, not the outbox's history.
+    def outbox(self, view: View | None = None) -> DataFrame:
+        """All outbox messages, or those of an earlier ``view`` of the log."""
+        view = self.log.view() if view is None else view
+        return self._counting("outbox", OUTBOX_SCHEMA, F.col("commit_id"), view.get("outbox", {}))
+
+    def _unsent(self, messages: DataFrame, view: View) -> str | None:
+        """Write the messages whose key the outbox of ``view`` doesn't hold; returns their commit id.
+
+        A key fixes the job and the day of its run time (payment, pickup) or
+        of its anchor (registration), so only the outbox partitions of the
+        (job, day) pairs present among the new messages -- a handful per run
+        -- are read to find messages already sent; the cost of the check
+        follows the run, not the outbox's history.
         """
         commit_id = uuid.uuid4().hex
         fresh = messages.withColumn("commit_id", F.lit(commit_id)).dropDuplicates(["message_key"])
-        if self.exists("outbox"):
+        if view.get("outbox"):
             touched = [(r["job"], r["key_day"]) for r in fresh.select("job", "key_day").distinct().collect()]
             if touched:
                 where = None
                 for job, day in touched:
                     cond = (F.col("job") == job) & (F.col("key_day") == F.lit(day))
                     where = cond if where is None else where | cond
-                sent = self.outbox().filter(where).select("message_key")
+                sent = self.outbox(view).filter(where).select("message_key")
                 fresh = fresh.join(sent, "message_key", "left_anti")
         (
             fresh.select(*OUTBOX_SCHEMA.fieldNames())
             .write.mode("append")
-            .partitionBy("job", "key_day")
+            .partitionBy("job", "key_day", "commit_id")
             .parquet(self.path("outbox"))
         )
         return commit_id
 
+    def append_outbox(self, messages: DataFrame) -> str:
+        """Append messages whose key the outbox does not hold; returns the commit id.
+
+        Rows appended by this call carry the returned ``commit_id``.  Calls
+        at the same time leave one row for each key.
+        """
+        written: dict = {}
+
+        def change(view: View) -> View:
+            # other writers' entries matter only if they brought messages
+            if written.get("after") != view.get("outbox", {}).keys():
+                written.update(after=set(view.get("outbox", {})), id=self._unsent(messages, view))
+            return {"outbox": {written["id"]: ""}}
+
+        self.log.update(change)
+        return written["id"]
+
     def appended(self, commit_id: str) -> DataFrame:
         return self.outbox().filter(F.col("commit_id") == commit_id)
 
+    def send(self, attempt: str, jobs: list[str], now: datetime, interval_hours: int | None) -> None:
+        """Put the messages of an attempt at a run into the outbox, which settles the run's decisions.
+
+        Jobs whose run another attempt has settled are left as they are.
+        """
+        written: dict = {}
+
+        def change(view: View) -> View | None:
+            left = [job for job in jobs if run_name(job, now) not in view.get("sent", {})]
+            if not left:
+                return None
+            after = (left, set(view.get("outbox", {})))
+            if written.get("after") != after:
+                names = [f"{run_name(job, now)}/{attempt}" for job in left]
+                records = self._records("audit", AUDIT_SCHEMA, names)
+                written.update(after=after, id=self._unsent(messages_of(records), view))
+            runs = {run_name(job, now): attempt for job in left}
+            return {
+                "outbox": {written["id"]: ""},
+                "audit": runs,
+                "sent": {run: interval_hours for run in runs},
+            }
+
+        self.log.update(change)
+
     # -- audit and statistics --------------------------------------------------
-    def _write_partition(self, df: DataFrame, table: str) -> None:
+    def _write_records(self, rows: DataFrame, table: str, job_key: str | None, now: datetime) -> str:
+        """Add rows to ``table`` under a new attempt, whose id is returned; they don't count yet."""
+        attempt = uuid.uuid4().hex
+        key = F.col("job") if job_key is None else F.lit(job_key)
         (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("job_key", "run_key")
+            rows.withColumns({"job_key": key, "run_key": F.lit(run_tag(now)), "attempt": F.lit(attempt)})
+            .write.mode("append")
+            .partitionBy("job_key", "run_key", "attempt")
             .parquet(self.path(table))
         )
+        return attempt
+
+    def _records(self, table: str, schema: T.StructType, names: Iterable[str]) -> DataFrame:
+        return self._counting(table, schema, F.concat_ws("/", "job_key", "run_key", "attempt"), names)
 
     def write_audit(
         self, outcomes: DataFrame, job_key: str | None, now: datetime, jobs: list[str] | None = None
-    ) -> None:
+    ) -> str:
         """Write a run's audit records; ``job_key`` None files each row under its own job, one of ``jobs``.
 
-        They replace what an earlier attempt at the same run wrote.  A mark
-        for every job, which :meth:`audit` leaves out, sees to that even when
-        the run has no candidates any more.
+        They replace what an earlier attempt at the same run wrote, unless
+        its messages are out.  Returns the attempt's id.
         """
-        key = F.col("job") if job_key is None else F.lit(job_key)
-        rows = audit_records(outcomes).withColumns({"job_key": key, "run_key": F.lit(run_tag(now))})
-        names = [job_key] if job_key is not None else list(jobs or [])
-        marks = self.spark.createDataFrame([(n, run_tag(now)) for n in names], "job_key string, run_key string")
-        self._write_partition(rows.unionByName(marks, allowMissingColumns=True), "audit")
+        attempt = self._write_records(audit_records(outcomes), "audit", job_key, now)
+        runs = [run_name(name, now) for name in ([job_key] if job_key is not None else jobs or [])]
+        self.log.update(lambda view: {"audit": {run: attempt for run in runs if run not in view.get("sent", {})}})
+        return attempt
 
     def audit(self, job_key: str | None = None, now: datetime | None = None) -> DataFrame:
-        df = self._read_partitioned("audit", AUDIT_SCHEMA).filter(F.col("outcome").isNotNull())
-        if job_key is not None:
-            df = df.filter(F.col("job_key") == job_key)
-        if now is not None:
-            df = df.filter(F.col("run_key") == run_tag(now))
-        return df.select(*AUDIT_COLUMNS)
-
-    def write_stats(self, stats: DataFrame, job_key: str | None, now: datetime) -> None:
-        """Write a run's statistics rows; ``job_key`` None files each row under its own job."""
-        key = F.col("job") if job_key is None else F.lit(job_key)
-        rows = stats.select(*STATS_COLUMNS).withColumns({"job_key": key, "run_key": F.lit(run_tag(now))})
-        self._write_partition(rows, "stats")
+        names = [
+            f"{run}/{attempt}"
+            for run, attempt in self.log.view().get("audit", {}).items()
+            if job_key in (None, run.split("/")[0]) and (now is None or run.endswith("/" + run_tag(now)))
+        ]
+        return self._records("audit", AUDIT_SCHEMA, names).select(*AUDIT_COLUMNS)
+
+    def write_stats(self, stats: DataFrame, jobs: list[str], now: datetime, ran: bool = True) -> None:
+        """Write the statistics of a run of ``jobs``.
+
+        If they ran, this finishes their runs and advances the stored last
+        run.  Finished runs are left as they are.
+        """
+        attempt = self._write_records(stats.select(*STATS_COLUMNS), "stats", None, now)
+
+        def change(view: View) -> View | None:
+            left = {job: run_name(job, now) for job in jobs if run_name(job, now) not in view.get("done", {})}
+            if not left:
+                return None
+            entry = {"stats": {run: attempt for run in left.values()}}
+            if ran:
+                entry["done"] = {run: "" for run in left.values()}
+                entry["state"] = {
+                    job: [now.isoformat(), view["sent"][run]]
+                    for job, run in left.items()
+                    if now.isoformat() >= (view.get("state", {}).get(job, [None])[0] or "")
+                }
+            return entry
+
+        self.log.update(change)
 
     def stats(self) -> DataFrame:
-        return self._read_partitioned("stats", STATS_SCHEMA).select(*STATS_COLUMNS)
+        names = [f"{run}/{attempt}" for run, attempt in self.log.view().get("stats", {}).items()]
+        return self._records("stats", STATS_SCHEMA, names).select(*STATS_COLUMNS)
 
-    def jobs_run(self, now: datetime) -> set[str]:
-        """The jobs whose run at ``now`` has its statistics."""
-        ran = self._read_partitioned("stats", STATS_SCHEMA).filter((F.col("run_key") == run_tag(now)) & F.col("ran"))
-        return {r["job"] for r in ran.select("job").distinct().collect()}
+    def finished(self, now: datetime) -> set[str]:
+        """The jobs whose run at ``now`` is complete."""
+        return {run.split("/")[0] for run in self.log.view().get("done", {}) if run.endswith("/" + run_tag(now))}
 
-    def _read_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
-        if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def unfinished(self) -> dict[datetime, list[str]]:
+        """Runs whose messages are out but whose statistics and last run aren't written: times and jobs."""
+        view, found = self.log.view(), {}
+        for run in sorted(view.get("sent", {}).keys() - view.get("done", {}).keys()):
+            job, tag = run.split("/")
+            found.setdefault(datetime.strptime(tag, _TAG), []).append(job)
+        return dict(sorted(found.items()))
 
     # -- state -----------------------------------------------------------------
     def snapshot(self, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -305,41 +386,22 @@ class ReminderStore:
         self._write_snapshot(table, updates)
 
     def state(self) -> DataFrame:
-        """The latest state snapshot: one row per job."""
-        return self.snapshot("state", STATE_SCHEMA)
-
-    def _state_rows(self) -> dict[str, tuple]:
-        """The current state as ``{job: (last_run, interval)}``, read once per store object.
-
-        The state is one row per job; this store object is its only writer,
-        so after the first read it keeps the rows it writes.
-        """
-        if self._state is None:
-            self._state = {r["job"]: (r["last_run"], r["script_interval_hours"]) for r in self.state().collect()}
-        return self._state
+        """The stored last run and interval: one row per job."""
+        rows = self.log.view().get("state", {}).items()
+        rows = [(job, last and datetime.fromisoformat(last), interval) for job, (last, interval) in sorted(rows)]
+        return self.spark.createDataFrame(rows, STATE_SCHEMA)
 
     def last_run(self, job: str) -> datetime | None:
         """The stored last run of one job."""
-        return self._state_rows().get(job, (None, None))[0]
-
-    def _write_state_rows(self, rows: dict[str, tuple]) -> None:
-        current = dict(self._state_rows())
-        current.update(rows)
-        rows = [(job, last_run, interval) for job, (last_run, interval) in sorted(current.items())]
-        self._write_snapshot("state", self.spark.createDataFrame(rows, STATE_SCHEMA))
-        self._state = current
+        last = self.log.view().get("state", {}).get(job, [None])[0]
+        return last and datetime.fromisoformat(last)
 
     def seed_state(self, last_run: datetime | None, interval_hours: int | None, jobs) -> None:
         """Store the same last run and interval for each job."""
-        self._write_state_rows({j: (last_run, interval_hours) for j in jobs})
+        row = [last_run and last_run.isoformat(), interval_hours]
+        self.log.update(lambda view: {"state": {job: row for job in jobs}})
 
     def take_over(self, last_run_local: datetime, zone: str, interval_hours: int | None, jobs) -> None:
         """Store a last run that another scheduler kept in its own ``zone`` (see :func:`to_gmt`)."""
         row = self.spark.range(1).select(to_gmt(ts_literal(last_run_local), zone).alias("last_run")).first()
         self.seed_state(row["last_run"], interval_hours, jobs)
-
-    def advance(self, jobs: str | list[str], now: datetime, interval_hours: int | None) -> None:
-        """Set the stored last run of one or more jobs to ``now`` (a new snapshot, keyed by job)."""
-        jobs = [jobs] if isinstance(jobs, str) else list(jobs)
-        if jobs:
-            self._write_state_rows({job: (now, interval_hours) for job in jobs})
