@@ -12,21 +12,27 @@ locally::
         --checkpoint /shared/ck/dispatch --out /shared/reminders --now 2024-01-15T12:00:00
     python -m gavel stream throttle --source /landing/requests --tables /data/auction \\
         --checkpoint /shared/ck/throttle --out /shared/throttle [--every "1 minute"]
+    python -m gavel stream registrations --source /landing/registrations --tables /data/auction \\
+        --checkpoint /shared/ck/registrations --out /shared/reminders --interval 1
 
 ``run`` gates and commits each job (all three unless ``--job`` is given)
 and prints one line per job: whether it ran, and why not; ``--last-run``
 (GMT) is taken over for jobs that have no stored last run yet.  ``report``
 writes the named report to Parquet.  ``stream`` runs one of the streams
 (``dedupe``, ``throttle``, ``dispatch``) on a checkpoint: until caught up,
-or continuously with ``--every``.  A dispatch that catches up needs the time of
-its run, ``--now``; a continuous one goes by the clock.
+or continuously with ``--every``.  A dispatch serves one run, at ``--now``.
+
+``stream registrations`` and ``stream invoices`` are services to call from a
+scheduler at every run.  They file what has arrived (registrations, or invoice
+versions in ``invoice_change*.parquet`` files) and make all runs that are due
+since the last call.  ``--interval`` gives the first one's start.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
@@ -36,14 +42,14 @@ from gavel.plans import replay, reports
 from gavel.plans.jobs import run_job
 from gavel.sinks.store import ReminderStore
 from gavel.sources.tables import Tables
-from gavel.streaming import attempts, dispatch
-from gavel.streaming.sinks import BatchLog
+from gavel.streaming import attempts, dispatch, invoices, registrations
+from gavel.streaming.sinks import BatchLog, source_stream
 
 
 def report_functions() -> dict:
     """Every named report taking (spark, folder)."""
     found = {}
-    for module in (queries, reports, replay, attempts, dispatch):
+    for module in (queries, reports, replay, attempts, dispatch, registrations):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -64,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--last-run", type=datetime.fromisoformat)
     run.add_argument("--job", choices=JOBS, action="append")
     stm = sub.add_parser("stream", help="run a stream on a checkpoint")
-    stm.add_argument("kind", choices=["dedupe", "throttle", "dispatch"])
+    stm.add_argument("kind", choices=["dedupe", "throttle", "dispatch", "registrations", "invoices"])
     stm.add_argument("--source", required=True, help="folder the request or registration files land in")
     stm.add_argument("--tables", required=True)
     stm.add_argument("--checkpoint", required=True)
@@ -79,8 +85,10 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
     args = parser.parse_args(argv)
-    if args.command == "stream" and args.kind == "dispatch" and (args.now is None) == (args.every is None):
-        parser.error("a dispatch stream takes either --now or --every")
+    if args.command == "stream" and args.kind in SERVICES and args.every is not None:
+        parser.error(f"call {args.kind} from a scheduler at every run")
+    if args.command == "stream" and args.kind == "dispatch" and args.now is None:
+        parser.error("a dispatch stream takes --now; registrations may also arrive before their auction is due")
 
     spark = SparkSession.builder.appName("gavel").getOrCreate()
     if args.command == "run":
@@ -100,20 +108,40 @@ def main(argv: list[str] | None = None) -> None:
         report_functions()[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
 
 
+def _file_registrations(spark: SparkSession, args, store: ReminderStore) -> None:
+    stream = dispatch.registrations_stream(spark, args.source, args.files_per_batch)
+    registrations.file_registrations(stream, store, args.checkpoint)
+
+
+def _file_invoices(spark: SparkSession, args, store: ReminderStore) -> None:
+    stream = source_stream(spark, args.source, "invoice_change", invoices.VERSION_SCHEMA, args.files_per_batch)
+    invoices.file_changes(stream, store, args.checkpoint)
+
+
+# What takes in new rows, what makes the runs that are due, and the jobs these belong to.
+SERVICES = {
+    "registrations": (_file_registrations, registrations.remind_registered, ["registration"]),
+    "invoices": (_file_invoices, invoices.remind_invoiced, list(invoices.JOBS)),
+}
+
+
 def start_stream(spark: SparkSession, args):
     """Start the chosen stream; returns the query (running when a trigger interval is set)."""
     t = Tables.load(spark, args.tables)
+    if args.kind in SERVICES:
+        collect, remind, jobs = SERVICES[args.kind]
+        store = ReminderStore(spark, args.out)
+        now = args.now or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+        if store.last_run(jobs[0]) is None:
+            store.seed_state(args.last_run or now - timedelta(hours=args.interval), args.interval, jobs)
+        collect(spark, args, store)
+        print(f"{args.kind}: {remind(t, store, now)} runs")
+        return None
     if args.kind == "dispatch":
         stream = dispatch.registrations_stream(spark, args.source, args.files_per_batch)
         store = ReminderStore(spark, args.out)
-
-        def clock() -> RunClock:
-            now = args.now or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-            return RunClock(now, args.last_run, args.interval)
-
-        return dispatch.start_dispatch(
-            stream, t, store, args.checkpoint, clock() if args.now else clock, processing_time=args.every
-        )
+        clock = RunClock(args.now, args.last_run, args.interval)
+        return dispatch.start_dispatch(stream, t, store, args.checkpoint, clock, processing_time=args.every)
     stream = attempts.attempts_stream(spark, args.source, args.files_per_batch)
     log = BatchLog(args.out)
     if args.kind == "dedupe":

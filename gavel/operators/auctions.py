@@ -235,6 +235,25 @@ def _floor_div(a, b: int):
     return (a - F.pmod(a, F.lit(b))) / F.lit(b)
 
 
+def due_ranges(
+    t: Tables, first_now: datetime, runs: int, step_hours: int, interval_hours: int, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
+    """For each auction that a series of runs finds due, the first and last of them, ``k_lo`` and ``k_hi``.
+
+    Each run's last run is the run before it.  Run ``k`` (now = first + k
+    steps) holds the anchor when now lies in [anchor - lead, anchor - lead +
+    span], where span is the step for long leads and the lead for short ones.
+    """
+    step = step_hours * HOUR_MICROS
+    a = anchors(t, codes).filter(F.col("anchor_ts").isNotNull() & F.col("lead_hours").isNotNull())
+    long_branch = F.col("lead_hours") > F.lit(interval_hours)
+    span = F.when(long_branch, F.lit(step)).otherwise(F.col("lead_hours").cast("bigint") * HOUR_MICROS)
+    start = micros_between(ts_literal(first_now), "anchor_ts") - F.col("lead_hours").cast("bigint") * HOUR_MICROS
+    k_lo = F.greatest(-_floor_div(-start, step), F.lit(0)).cast("int")
+    k_hi = F.least(_floor_div(start + span, step), F.lit(runs - 1)).cast("int")
+    return a.withColumns({"k_lo": k_lo, "k_hi": k_hi}).filter(F.col("k_lo") <= F.col("k_hi"))
+
+
 def due_auction_schedule(
     t: Tables,
     first_now: datetime = datetime(2024, 1, 15, 13, 0, 0),
@@ -247,23 +266,11 @@ def due_auction_schedule(
     being the run before it (``now - step``).
 
     Instead of pairing every run with every auction, each anchor works out
-    the range of runs whose window holds it: run ``k`` (now = first + k
-    steps) holds the anchor when now lies in [anchor - lead, anchor - lead +
-    span], where span is the step for long leads and the lead for short
-    ones.  The range is exploded into rows, so the work is proportional to
-    the output.
+    the range of runs whose window holds it (see :func:`due_ranges`).  The
+    range is exploded into rows, so the work is proportional to the output.
     """
-    step = step_hours * HOUR_MICROS
-    a = anchors(t, codes).filter(F.col("anchor_ts").isNotNull() & F.col("lead_hours").isNotNull())
     long_branch = F.col("lead_hours") > F.lit(interval_hours)
-    span = F.when(long_branch, F.lit(step)).otherwise(F.col("lead_hours").cast("bigint") * HOUR_MICROS)
-    start = micros_between(ts_literal(first_now), "anchor_ts") - F.col("lead_hours").cast("bigint") * HOUR_MICROS
-    k_lo = F.greatest(-_floor_div(-start, step), F.lit(0)).cast("int")
-    k_hi = F.least(_floor_div(start + span, step), F.lit(runs - 1)).cast("int")
-    ranged = a.select("auction_id", "anchor_ts", "lead_hours", k_lo.alias("k_lo"), k_hi.alias("k_hi")).filter(
-        F.col("k_lo") <= F.col("k_hi")
-    )
-    runs_of = ranged.select(
+    runs_of = due_ranges(t, first_now, runs, step_hours, interval_hours, codes).select(
         "auction_id", "anchor_ts", "lead_hours", F.explode(F.sequence("k_lo", "k_hi")).alias("k")
     ).withColumn("run_ts", shift_hours(ts_literal(first_now), F.col("k") * step_hours))
     # The arithmetic picks the runs; the window rule itself confirms each one.

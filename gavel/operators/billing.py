@@ -16,6 +16,8 @@ counts as zero).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,9 +164,11 @@ def balanced(invoice: DataFrame, auction_parameters: DataFrame) -> DataFrame:
     return d.withColumn("total", total).withColumn("balance", (F.col("total") - F.col("total_payment")).cast(MONEY))
 
 
-def ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+def ledger(t: Tables, codes: Codes = DEFAULT_CODES, keep: Sequence[str] = ()) -> DataFrame:
     """The payment ledger with the invoice number and the bidder's contact kept for records.
 
+    ``keep`` names further columns of the invoices to carry along.
+
     A semi join keeps invoices of an active account; the account and
     parameters sides are tenant-sized, so the planner broadcasts them by
     their measured size.  The bidder join (see :func:`active_bidders`)
@@ -196,6 +200,7 @@ def ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
             "email",
             F.col("cash_discount").alias("_flagged"),
             F.col("rate").alias("_rate"),
+            *keep,
         )
     )
 
@@ -205,9 +210,9 @@ def invoice_ledger(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     return ledger(t, codes).select(*LEDGER_COLUMNS)
 
 
-def outstanding(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+def outstanding(t: Tables, codes: Codes = DEFAULT_CODES, keep: Sequence[str] = ()) -> DataFrame:
     """Ledger rows with a positive balance (NULL, zero and negative drop out)."""
-    return ledger(t, codes).filter(F.col("balance") > 0)
+    return ledger(t, codes, keep).filter(F.col("balance") > 0)
 
 
 def outstanding_invoices(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:

@@ -15,6 +15,7 @@ candidates are made, and the template status is a tenant-sized table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,10 +32,13 @@ CANDIDATES = ["job", "account_id", "user_id", "invoice_id", "auction_id", "ancho
 OUTCOMES = ["job", "account_id", "user_id", "invoice_id", "auction_id", "outcome"]
 
 
-def payment_candidates(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Outstanding invoices as payment candidates under the invoice's account."""
+def payment_candidates(t: Tables, codes: Codes = DEFAULT_CODES, keep: Sequence[str] = ()) -> DataFrame:
+    """Outstanding invoices as payment candidates under the invoice's account.
+
+    ``keep`` names further columns of the invoices to carry along.
+    """
     return (
-        outstanding(t, codes)
+        outstanding(t, codes, keep)
         .select(
             F.lit("payment").alias("job"),
             "account_id",
@@ -45,12 +49,16 @@ def payment_candidates(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
             "username",
             "email",
             F.col("invoice_no").cast("string").alias("doc_no"),
+            *keep,
         )
     )
 
 
-def pickup_candidates(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Invoices awaiting pickup as candidates under the invoice's (not the lot's) account."""
+def pickup_candidates(t: Tables, codes: Codes = DEFAULT_CODES, keep: Sequence[str] = ()) -> DataFrame:
+    """Invoices awaiting pickup as candidates under the invoice's (not the lot's) account.
+
+    ``keep`` names further columns of the invoices to carry along.
+    """
     return (
         awaiting_pickup(t, codes)
         .select(
@@ -63,6 +71,7 @@ def pickup_candidates(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
             "username",
             "email",
             F.col("invoice_no").cast("string").alias("doc_no"),
+            *keep,
         )
     )
 

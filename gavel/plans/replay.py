@@ -144,7 +144,7 @@ def replay_attempt_log(spark: SparkSession, location: str, codes: Codes = DEFAUL
     runs = accepted_runs(t).checkpoint()
     reminded = replay_outcomes(t, runs, codes).filter("outcome = 'queued'").checkpoint()
     last = runs.groupBy("job", "account_id").agg(F.max("run_ts").alias("last_run"))
-    store.upsert("account_state", last, ["job", "account_id"])
+    store.keyed("account_state").upsert(last, ["job", "account_id"])
     return reminded.select(
         "job", "template", "account_id", "user_id", "invoice_id", "auction_id", "anchor_ts", "email", "first_run",
         "last_run", "runs",

@@ -20,7 +20,7 @@ from gavel.operators import auctions, dispatch, schedule
 from gavel.operators.registration import eligible_registrations
 from gavel.plans.jobs import OUTCOME_COLUMNS, run_all, run_job
 from gavel.session import fresh_folder
-from gavel.sinks.store import ReminderStore, messages_of
+from gavel.sinks.store import OUTBOX_SCHEMA, PRIORITY, ReminderStore, messages_of
 from gavel.sources.tables import Tables
 
 MESSAGE_COLUMNS = ["job", "template", "account_id", "user_id", "invoice_id", "auction_id", "email", "priority", "run_ts"]
@@ -136,17 +136,38 @@ def audit_trail(spark: SparkSession, location: str, clock: RunClock = REPORT_RUN
     )
 
 
+def run_orders(requests: DataFrame) -> DataFrame:
+    """Outbox messages that order the runs of accepted requests, one per request."""
+    own = {
+        "message_key": F.sha2(F.concat_ws("|", F.lit("request"), "attempt_id"), 256),
+        "template": F.lit("run_order"),
+        "priority": F.lit(PRIORITY),
+        "run_ts": F.col("new_last_run"),
+        "key_day": F.to_date("new_last_run"),
+    }
+    kept = {c: F.col(c) for c in ("job", "account_id")}
+    return requests.select(
+        *[(own | kept).get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in OUTBOX_SCHEMA.fields if f.name != "commit_id"]
+    )
+
+
 def advance_state(spark: SparkSession, location: str) -> DataFrame:
-    """The stored last run after each scheduler request: requests that ran replace their row of the state before."""
+    """The stored last run after each scheduler request.
+
+    Requests that ran put their run order into the outbox, and only then
+    replace their row of the state before.
+    """
     t = Tables.load(spark, location)
     store = ReminderStore(spark, fresh_folder(spark, "advance-state"))
     before = schedule.with_last_run(t.reminder_attempt).select(
         "attempt_id", "job", "account_id", F.lit(False).alias("ran"), F.col("stored_last_run").alias("new_last_run")
     )
-    store.upsert("attempt_state", before, ["attempt_id"])
-    after = schedule.advance_state(t.reminder_attempt, t.account)
-    store.upsert("attempt_state", after.filter("ran"), ["attempt_id"])
-    return store.snapshot("attempt_state")
+    state = store.keyed("attempt_state")
+    state.upsert(before, ["attempt_id"])
+    ran = schedule.advance_state(t.reminder_attempt, t.account).filter("ran").checkpoint()
+    store.append_outbox(run_orders(ran))
+    state.upsert(ran, ["attempt_id"])
+    return state.read()
 
 
 def registration_runs(

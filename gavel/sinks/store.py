@@ -3,8 +3,8 @@
 A :class:`ReminderStore` is a folder of Parquet tables and a commit log:
 
 ``outbox``
-    Append-only queue of messages, partitioned by job, ``key_day`` (the
-    day of the run time, or of the anchor for registration) and commit.  Each
+    Append-only queue of messages, partitioned by commit, job and
+    ``key_day`` (the day of the run time, or of the anchor for registration).  Each
     message has a ``message_key``
     (SHA-256 of its identity: job, invoice and run time for payment and
     pickup; job, auction, user and anchor for registration).  A message
@@ -33,13 +33,12 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.functions.columns import to_gmt, ts_literal
-from gavel.operators.schedule import replace_by_key
-from gavel.session import hadoop_path
+from gavel.sinks.keyed import KeyedTable
 from gavel.sinks.log import CommitLog, View
 
 OUTBOX_SCHEMA = T.StructType(
@@ -127,7 +126,7 @@ def message_key(job="job", invoice_id="invoice_id", auction_id="auction_id", use
     return F.sha2(F.when(F.col(job) == "registration", by_auction).otherwise(by_invoice), 256)
 
 
-def messages_of(outcomes: DataFrame, commit_id: str | None = None) -> DataFrame:
+def messages_of(outcomes: DataFrame) -> DataFrame:
     """Outbox rows for the queued candidates of classified outcomes (one per key)."""
     queued = outcomes.filter(F.col("outcome").isin("queued", "created"))
     return (
@@ -144,7 +143,6 @@ def messages_of(outcomes: DataFrame, commit_id: str | None = None) -> DataFrame:
             F.lit(PRIORITY).alias("priority"),
             "run_ts",
             F.struct("username", "doc_no").alias("context"),
-            F.lit(commit_id).cast("string").alias("commit_id"),
             F.to_date(F.when(F.col("job") == "registration", F.col("anchor_ts")).otherwise(F.col("run_ts"))).alias(
                 "key_day"
             ),
@@ -161,8 +159,8 @@ def audit_records(outcomes: DataFrame) -> DataFrame:
 
 
 _TAG = "%Y%m%dT%H%M%S%f"
-# So many files are picked by a filter; more by a join.
-_FILTERED = 500
+# So many writers' folders are read one by one; of more, the whole table is.
+_LISTED = 500
 
 
 def run_tag(now: datetime) -> str:
@@ -186,24 +184,30 @@ class ReminderStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _counting(self, table: str, schema: T.StructType, key: Column, names: Iterable[str]) -> DataFrame:
-        """The rows of ``table`` whose ``key``, made of partition columns, is one of ``names``."""
-        names = list(names)
-        if not names:
+    def _write(self, rows: DataFrame, table: str, writer: str, partitions: list[str]) -> str:
+        """Add rows to ``table`` in a folder of their own, so that writers don't meet; returns the writer's id."""
+        own = uuid.uuid4().hex
+        rows.write.partitionBy(*partitions).parquet(f"{self.path(table)}/{writer}={own}")
+        return own
+
+    def _counting(self, table: str, schema: T.StructType, writer: str, ids: Iterable[str]) -> DataFrame:
+        """The rows of ``table`` by the writers with the given ids."""
+        ids, path = sorted(set(ids)), self.path(table)
+        if not ids:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
-        if len(names) <= _FILTERED:
-            return rows.filter(key.isin(names))
-        known = self.spark.createDataFrame([(n,) for n in names], "counting string")
-        return rows.join(known, key == known["counting"], "left_semi")
+        reader = self.spark.read.schema(schema).option("basePath", path)
+        if len(ids) <= _LISTED:
+            return reader.parquet(*[f"{path}/{writer}={own}" for own in ids])
+        known = self.spark.createDataFrame([(own,) for own in ids], f"{writer} string")
+        return reader.parquet(path).join(known, writer, "left_semi")
 
     # -- outbox ----------------------------------------------------------------
     def outbox(self, view: View | None = None) -> DataFrame:
         """All outbox messages, or those of an earlier ``view`` of the log."""
         view = self.log.view() if view is None else view
-        return self._counting("outbox", OUTBOX_SCHEMA, F.col("commit_id"), view.get("outbox", {}))
+        return self._counting("outbox", OUTBOX_SCHEMA, "commit_id", view.get("outbox", {}))
 
-    def _unsent(self, messages: DataFrame, view: View) -> str | None:
+    def _unsent(self, messages: DataFrame, view: View) -> str:
         """Write the messages whose key the outbox of ``view`` doesn't hold; returns their commit id.
 
         A key fixes the job and the day of its run time (payment, pickup) or
@@ -212,8 +216,7 @@ class ReminderStore:
         -- are read to find messages already sent; the cost of the check
         follows the run, not the outbox's history.
         """
-        commit_id = uuid.uuid4().hex
-        fresh = messages.withColumn("commit_id", F.lit(commit_id)).dropDuplicates(["message_key"])
+        fresh = messages.dropDuplicates(["message_key"])
         if view.get("outbox"):
             touched = [(r["job"], r["key_day"]) for r in fresh.select("job", "key_day").distinct().collect()]
             if touched:
@@ -223,13 +226,9 @@ class ReminderStore:
                     where = cond if where is None else where | cond
                 sent = self.outbox(view).filter(where).select("message_key")
                 fresh = fresh.join(sent, "message_key", "left_anti")
-        (
-            fresh.select(*OUTBOX_SCHEMA.fieldNames())
-            .write.mode("append")
-            .partitionBy("job", "key_day", "commit_id")
-            .parquet(self.path("outbox"))
-        )
-        return commit_id
+        columns = [c for c in OUTBOX_SCHEMA.fieldNames() if c != "commit_id"]
+        partitions = ["job", "key_day"]
+        return self._write(fresh.select(*columns).hint("rebalance", *partitions), "outbox", "commit_id", partitions)
 
     def append_outbox(self, messages: DataFrame) -> str:
         """Append messages whose key the outbox does not hold; returns the commit id.
@@ -264,8 +263,7 @@ class ReminderStore:
                 return None
             after = (left, set(view.get("outbox", {})))
             if written.get("after") != after:
-                names = [f"{run_name(job, now)}/{attempt}" for job in left]
-                records = self._records("audit", AUDIT_SCHEMA, names)
+                records = self._records("audit", AUDIT_SCHEMA, {run_name(job, now): attempt for job in left})
                 written.update(after=after, id=self._unsent(messages_of(records), view))
             runs = {run_name(job, now): attempt for job in left}
             return {
@@ -279,18 +277,19 @@ class ReminderStore:
     # -- audit and statistics --------------------------------------------------
     def _write_records(self, rows: DataFrame, table: str, job_key: str | None, now: datetime) -> str:
         """Add rows to ``table`` under a new attempt, whose id is returned; they don't count yet."""
-        attempt = uuid.uuid4().hex
         key = F.col("job") if job_key is None else F.lit(job_key)
-        (
-            rows.withColumns({"job_key": key, "run_key": F.lit(run_tag(now)), "attempt": F.lit(attempt)})
-            .write.mode("append")
-            .partitionBy("job_key", "run_key", "attempt")
-            .parquet(self.path(table))
-        )
-        return attempt
-
-    def _records(self, table: str, schema: T.StructType, names: Iterable[str]) -> DataFrame:
-        return self._counting(table, schema, F.concat_ws("/", "job_key", "run_key", "attempt"), names)
+        rows = rows.withColumns({"job_key": key, "run_key": F.lit(run_tag(now))})
+        return self._write(rows, table, "attempt", ["job_key", "run_key"])
+
+    def _records(self, table: str, schema: T.StructType, runs: dict[str, str]) -> DataFrame:
+        """What the given attempts wrote on their runs."""
+        rows = self._counting(table, schema, "attempt", runs.values())
+        if len(runs) > _LISTED:
+            known = self.spark.createDataFrame(list(runs.items()), "run string, attempt string")
+            run = F.concat_ws("/", "job_key", "run_key")
+            return rows.join(known, (run == known["run"]) & (rows["attempt"] == known["attempt"]), "left_semi")
+        names = [f"{run}/{attempt}" for run, attempt in runs.items()]
+        return rows.filter(F.concat_ws("/", "job_key", "run_key", "attempt").isin(names))
 
     def write_audit(
         self, outcomes: DataFrame, job_key: str | None, now: datetime, jobs: list[str] | None = None
@@ -306,12 +305,12 @@ class ReminderStore:
         return attempt
 
     def audit(self, job_key: str | None = None, now: datetime | None = None) -> DataFrame:
-        names = [
-            f"{run}/{attempt}"
+        runs = {
+            run: attempt
             for run, attempt in self.log.view().get("audit", {}).items()
             if job_key in (None, run.split("/")[0]) and (now is None or run.endswith("/" + run_tag(now)))
-        ]
-        return self._records("audit", AUDIT_SCHEMA, names).select(*AUDIT_COLUMNS)
+        }
+        return self._records("audit", AUDIT_SCHEMA, runs).select(*AUDIT_COLUMNS)
 
     def write_stats(self, stats: DataFrame, jobs: list[str], now: datetime, ran: bool = True) -> None:
         """Write the statistics of a run of ``jobs``.
@@ -338,8 +337,7 @@ class ReminderStore:
         self.log.update(change)
 
     def stats(self) -> DataFrame:
-        names = [f"{run}/{attempt}" for run, attempt in self.log.view().get("stats", {}).items()]
-        return self._records("stats", STATS_SCHEMA, names).select(*STATS_COLUMNS)
+        return self._records("stats", STATS_SCHEMA, self.log.view().get("stats", {})).select(*STATS_COLUMNS)
 
     def finished(self, now: datetime) -> set[str]:
         """The jobs whose run at ``now`` is complete."""
@@ -353,37 +351,22 @@ class ReminderStore:
             found.setdefault(datetime.strptime(tag, _TAG), []).append(job)
         return dict(sorted(found.items()))
 
+    def reconciled(self) -> DataFrame:
+        """Every audit record with ``messages``, how many the outbox holds for it: 1 if it says so, else 0."""
+        identity = ["job", "invoice_id", "auction_id", "user_id"]
+        keys = [F.coalesce(c, F.lit(-1)).alias(f"_{c}") for c in identity[1:]]
+        sent = self.outbox().groupBy("job", *keys).agg(F.count(F.lit(1)).alias("messages"))
+        return (
+            self.audit()
+            .select("*", *keys)
+            .join(sent, ["job", *[f"_{c}" for c in identity[1:]]], "left")
+            .select(*AUDIT_COLUMNS, F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"))
+        )
+
     # -- state -----------------------------------------------------------------
-    def snapshot(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The latest snapshot of a keyed table (empty with ``schema`` when never written)."""
-        version, _ = self._versions(table)
-        if not version:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path(table)}/version={version}")
-
-    def _versions(self, table: str) -> tuple[int, int]:
-        """Numbers of the newest finished snapshot and of the newest one begun; 0 for none."""
-        files, folder = hadoop_path(self.spark, self.path(table))
-        if not files.exists(folder):
-            return 0, 0
-        names = [status.getPath().getName() for status in files.listStatus(folder)]
-        begun = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
-        marks = ((v, hadoop_path(self.spark, f"{self.path(table)}/version={v}/_SUCCESS")[1]) for v in begun)
-        return next((v for v, mark in marks if files.exists(mark)), 0), max(begun, default=0)
-
-    def _write_snapshot(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path(table)}/version={self._versions(table)[1] + 1}")
-
-    def upsert(self, table: str, updates: DataFrame, key: list[str]) -> None:
-        """Write a new snapshot of ``table``: the latest one with ``updates`` replacing rows by ``key``.
-
-        Every snapshot is a folder of its own that counts once its write has
-        finished, so a stop during the write leaves the previous one current.
-        """
-        if self._versions(table)[0]:
-            current = self.snapshot(table)
-            updates = replace_by_key(current, updates.select(*current.columns), key)
-        self._write_snapshot(table, updates)
+    def keyed(self, table: str) -> KeyedTable:
+        """A table of this store whose rows are replaced by key."""
+        return KeyedTable(self.spark, self.path(table))
 
     def state(self) -> DataFrame:
         """The stored last run and interval: one row per job."""

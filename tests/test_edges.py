@@ -409,26 +409,21 @@ def test_duplicate_parameters_fail_for_auctions(spark):
         auctions.due_live_auctions(t).collect()
 
 
-def test_upsert_replaces_keeps_and_adds_and_ignores_an_unfinished_snapshot(spark):
-    import os
-
-    store = ReminderStore(spark, fresh_folder(spark, "test-upsert"))
+def test_upsert_replaces_keeps_and_adds_and_ignores_an_unfinished_write(spark):
+    table = ReminderStore(spark, fresh_folder(spark, "test-upsert")).keyed("t")
 
     def rows(*pairs):
         return spark.createDataFrame(pairs, "k bigint, v string")
 
-    store.upsert("t", rows((1, "a"), (2, "b")), ["k"])
-    store.upsert("t", rows((2, "new"), (3, "c")), ["k"])
+    table.upsert(rows((1, "a"), (2, "b")), ["k"])
+    table.upsert(rows((2, "new"), (3, "c")), ["k"])
     want = [(1, "a"), (2, "new"), (3, "c")]
-    assert sorted(map(tuple, store.snapshot("t").collect())) == want
-    # what a write that stopped half-way leaves: files, but no mark that it finished
-    rows((9, "x")).coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        store.path("t") + "/version=3"
-    )
-    assert not os.path.exists(store.path("t").removeprefix("file:") + "/version=3/_SUCCESS")
-    assert sorted(map(tuple, store.snapshot("t").collect())) == want
-    store.upsert("t", rows((1, "z")), ["k"])
-    assert sorted(map(tuple, store.snapshot("t").collect())) == [(1, "z"), (2, "new"), (3, "c")]
+    assert sorted(map(tuple, table.read().collect())) == want
+    # what a write that stopped half-way leaves: files that no log entry names
+    table._write(rows((9, "x"), (1, "x")).withColumn("bucket", table._bucket(["k"])))
+    assert sorted(map(tuple, table.read().collect())) == want
+    table.upsert(rows((1, "z")), ["k"])
+    assert sorted(map(tuple, table.read().collect())) == [(1, "z"), (2, "new"), (3, "c")]
 
 
 def test_registrations_are_not_shuffled_by_auction_while_few_are_due(spark, sf001, monkeypatch):
