@@ -11,12 +11,14 @@ agree on a candidate before its sets are compared.  All orders put tokens
 that many documents contain last, so that a common line seldom makes a
 candidate.
 
-Equal sets are one node throughout, whatever their number.  Near copies
-mostly begin with the same token in any order, so every node is first compared
-with one partner for each order.  Pairs inside a component found this way need
-no comparison: a large group of near copies costs a few comparisons for each
-member, not their square.  Before two texts meet, sketches give a lower bound of
-how much the sets differ: 512 bits inside the join, then a bit for each shingle.
+Equal sets are one node throughout, whatever their number.  Before two texts
+meet, sketches give a lower bound of how much the sets differ: 512 bits inside
+the join, then a bit for each shingle.
+
+Pairs inside a component need no comparison.  So before all pairs that share a
+token are listed, every node is compared with one likely partner, the closest
+by its sketch, for a few rounds.  Near copies find each other this way, and a
+large group of them costs a few comparisons for each member, not their square.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ from gavel.llm.text import mix, shingles
 # A token in this part of the documents or more goes to the end of every order.
 COMMON_SHARE = 1 / 4000
 _BLOCK = 4_000_000
+# Rounds of comparing each node with one partner, before all remaining pairs are.
+ROUNDS = 3
 _ORDERS = mix(np.arange(8, dtype=np.uint64))
 
 
@@ -48,7 +52,7 @@ def _node(tokens: np.ndarray) -> int:
 
 def _prefix(tokens: np.ndarray, common: np.ndarray, percent: int, order: int) -> np.ndarray:
     """The tokens of which a set of the wanted similarity must share one, under one of the orders."""
-    keep = len(tokens) - -(-len(tokens) * percent // 100) + 1
+    keep = _prefix_length(len(tokens), percent)
     rank = mix(tokens ^ _ORDERS[order]) >> np.uint64(1)
     if len(common):
         at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -94,13 +98,16 @@ def _profiles(size: int):
 
 def _postings(size: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()  # a task sends a set once, however many copies it meets
         for batch in batches:
             tokens, nodes = [np.empty(0, np.uint64)], []
             for text in batch["text"]:
                 found = shingles(text, size)
-                if len(found):
+                node = _node(found) if len(found) else None
+                if node is not None and node not in seen:
+                    seen.add(node)
                     tokens.append(_prefix(found, common, percent, 0))
-                    nodes.append(_node(found))
+                    nodes.append(node)
             yield pd.DataFrame(
                 {
                     "token": np.concatenate(tokens).view(np.int64),
@@ -111,17 +118,43 @@ def _postings(size: int, percent: int, common: np.ndarray):
     return run
 
 
+def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of sorted postings, each one once and only those whose token has several.
+
+    The first and last posting of a partition stay in any case, since the
+    partition next to it may have the token too.
+    """
+    token, node, kept = np.empty(0, np.int64), np.empty(0, np.int64), True
+    for batch in batches:
+        token = np.concatenate([token, batch["token"].to_numpy()])
+        node = np.concatenate([node, batch["node"].to_numpy()])
+        if not len(token):
+            continue
+        new = np.concatenate([[True], (token[1:] != token[:-1]) | (node[1:] != node[:-1])])
+        token, node = token[new], node[new]
+        same = token[1:] == token[:-1]
+        keep = np.concatenate([[kept], same]) | np.concatenate([same, [False]])
+        yield pd.DataFrame({"token": token[:-1][keep[:-1]], "node": node[:-1][keep[:-1]]})
+        # the last posting waits for what follows it
+        token, node, kept = token[-1:], node[-1:], bool(keep[-1])
+    yield pd.DataFrame({"token": token, "node": node})
+
+
 def _sketch(tokens: np.ndarray, cells: int) -> np.ndarray:
     """The parity of the number of tokens in each cell, for a power of two of them."""
     odd = np.bincount((mix(tokens) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(bool))
 
 
-def _may_link(percent: int, a: str, b: str) -> Column:
-    """Whether two sets may be similar: they differ by at least as many tokens as their sketches have cells."""
-    apart = sum(F.bit_count(F.col(f"sketch{a}")[i].bitwiseXOR(F.col(f"sketch{b}")[i])) for i in range(8))
-    n, m = F.col(f"n{a}"), F.col(f"n{b}")
-    return ((100 + percent) * apart <= (100 - percent) * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+def _apart() -> Column:
+    """By how many tokens the sets of a pair differ at least: the cells in which their sketches do."""
+    return sum(F.bit_count(F.col("sketcha")[i].bitwiseXOR(F.col("sketchb")[i])) for i in range(8))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the sets of a pair may be similar."""
+    n, m = F.col("na"), F.col("nb")
+    return ((100 + percent) * _apart() <= (100 - percent) * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
 
 def _close(percent: int):
@@ -140,18 +173,23 @@ def _close(percent: int):
     return run
 
 
-def _named(size: int):
+def _prefix_length(n: int, percent: int) -> int:
+    return n - -(-n * percent // 100) + 1
+
+
+def _named(size: int, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, node in zip(batch["text"], batch["node"]):
+            for text, node, known in zip(batch["text"], batch["node"], batch["known"]):
                 tokens = shingles(text, size)
                 if len(tokens) and _node(tokens) == node:
                     firsts = [int(tokens[mix(tokens ^ o).argmin()].view(np.int64)) for o in _ORDERS]
                     short = _sketch(tokens, 512).view(np.int64).tolist()
                     long = _sketch(tokens, 1 << max(9, len(tokens).bit_length())).tobytes()
-                    rows.append((node, text, len(tokens), short, long, firsts))
-            yield pd.DataFrame(rows, columns=["node", "text", "n", "sketch", "long", "firsts"])
+                    alone = _prefix_length(len(tokens), percent) - known
+                    rows.append((node, text, len(tokens), alone, short, long, firsts))
+            yield pd.DataFrame(rows, columns=["node", "text", "n", "alone", "sketch", "long", "firsts"])
 
     return run
 
@@ -198,17 +236,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     common = np.sort(np.array([r.token for r in often.collect()], dtype=np.int64).view(np.uint64))
 
     postings = docs.mapInPandas(_postings(size, percent, common), "token long, node long")
-    tokens = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    # as a table of its own it lets the join split a token that very many documents share
-    tokens = written(tokens.select("token"), "tokens")
-    shared = written(postings.join(tokens, "token").distinct(), "postings")
+    # dealt by range, so that a token of very many documents is split over tasks
+    dealt = postings.repartitionByRange("token", "node").sortWithinPartitions("token", "node")
+    shared = written(dealt.mapInPandas(_repeated, "token long, node long"), "postings")
 
     nodes = profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"))
+    asked = shared.groupBy("node").agg(F.count(F.lit(1)).alias("known"))
     texts = written(
-        docs.join(
-            nodes.join(shared.select("node").distinct(), "node", "left_semi").withColumnRenamed("first", "doc_id"),
-            "doc_id",
-        ).mapInPandas(_named(size), "node long, text string, n int, sketch array<long>, long binary, firsts array<long>"),
+        docs.join(nodes.join(asked, "node").withColumnRenamed("first", "doc_id"), "doc_id").mapInPandas(
+            _named(size, percent),
+            "node long, text string, n int, alone int, sketch array<long>, long binary, firsts array<long>",
+        ),
         "texts",
     )
 
@@ -221,15 +259,46 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         close = both(pairs, "long", "n").mapInPandas(_close(percent), "a long, b long")
         return both(close, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
 
-    firsts = texts.select("node", F.posexplode("firsts").alias("order", "token"))
-    lows = firsts.groupBy("order", "token").agg(F.min("node").alias("b"))
-    partners = firsts.join(lows, ["order", "token"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    partners = both(partners, "sketch", "n").where(_may_link(percent, "a", "b")).select("a", "b")
-    near = links(partners).checkpoint()
-    rooted = shared.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_tokens = rooted.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
+    def closest(pairs: DataFrame) -> DataFrame:
+        """One partner ``b`` for each ``a``."""
+        likely = both(pairs.distinct(), "sketch", "n").where(_may_link(percent))
+        return likely.groupBy("a").agg(F.min_by("b", F.struct(_apart(), "b")).alias("b"))
+
+    # near copies of one text link with that text more surely than with each other: it has the fewest tokens for itself
+    model = F.min_by("node", F.struct("alone", "node")).alias("b")
+    firsts = texts.select("node", "alone", F.posexplode("firsts").alias("order", "token"))
+    partners = firsts.join(firsts.groupBy("order", "token").agg(model), ["order", "token"]).where("node <> b")
+    partners = partners.select(F.col("node").alias("a"), "b")
+    near = links(closest(partners)).checkpoint()
+    open_ = shared.join(texts.select("node", "alone"), "node")
+    for _ in range(ROUNDS):
+        rooted = open_.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        several = rooted.groupBy("token").agg(
+            F.min("root").alias("x"), F.max("root").alias("y"), F.min_by("root", F.struct("alone", "node")).alias("own"), model
+        )
+        several = several.where("x < y").select("token", "own", "b")
+        rooted = written(rooted.join(several, "token"), "open-postings")
+        open_ = rooted.select("token", "node", "alone")
+        found = links(closest(rooted.where("root <> own").select(F.col("node").alias("a"), "b"))).checkpoint()
+        near = near.union(found)
+        if found.isEmpty():
+            break
+    rooted = open_.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # tokens of one passage mostly stand in the same sets, and one of them gives all the pairs
+    several = (
+        rooted.groupBy("token")
+        .agg(
+            F.min("root").alias("x"),
+            F.max("root").alias("y"),
+            F.count(F.lit(1)).alias("sets"),
+            F.bit_xor(F.xxhash64("node")).alias("which"),
+        )
+        .where("x < y")
+        .groupBy("x", "y", "sets", "which")
+        .agg(F.min("token").alias("token"))
+    )
     left = (
-        rooted.join(open_tokens, "token", "left_semi")
+        rooted.join(several, "token", "left_semi")
         .select("token", "node", "root")
         .join(texts.select("node", "n", "sketch"), "node")
         .select("token", *[F.col(c).alias(f"{c}a") for c in ("node", "root", "n", "sketch")])
@@ -237,7 +306,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     right = left.toDF("token", "nodeb", "rootb", "nb", "sketchb")
     apart = (F.col("nodea") < F.col("nodeb")) & (F.col("roota") != F.col("rootb"))
     rest = (
-        left.join(right, (left["token"] == right["token"]) & apart & _may_link(percent, "a", "b"))
+        left.join(right, (left["token"] == right["token"]) & apart & _may_link(percent))
         .select(F.col("nodea").alias("a"), F.col("nodeb").alias("b"))
         .distinct()
     )
