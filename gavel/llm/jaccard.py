@@ -12,12 +12,12 @@ that many documents contain last, so that a common line seldom makes a
 candidate.
 
 Equal sets are one node throughout, whatever their number.  Before two texts
-meet, sketches give a lower bound of how much the sets differ: 512 bits inside
-the join, then a bit for each shingle.
+meet, sketches of a bit or more for each shingle give a lower bound of how much
+the sets differ.
 
 Pairs inside a component need no comparison.  So before all pairs that share a
 token are listed, every node is compared with one likely partner, the closest
-by its sketch, for a few rounds.  Near copies find each other this way, and a
+by its sketch, for some rounds.  Near copies find each other this way, and a
 large group of them costs a few comparisons for each member, not their square.
 """
 
@@ -41,7 +41,7 @@ from gavel.llm.text import mix, shingles
 COMMON_SHARE = 1 / 4000
 _BLOCK = 4_000_000
 # Rounds of comparing each node with one partner, before all remaining pairs are.
-ROUNDS = 3
+ROUNDS = 1
 _ORDERS = mix(np.arange(8, dtype=np.uint64))
 
 
@@ -148,29 +148,23 @@ def _sketch(tokens: np.ndarray, cells: int) -> np.ndarray:
 
 def _apart() -> Column:
     """By how many tokens the sets of a pair differ at least: the cells in which their sketches do."""
-    return sum(F.bit_count(F.col("sketcha")[i].bitwiseXOR(F.col("sketchb")[i])) for i in range(8))
+    a, b = F.col("sketcha"), F.col("sketchb")
+
+    def folded(sketch: Column, size: Column) -> Column:
+        # sets that may be similar have sketches of the same length or twice as long
+        halves = F.zip_with(F.slice(sketch, 1, size), F.slice(sketch, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > size, halves).otherwise(sketch)
+
+    size = F.least(F.size(a), F.size(b))
+    cells = F.zip_with(folded(a, size), folded(b, size), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    short = sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(8))
+    return F.when(F.size(a) + F.size(b) == 16, short).otherwise(F.aggregate(cells, F.lit(0), lambda n, x: n + x))
 
 
 def _may_link(percent: int) -> Column:
     """Whether the sets of a pair may be similar."""
     n, m = F.col("na"), F.col("nb")
-    return ((100 + percent) * _apart() <= (100 - percent) * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
-
-
-def _close(percent: int):
-    """Keep the pairs that their long sketches, folded to the shorter one's length, don't rule out."""
-
-    def possible(a: bytes, b: bytes, n: int, m: int) -> bool:
-        size = min(len(a), len(b))
-        x, y = (np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, size), axis=0) for s in (a, b))
-        return (100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * (n + m)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            columns = (batch[c] for c in ("longa", "longb", "na", "nb"))
-            yield batch.loc[[possible(*row) for row in zip(*columns)], ["a", "b"]]
-
-    return run
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * _apart() <= (100 - percent) * (n + m))
 
 
 def _prefix_length(n: int, percent: int) -> int:
@@ -185,11 +179,10 @@ def _named(size: int, percent: int):
                 tokens = shingles(text, size)
                 if len(tokens) and _node(tokens) == node:
                     firsts = [int(tokens[mix(tokens ^ o).argmin()].view(np.int64)) for o in _ORDERS]
-                    short = _sketch(tokens, 512).view(np.int64).tolist()
-                    long = _sketch(tokens, 1 << max(9, len(tokens).bit_length())).tobytes()
+                    sketch = _sketch(tokens, 1 << max(9, len(tokens).bit_length())).view(np.int64).tolist()
                     alone = _prefix_length(len(tokens), percent) - known
-                    rows.append((node, text, len(tokens), alone, short, long, firsts))
-            yield pd.DataFrame(rows, columns=["node", "text", "n", "alone", "sketch", "long", "firsts"])
+                    rows.append((node, text, len(tokens), alone, sketch, firsts))
+            yield pd.DataFrame(rows, columns=["node", "text", "n", "alone", "sketch", "firsts"])
 
     return run
 
@@ -245,7 +238,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     texts = written(
         docs.join(nodes.join(asked, "node").withColumnRenamed("first", "doc_id"), "doc_id").mapInPandas(
             _named(size, percent),
-            "node long, text string, n int, alone int, sketch array<long>, long binary, firsts array<long>",
+            "node long, text string, n int, alone int, sketch array<long>, firsts array<long>",
         ),
         "texts",
     )
@@ -256,8 +249,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         return pairs
 
     def links(pairs: DataFrame) -> DataFrame:
-        close = both(pairs, "long", "n").mapInPandas(_close(percent), "a long, b long")
-        return both(close, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
+        return both(pairs, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
 
     def closest(pairs: DataFrame) -> DataFrame:
         """One partner ``b`` for each ``a``."""
