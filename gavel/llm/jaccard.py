@@ -52,7 +52,7 @@ def _node(tokens: np.ndarray) -> int:
 
 def _prefix(tokens: np.ndarray, common: np.ndarray, percent: int, order: int) -> np.ndarray:
     """The tokens of which a set of the wanted similarity must share one, under one of the orders."""
-    keep = _prefix_length(len(tokens), percent)
+    keep = len(tokens) - -(-len(tokens) * percent // 100) + 1
     rank = mix(tokens ^ _ORDERS[order]) >> np.uint64(1)
     if len(common):
         at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -79,6 +79,8 @@ def _profiles(size: int):
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(s) for s in sets],
                     "node": pd.array([_node(s) if len(s) else None for s in sets], dtype="Int64"),
+                    "sketch": [_sketch(s) if len(s) else None for s in sets],
+                    "firsts": [[_first(s, order) for order in _ORDERS] if len(s) else None for s in sets],
                 }
             )
             held += [s for s in sets if len(s)]
@@ -90,8 +92,11 @@ def _profiles(size: int):
             yield _frequent(held)
 
     def aligned(batches):
+        numbers = ["doc_id", "n_shingles", "node", "token", "docs"]
         for frame in run(batches):
-            yield frame.reindex(columns=["doc_id", "n_shingles", "node", "token", "docs"]).astype("Int64")
+            frame = frame.reindex(columns=[*numbers, "sketch", "firsts"]).astype(dict.fromkeys(numbers, "Int64"))
+            lists = frame[["sketch", "firsts"]].astype(object)
+            yield frame.assign(**lists.where(lists.notna(), None))
 
     return aligned
 
@@ -140,10 +145,15 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"token": token, "node": node})
 
 
-def _sketch(tokens: np.ndarray, cells: int) -> np.ndarray:
-    """The parity of the number of tokens in each cell, for a power of two of them."""
+def _sketch(tokens: np.ndarray) -> list[int]:
+    """The parity of the number of tokens in each cell, for a power of two of them, at least as many as tokens."""
+    cells = 1 << max(9, len(tokens).bit_length())
     odd = np.bincount((mix(tokens) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
-    return np.packbits(odd.astype(bool))
+    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
+def _first(tokens: np.ndarray, order: np.uint64) -> int:
+    return int(tokens[mix(tokens ^ order).argmin()].view(np.int64))
 
 
 def _apart() -> Column:
@@ -167,22 +177,14 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * _apart() <= (100 - percent) * (n + m))
 
 
-def _prefix_length(n: int, percent: int) -> int:
-    return n - -(-n * percent // 100) + 1
-
+def _of_node(size: int):
+    """Keep the rows whose text has the set that the row names."""
 
-def _named(size: int, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text, node, known in zip(batch["text"], batch["node"], batch["known"]):
-                tokens = shingles(text, size)
-                if len(tokens) and _node(tokens) == node:
-                    firsts = [int(tokens[mix(tokens ^ o).argmin()].view(np.int64)) for o in _ORDERS]
-                    sketch = _sketch(tokens, 1 << max(9, len(tokens).bit_length())).view(np.int64).tolist()
-                    alone = _prefix_length(len(tokens), percent) - known
-                    rows.append((node, text, len(tokens), alone, sketch, firsts))
-            yield pd.DataFrame(rows, columns=["node", "text", "n", "alone", "sketch", "firsts"])
+            sets = (shingles(text, size) for text in batch["text"])
+            right = [len(s) > 0 and _node(s) == node for s, node in zip(sets, batch["node"])]
+            yield batch.loc[right, ["node", "text"]]
 
     return run
 
@@ -220,7 +222,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     found = written(
-        docs.mapInPandas(_profiles(size), "doc_id long, n_shingles long, node long, token long, docs long"), "profiles"
+        docs.mapInPandas(
+            _profiles(size),
+            "doc_id long, n_shingles long, node long, token long, docs long, sketch array<long>, firsts array<long>",
+        ),
+        "profiles",
     )
     profiles = found.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "node")
     least = profiles.count() * COMMON_SHARE
@@ -234,35 +240,44 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     shared = written(dealt.mapInPandas(_repeated, "token long, node long"), "postings")
 
     nodes = profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"))
-    asked = shared.groupBy("node").agg(F.count(F.lit(1)).alias("known"))
-    texts = written(
-        docs.join(nodes.join(asked, "node").withColumnRenamed("first", "doc_id"), "doc_id").mapInPandas(
-            _named(size, percent),
-            "node long, text string, n int, alone int, sketch array<long>, firsts array<long>",
-        ),
-        "texts",
+    # each set with the number of its prefix tokens that no other set has there
+    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    sets = written(
+        found.where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.min_by(F.struct(F.col("n_shingles").alias("n"), "sketch", "firsts", "doc_id"), "doc_id").alias("set"))
+        .select("node", "set.*")
+        .join(shared.groupBy("node").agg(F.count(F.lit(1)).alias("known")), "node")
+        .select("node", "doc_id", "n", "sketch", "firsts", (length - F.col("known")).alias("alone")),
+        "sets",
     )
 
-    def both(pairs: DataFrame, *names: str) -> DataFrame:
+    def both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
         for k in "ab":
-            pairs = pairs.join(texts.select(F.col("node").alias(k), *[F.col(c).alias(c + k) for c in names]), k)
+            pairs = pairs.join(table.select(F.col("node").alias(k), *[F.col(c).alias(c + k) for c in names]), k)
         return pairs
 
     def links(pairs: DataFrame) -> DataFrame:
-        return both(pairs, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
+        # as a table its size is known, and if it is small the documents need no shuffle
+        pairs = written(pairs, "pairs")
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        asked = written(asked.join(sets.select("node", "doc_id"), "node"), "asked")
+        texts = docs.join(asked, "doc_id").mapInPandas(_of_node(size), "node long, text string")
+        texts = written(texts.groupBy("node").agg(F.min("text").alias("text")), "texts")
+        return both(pairs, texts, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
 
     def closest(pairs: DataFrame) -> DataFrame:
         """One partner ``b`` for each ``a``."""
-        likely = both(pairs.distinct(), "sketch", "n").where(_may_link(percent))
+        likely = both(pairs.distinct(), sets, "sketch", "n").where(_may_link(percent))
         return likely.groupBy("a").agg(F.min_by("b", F.struct(_apart(), "b")).alias("b"))
 
     # near copies of one text link with that text more surely than with each other: it has the fewest tokens for itself
     model = F.min_by("node", F.struct("alone", "node")).alias("b")
-    firsts = texts.select("node", "alone", F.posexplode("firsts").alias("order", "token"))
+    firsts = sets.select("node", "alone", F.posexplode("firsts").alias("order", "token"))
     partners = firsts.join(firsts.groupBy("order", "token").agg(model), ["order", "token"]).where("node <> b")
     partners = partners.select(F.col("node").alias("a"), "b")
     near = links(closest(partners)).checkpoint()
-    open_ = shared.join(texts.select("node", "alone"), "node")
+    open_ = shared.join(sets.select("node", "alone"), "node")
     for _ in range(ROUNDS):
         rooted = open_.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
         several = rooted.groupBy("token").agg(
@@ -292,7 +307,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     left = (
         rooted.join(several, "token", "left_semi")
         .select("token", "node", "root")
-        .join(texts.select("node", "n", "sketch"), "node")
+        .join(sets.select("node", "n", "sketch"), "node")
         .select("token", *[F.col(c).alias(f"{c}a") for c in ("node", "root", "n", "sketch")])
     )
     right = left.toDF("token", "nodeb", "rootb", "nb", "sketchb")
