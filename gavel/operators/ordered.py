@@ -77,3 +77,37 @@ def previous_value(
         .withColumn(name, F.coalesce("_lag", "_carry"))
         .drop("_pid", "_lag", "_carry")
     )
+
+
+def following_value(
+    df: DataFrame, key: list[str], order: list[str], value: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the first ``value`` that isn't NULL among the later rows of the same key in ``order``."""
+    fixed = _placed(df, key + order, partitions)
+    seg = key + ["_pid"]
+    # read backwards, since a frame up to the end would be gone through again for every row
+    later = Window.partitionBy(*seg).orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    inside = fixed.withColumn("_next", F.last(value, ignorenulls=True).over(later))
+    heads = fixed.where(F.col(value).isNotNull()).groupBy(*seg).agg(F.min_by(F.col(value), F.struct(*order)).alias("_head"))
+    beyond = Window.partitionBy(*key).orderBy(F.desc("_pid")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        fixed.select(*seg)
+        .distinct()
+        .join(heads, seg, "left")
+        .select(*seg, F.last("_head", ignorenulls=True).over(beyond).alias("_carry"))
+    )
+    return inside.join(carry, seg).withColumn(name, F.coalesce("_next", "_carry")).drop("_pid", "_next", "_carry")
+
+
+def earlier_maximum(
+    df: DataFrame, key: list[str], order: list[str], value: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the earlier rows of the same key in ``order`` (NULL for the first)."""
+    fixed = _placed(df, key + order, partitions)
+    seg = key + ["_pid"]
+    before = Window.partitionBy(*seg).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = fixed.withColumn("_most", F.max(value).over(before))
+    above = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    most = fixed.groupBy(*seg).agg(F.max(value).alias("_top"))
+    carry = most.select(*seg, F.max("_top").over(above).alias("_carry"))
+    return inside.join(carry, seg).withColumn(name, F.greatest("_most", "_carry")).drop("_pid", "_most", "_carry")

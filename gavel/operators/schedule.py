@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import reminder_name, shift_hours, to_gmt, truncate_to_second
+from gavel.operators.ordered import following_value
+from gavel.session import work_root
 
 ATTEMPT_COLUMNS = [
     "attempt_id",
@@ -194,8 +196,7 @@ def account_frequencies(account: DataFrame) -> DataFrame:
 
 
 THROTTLE_SCHEMA = "attempt_id bigint, job string, account_id bigint, requested_at timestamp_ntz, accepted boolean"
-_SUMMARY_SCHEMA = "job string, account_id bigint, pid int, idx long, t long, out long, m long, f long"
-_ENTRY_SCHEMA = "job string, account_id bigint, pid int, entry long"
+_SUMMARY_SCHEMA = "job string, account_id bigint, pid int, attempt_id bigint, idx long, t long, free long"
 _HOUR = 3_600_000_000
 
 
@@ -215,47 +216,50 @@ def _summarise_segment(pdf: pd.DataFrame) -> pd.DataFrame:
     segments (L is at most the segment's first time), and its first accepted
     request is the first at or after L + f.  That index lies between 0 and
     k, the first request a full frequency after the segment start, so only
-    entries 0..k are listed, each with the time of the last request the
-    chain from it accepts.
+    entries 0..k are listed, each with the earliest time at which a later
+    segment may accept a request again.  Without a frequency there are none.
     """
     pdf = pdf.sort_values(["requested_at", "attempt_id"], kind="mergesort")
+    f = pdf["frequency"].iloc[0]
+    if pd.isna(f) or f <= 0:
+        pdf = pdf.iloc[:0]
     t = _micros(pdf["requested_at"])
     m = len(t)
-    f = pdf["frequency"].iloc[0]
-    f = int(f) if pd.notna(f) and f > 0 else 0
-    key = (pdf["job"].iloc[0], int(pdf["account_id"].iloc[0]), int(pdf["pid"].iloc[0]))
-    if f == 0:
-        rows = [(0, 0, -1)]
-    else:
-        nxt = _next_accepted(t, f)
-        last = np.empty(m, dtype=np.int64)
-        for i in range(m - 1, -1, -1):
-            last[i] = t[i] if nxt[i] >= m else last[nxt[i]]
-        k = int(np.searchsorted(t, t[0] + f * _HOUR, side="left"))
-        rows = [(i, int(t[i]), int(last[i])) for i in range(min(k, m - 1) + 1)]
-    return pd.DataFrame(
-        [(*key, i, ti, out, m, f) for i, ti, out in rows],
-        columns=["job", "account_id", "pid", "idx", "t", "out", "m", "f"],
-    )
-
-
-def _resolve_entries(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one key's segments in order and pick each segment's entry index (m: none)."""
-    out = []
-    last = None
-    for pid, seg in pdf.sort_values(["pid", "idx"]).groupby("pid", sort=True):
-        m, f = int(seg["m"].iloc[0]), int(seg["f"].iloc[0])
-        if f == 0:
-            entry = m
-        elif last is None:
-            entry = 0
-        else:
-            ok = seg[seg["t"] >= last + f * _HOUR]
-            entry = int(ok["idx"].iloc[0]) if len(ok) else m
-        if entry < m:
-            last = int(seg.loc[seg["idx"] == entry, "out"].iloc[0])
-        out.append((seg["job"].iloc[0], int(seg["account_id"].iloc[0]), int(pid), entry))
-    return pd.DataFrame(out, columns=["job", "account_id", "pid", "entry"])
+    nxt = _next_accepted(t, int(f)) if m else t
+    last = t.copy()
+    for i in range(m - 1, -1, -1):
+        if nxt[i] < m:
+            last[i] = last[nxt[i]]
+    pdf = pdf.assign(idx=np.arange(m), t=t, free=last + (int(f) * _HOUR if m else 0))
+    return pdf.loc[pdf["idx"] <= (nxt[0] if m else 0), ["job", "account_id", "pid", "attempt_id", "idx", "t", "free"]]
+
+
+def _entries(summaries: DataFrame, partitions: int) -> DataFrame:
+    """The entry that each segment's chain really takes; segments that accept nothing have no row.
+
+    Every possible entry points to the first request of a later segment that
+    its chain accepts.  The pointers are followed from a key's first request
+    in steps that double, so a key over n segments takes about log2(n)
+    rounds of joins, and none of them gathers a key.
+    """
+    key = ["job", "account_id"]
+    asked = summaries.select(*key, F.col("free").alias("t"), "attempt_id", F.lit(None).cast("long").alias("found"))
+    offered = summaries.select(*key, "t", "attempt_id", F.col("attempt_id").alias("found"))
+    # a question comes before the requests of its own time
+    both = asked.withColumn("kind", F.lit(0)).unionByName(offered.withColumn("kind", F.lit(1)))
+    pointed = following_value(both, key, ["t", "kind", "attempt_id"], "found", "target", partitions)
+    hops = pointed.where("kind = 0 AND target IS NOT NULL").select(F.col("attempt_id").alias("source"), "target").checkpoint()
+    taken = summaries.where("idx = 0").groupBy(*key).agg(F.min_by("attempt_id", "pid").alias("source")).select("source")
+    taken = taken.checkpoint()
+    while True:
+        further = taken.join(hops, "source").select(F.col("target").alias("source")).checkpoint()
+        if further.isEmpty():
+            break
+        taken = taken.union(further)
+        onward = hops.select(F.col("source").alias("target"), F.col("target").alias("end"))
+        hops = hops.join(onward, "target").select("source", F.col("end").alias("target")).checkpoint()
+    chosen = taken.withColumnRenamed("source", "attempt_id")
+    return summaries.join(chosen, "attempt_id", "left_semi").select(*key, "pid", F.col("idx").alias("entry"))
 
 
 def _mark_segment(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -264,11 +268,10 @@ def _mark_segment(pdf: pd.DataFrame) -> pd.DataFrame:
     t = _micros(pdf["requested_at"])
     m = len(t)
     accepted = np.zeros(m, dtype=bool)
-    entry = int(pdf["entry"].iloc[0])
-    f = pdf["frequency"].iloc[0]
-    if entry < m and pd.notna(f) and f > 0:
-        nxt = _next_accepted(t, int(f))
-        i = entry
+    entry = pdf["entry"].iloc[0]
+    if pd.notna(entry):
+        nxt = _next_accepted(t, int(pdf["frequency"].iloc[0]))
+        i = int(entry)
         while i < m:
             accepted[i] = True
             i = nxt[i]
@@ -287,7 +290,7 @@ def _summarise_partition(batches):
     """Summaries of every segment of one range partition (no shuffle needed)."""
     pdf = pd.concat(list(batches), ignore_index=True)
     if len(pdf):
-        for _, seg in pdf.groupby(["job", "account_id", "pid"], sort=False):
+        for _, seg in pdf.groupby(["job", "account_id", "pid"], sort=False, dropna=False):
             yield _summarise_segment(seg)
 
 
@@ -295,7 +298,7 @@ def _mark_partition(batches):
     """Accepted flags of every segment of one range partition, entries attached."""
     pdf = pd.concat(list(batches), ignore_index=True)
     if len(pdf):
-        for _, seg in pdf.groupby(["job", "account_id", "pid"], sort=False):
+        for _, seg in pdf.groupby(["job", "account_id", "pid"], sort=False, dropna=False):
             yield _mark_segment(seg)
 
 
@@ -304,7 +307,16 @@ ENTRY_BROADCAST_ROWS = 1_000_000
 
 
 def throttle(attempts: DataFrame, account: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Per (job, account), accept a request only a full frequency after the last accepted one.
+    """Per (job, account), accept a request only a full frequency after the last accepted one."""
+    reqs = distinct_attempts(attempts).filter(F.col("job").isin(list(FREQUENCY_COLUMN)))
+    keyed = reqs.select("attempt_id", "job", "account_id", "requested_at").join(
+        account_frequencies(account), ["job", "account_id"], "left"
+    )
+    return accepted_requests(keyed, partitions)
+
+
+def accepted_requests(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Decide requests (``attempt_id``, ``job``, ``account_id``, ``requested_at``, ``frequency``) in time order.
 
     Each decision depends on the last *accepted* request, a recurrence that
     no window function expresses.  It is computed exactly from summaries of
@@ -315,36 +327,30 @@ def throttle(attempts: DataFrame, account: DataFrame, partitions: int | None = N
        the partitions stay fixed;
     2. each partition summarises its (key) segments in place: for every
        possible entry (only requests within one frequency of the segment
-       start can be the first accepted one) the time of the last request
-       its chain accepts;
-    3. the summaries of a key are folded in partition order, in one task,
-       to pick each segment's entry; they are small while few requests
-       fall within one frequency of a segment's start;
+       start can be the first accepted one) when the next request may be
+       accepted;
+    3. the entries that chains really take are found by following pointers
+       between segments in steps that double;
     4. each partition marks the chains from its segments' entries.  The
-       entry table has one row per key and partition; it is broadcast
+       entry table has at most one row per key and partition; it is broadcast
        (keeping the partitions in place) only when its counted size is
        within :data:`ENTRY_BROADCAST_ROWS`, and otherwise joined by a
        shuffle with each segment handled as its own group.
 
-    Apart from the fold, no task holds more than one range partition of requests.
+    No task holds more than one range partition of requests, also where
+    thousands of requests fall within one frequency.  ``attempt_id`` is unique.
     """
-    spark = attempts.sparkSession
+    spark = keyed.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    reqs = distinct_attempts(attempts).filter(F.col("job").isin(list(FREQUENCY_COLUMN)))
-    keyed = reqs.select("attempt_id", "job", "account_id", "requested_at").join(
-        account_frequencies(account), ["job", "account_id"], "left"
-    )
     order = ["job", "account_id", "requested_at", "attempt_id"]
-    from gavel.session import work_root
-
     work_root(spark)
     placed = keyed.repartitionByRange(n, *order).withColumn("pid", F.spark_partition_id()).checkpoint()
     segment = ["job", "account_id", "pid"]
-    summaries = placed.mapInPandas(_summarise_partition, _SUMMARY_SCHEMA)
-    entries = summaries.groupBy("job", "account_id").applyInPandas(_resolve_entries, _ENTRY_SCHEMA).checkpoint()
+    summaries = placed.mapInPandas(_summarise_partition, _SUMMARY_SCHEMA).checkpoint()
+    entries = _entries(summaries, n).checkpoint()
     if entries.count() <= ENTRY_BROADCAST_ROWS:
-        return placed.join(F.broadcast(entries), segment).mapInPandas(_mark_partition, THROTTLE_SCHEMA)
-    return placed.join(entries, segment).groupBy(*segment).applyInPandas(_mark_segment, THROTTLE_SCHEMA)
+        return placed.join(F.broadcast(entries), segment, "left").mapInPandas(_mark_partition, THROTTLE_SCHEMA)
+    return placed.join(entries, segment, "left").groupBy(*segment).applyInPandas(_mark_segment, THROTTLE_SCHEMA)
 
 
 def reminder_name_report(email_template: DataFrame) -> DataFrame:
