@@ -77,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     stm.add_argument("--out", required=True, help="decision log, or store folder for dispatch")
     stm.add_argument("--every", default=None, help="processing-time trigger; default: run until caught up")
     stm.add_argument("--files-per-batch", type=int, default=None)
+    stm.add_argument("--disorder", type=float, default=1, help="hours that throttled requests wait for earlier ones")
     stm.add_argument("--now", type=datetime.fromisoformat, help="time of the run a dispatch catches up on")
     stm.add_argument("--last-run", type=datetime.fromisoformat, help="time of the run before; default: by the interval")
     stm.add_argument("--interval", type=int, default=24)
@@ -143,10 +144,10 @@ def start_stream(spark: SparkSession, args):
         clock = RunClock(args.now, args.last_run, args.interval)
         return dispatch.start_dispatch(stream, t, store, args.checkpoint, clock, processing_time=args.every)
     stream = attempts.attempts_stream(spark, args.source, args.files_per_batch)
-    log = BatchLog(args.out)
     if args.kind == "dedupe":
-        return attempts.start_attempt_dedupe(stream, log, args.checkpoint, args.every)
-    return attempts.start_throttle(stream, t.account, log, args.checkpoint, args.every)
+        return attempts.start_attempt_dedupe(stream, BatchLog(args.out), args.checkpoint, args.every)
+    log = attempts.ThrottleLog(args.out, t.account, timedelta(hours=args.disorder))
+    return attempts.start_throttle(stream, log, args.checkpoint, args.every)
 
 
 if __name__ == "__main__":

@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, REPORT_RUN, Codes, RunClock
 from gavel.functions.columns import micros_between, shift_hours, ts_literal, window_bounds
+from gavel.session import work_root
 from gavel.sources.tables import Tables
 
 DUE_COLUMNS = ["auction_id", "account_id", "lead_hours", "anchor_ts", "branch"]
 HOUR_MICROS = 3_600_000_000
+# More due auctions than this (some tens of MB) are not broadcast.
+BROADCAST_AUCTIONS = 500_000
 
 
 def open_auctions(auction: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
@@ -89,6 +92,13 @@ def shift_hours_report(t: Tables) -> DataFrame:
     )
 
 
+def few(auctions: DataFrame) -> DataFrame:
+    """The given auctions, worked out, counted and marked for broadcast if there are few enough."""
+    work_root(auctions.sparkSession)
+    counted = auctions.checkpoint()
+    return F.broadcast(counted) if counted.count() <= BROADCAST_AUCTIONS else counted
+
+
 def live_anchors(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Open live and hybrid auctions of reminder accounts, anchored at their start."""
     opened = t.auction.filter(
@@ -177,6 +187,31 @@ def timed_anchors(t: Tables, codes: Codes = DEFAULT_CODES, lot_end: Column | Non
     )
 
 
+def timed_auctions_in_window(t: Tables, clock: RunClock, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Eligible timed auctions whose earliest cached lot end is in the run's window, with ``branch``.
+
+    Only listings that end within the widest window of any account are read
+    at first.  An auction that is due by these may still have a listing that
+    ended before, so the earlier listings are searched for the auctions found,
+    within their range of ids.
+    """
+    lower, upper, _ = window_bounds("lead_hours", clock.now, clock.resolved_last_run, clock.interval_hours)
+    widest = reminder_accounts(t).agg(F.min(lower).alias("start"), F.max(upper).alias("end")).first()
+    start, end = ts_literal(widest.start), ts_literal(widest.end)
+    listings = ending_listings(t, codes).select("auction_id", "end_date_gmt")
+    near = (
+        listings.filter(F.col("end_date_gmt").between(start, end))
+        .groupBy("auction_id")
+        .agg(F.min("end_date_gmt").alias("anchor_ts"))
+    )
+    columns = ["auction_id", "account_id", "auction_type", "lead_hours", "anchor_ts", "sale_no", "branch"]
+    found = few(in_window(timed_auctions(t, codes).join(near, "auction_id"), clock).select(*columns))
+    ids = found.agg(F.min("auction_id"), F.max("auction_id")).first()
+    before = listings.filter((F.col("end_date_gmt") < start) & F.col("auction_id").between(*map(F.lit, ids)))
+    begun = before.join(found.select("auction_id"), "auction_id", "left_semi").select("auction_id").distinct()
+    return found.join(begun, "auction_id", "left_anti")
+
+
 def anchors(
     t: Tables, codes: Codes = DEFAULT_CODES, lot_end: Column | None = None, sale_number: Column | None = None
 ) -> DataFrame:
@@ -197,12 +232,12 @@ def due_live_auctions(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DE
 
 def due_timed_auctions(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Open timed auctions whose earliest lot end (only the minimum) is in the window."""
-    return in_window(timed_anchors(t, codes), clock).select(*DUE_COLUMNS)
+    return timed_auctions_in_window(t, clock, codes).select(*DUE_COLUMNS)
 
 
 def due(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """All due auctions with type and sale number: one row per auction."""
-    return in_window(anchors(t, codes), clock)
+    return in_window(live_anchors(t, codes), clock).unionByName(timed_auctions_in_window(t, clock, codes))
 
 
 def due_auctions(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:

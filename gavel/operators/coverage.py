@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, Codes
-from gavel.operators.auctions import due_auction_schedule, open_auctions
+from gavel.operators.auctions import due_auction_schedule, few, open_auctions
 from gavel.operators.billing import active_account_ids, balanced
 from gavel.operators.dispatch import outcome_of, with_template_status
 from gavel.operators.eligibility import eligible_users
 from gavel.operators.pickup import uncollected_items
-from gavel.operators.registration import few
 from gavel.sources.tables import Tables
 
 

@@ -14,24 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.codes import DEFAULT_CODES, REPORT_RUN, Codes, RunClock
-from gavel.operators.auctions import due
+from gavel.operators.auctions import due, few
 from gavel.operators.eligibility import eligible_users
 from gavel.operators.ordered import with_positions
-from gavel.session import work_root
 from gavel.sources.tables import Tables
 
-# More due auctions than this (some tens of MB) are not broadcast.
-BROADCAST_AUCTIONS = 500_000
 CANDIDATE_COLUMNS = ["auction_id", "user_id", "account_id", "anchor_ts"]
 
 
-def few(auctions: DataFrame) -> DataFrame:
-    """The given auctions, worked out, counted and marked for broadcast if there are few enough."""
-    work_root(auctions.sparkSession)
-    counted = auctions.checkpoint()
-    return F.broadcast(counted) if counted.count() <= BROADCAST_AUCTIONS else counted
-
-
 def registrations_for(due_auctions: DataFrame, auction_bidder: DataFrame) -> DataFrame:
     """Registrations of the given auctions, carrying the auction's columns."""
     return auction_bidder.select("auction_id", "user_id").join(few(due_auctions), "auction_id")

@@ -250,7 +250,6 @@ def _entries(summaries: DataFrame, partitions: int) -> DataFrame:
     pointed = following_value(both, key, ["t", "kind", "attempt_id"], "found", "target", partitions)
     hops = pointed.where("kind = 0 AND target IS NOT NULL").select(F.col("attempt_id").alias("source"), "target").checkpoint()
     taken = summaries.where("idx = 0").groupBy(*key).agg(F.min_by("attempt_id", "pid").alias("source")).select("source")
-    taken = taken.checkpoint()
     while True:
         further = taken.join(hops, "source").select(F.col("target").alias("source")).checkpoint()
         if further.isEmpty():
@@ -288,16 +287,18 @@ def _mark_segment(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def _summarise_partition(batches):
     """Summaries of every segment of one range partition (no shuffle needed)."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if len(pdf):
+    frames = [batch for batch in batches if len(batch)]
+    if frames:
+        pdf = pd.concat(frames, ignore_index=True)
         for _, seg in pdf.groupby(["job", "account_id", "pid"], sort=False, dropna=False):
             yield _summarise_segment(seg)
 
 
 def _mark_partition(batches):
     """Accepted flags of every segment of one range partition, entries attached."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if len(pdf):
+    frames = [batch for batch in batches if len(batch)]
+    if frames:
+        pdf = pd.concat(frames, ignore_index=True)
         for _, seg in pdf.groupby(["job", "account_id", "pid"], sort=False, dropna=False):
             yield _mark_segment(seg)
 

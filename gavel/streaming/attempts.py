@@ -8,8 +8,9 @@ delivered again, with the same content and the same or a later
   delivery, and counts its deliveries -- a streaming aggregation per
   request id (no watermark: a redelivery is recognised however late).
 * :func:`throttle_stream` decides, per job and account, whether a request
-  runs: only a full frequency after the last accepted request.  One
-  timestamp per key is the whole state.  A redelivery is decided again and
+  runs: only a full frequency after the last accepted request.  The state is one
+  timestamp per key and the requests that may still be overtaken by others
+  received before them.  A redelivery is decided again and
   always refused (its time is not after the last accepted one plus the
   frequency), so it never moves the state; the log keeps the decision of
   each request's first delivery.
@@ -17,18 +18,15 @@ delivered again, with the same content and the same or a later
 
 from __future__ import annotations
 
-import sys
 from datetime import timedelta
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from gavel.operators.schedule import FREQUENCY_COLUMN, account_frequencies
-from gavel.session import fresh_folder
+from gavel.operators.ordered import earlier_maximum
+from gavel.operators.schedule import FREQUENCY_COLUMN, accepted_requests, account_frequencies
+from gavel.session import fresh_folder, work_root
 from gavel.sources.tables import RAW_SCHEMAS, Tables
 from gavel.streaming.sinks import BatchLog, run_until_caught_up, source_stream
 
@@ -54,7 +52,17 @@ DECISION_SCHEMA = T.StructType(
         T.StructField("accepted", T.BooleanType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("last_accepted", T.TimestampNTZType())])
+_KEY = ["job", "account_id"]
+_REQUEST = ["attempt_id", "job", "account_id", "requested_at", "received_at"]
+LAST_SCHEMA = "job string, account_id bigint, last_accepted timestamp_ntz, query_id string, batch_id bigint"
+WAITING_SCHEMA = (
+    "attempt_id bigint, job string, account_id bigint, requested_at timestamp_ntz, received_at timestamp_ntz, "
+    "query_id string, batch_id bigint"
+)
+# How long a request waits for others that were received before it.
+DISORDER = timedelta(hours=1)
+# Requests of a micro-batch that one task decides.
+_TASK_ROWS = 500_000
 
 
 def attempts_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -92,53 +100,84 @@ def attempt_dedupe_stream(spark: SparkSession, location: str, files_per_batch: i
     return dedupe_log_view(spark, log)
 
 
-def _decide(key, batches, state):
-    """Decide a key's requests of one micro-batch in arrival order."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "attempt_id"], kind="mergesort").drop_duplicates("attempt_id")
-    last = state.get[0] if state.exists else None
-    freq = pdf["frequency"].iloc[0]
-    usable = pd.notna(freq) and freq > 0
-    gap = timedelta(hours=int(freq)) if usable else None
-    accepted = []
-    for ts in pdf["requested_at"]:
-        ok = usable and (last is None or ts >= last + gap)
-        if ok:
-            last = ts
-        accepted.append(bool(ok))
-    if last is not None:
-        state.update((pd.Timestamp(last).to_pydatetime(),))
-    yield pd.DataFrame(
-        {
-            "attempt_id": pdf["attempt_id"].to_numpy(),
-            "job": pdf["job"].to_numpy(),
-            "account_id": pdf["account_id"].to_numpy(),
-            "requested_at": pdf["requested_at"].to_numpy(),
-            "received_at": pdf["received_at"].to_numpy(),
-            "accepted": accepted,
-        }
-    )
-
+def decide(requests: DataFrame, last: DataFrame, account: DataFrame) -> DataFrame:
+    """Decide requests in order of arrival, given each key's last accepted time.
 
-def throttle_decisions(stream: DataFrame, account: DataFrame) -> DataFrame:
-    """Per (job, account) decisions as requests arrive; one timestamp of state per key.
-
-    The frequencies are a static, tenant-sized side of a stream-static
-    join; the planner picks its strategy by measured size.
+    An accepted request is later than every request that arrived before it:
+    the others came within a frequency of an accepted one.  So only requests
+    with a clock ahead of all earlier arrivals can be accepted.  Among these, the
+    order of arrival is the order of their clocks, in which the batch throttle
+    decides them without gathering a key.
     """
-    reqs = stream.filter(F.col("job").isin(list(FREQUENCY_COLUMN))).select(
-        "attempt_id", "job", "account_id", "requested_at", "received_at"
+    first = F.min_by(F.struct(*_REQUEST), "received_at").alias("r")
+    requests = requests.groupBy("attempt_id").agg(first).select("r.*").checkpoint()
+    tasks = 1 + requests.count() // _TASK_ROWS
+    free = F.col("last_accepted").isNull() | (
+        F.col("requested_at") >= F.col("last_accepted") + F.make_dt_interval(hours=F.col("frequency"))
     )
-    keyed = reqs.join(account_frequencies(account), ["job", "account_id"], "left")
-    return keyed.groupBy("job", "account_id").applyInPandasWithState(
-        _decide, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    able = (
+        requests.join(account_frequencies(account).where("frequency > 0"), _KEY)
+        .join(last.select(*_KEY, "last_accepted"), _KEY, "left")
+        .where(free)
+        .drop("last_accepted")
     )
+    ahead = earlier_maximum(able, _KEY, ["received_at", "attempt_id"], "requested_at", "latest", tasks)
+    ahead = ahead.where("latest IS NULL OR requested_at > latest").drop("received_at", "latest")
+    accepted = accepted_requests(ahead, tasks).where("accepted").select("attempt_id", "accepted")
+    return requests.join(accepted, "attempt_id", "left").select(*_REQUEST, F.coalesce("accepted", F.lit(False)).alias("accepted"))
+
 
+class ThrottleLog(BatchLog):
+    """Decisions of the stream under ``path``, with what the next micro-batch needs beside them.
 
-def decision_view(spark: SparkSession, log: BatchLog) -> DataFrame:
-    """Each request's decision at its first delivery (earliest arrival, then batch)."""
+    Requests are decided in the order of ``received_at``.  Each waits until one
+    received ``disorder`` later has come, so files may come in any order within
+    that time; a request that comes later still is decided when it comes.  Every
+    micro-batch writes each key's last accepted time and the requests that
+    wait, and reads those of the micro-batch before it.  A replayed
+    micro-batch therefore decides the same.
+    """
+
+    def __init__(self, path: str, account: DataFrame | None = None, disorder: timedelta = DISORDER):
+        super().__init__(path)
+        self.account, self.disorder = account, disorder
+        self.last, self.waiting = BatchLog(f"{self.path}-last"), BatchLog(f"{self.path}-waiting")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        before = (F.col("query_id") == query) & (F.col("batch_id") == batch_id - 1)
+        last = self.last.read(spark, LAST_SCHEMA).where(before).select(*_KEY, "last_accepted")
+        held = self.waiting.read(spark, WAITING_SCHEMA).where(before).select(*_REQUEST)
+        work_root(spark)
+        known = held.unionByName(df.select(*_REQUEST)).checkpoint()
+        newest = known.agg(F.max("received_at")).first()[0]
+        # without any request there is nothing to decide, but the state goes on to the next micro-batch
+        ripe = F.coalesce(F.col("received_at") <= F.lit(newest and str(newest - self.disorder)).cast("timestamp_ntz"), F.lit(False))
+        decided = decide(known.where(ripe | F.col("received_at").isNull()), last, self.account).checkpoint()
+        accepted = decided.where("accepted").select(*_KEY, F.col("requested_at").alias("last_accepted"))
+        self.last.write(last.unionByName(accepted).groupBy(*_KEY).agg(F.max("last_accepted").alias("last_accepted")), batch_id)
+        self.waiting.write(known.where(~ripe & F.col("received_at").isNotNull()), batch_id)
+        super().write(decided, batch_id)
+
+    def open_requests(self, spark: SparkSession) -> DataFrame:
+        """Requests that still wait, decided as if no other came before them."""
+        newest = self.waiting.read(spark, WAITING_SCHEMA).agg(F.max_by("query_id", "batch_id"), F.max("batch_id")).first()
+        latest = (F.col("query_id") == newest[0]) & (F.col("batch_id") == newest[1])
+        held, last = self.waiting.read(spark, WAITING_SCHEMA), self.last.read(spark, LAST_SCHEMA)
+        return decide(held.where(latest), last.where(latest), self.account)
+
+
+def throttled_requests(stream: DataFrame) -> DataFrame:
+    """The requests that the throttle decides: payment and pickup."""
+    return stream.filter(F.col("job").isin(list(FREQUENCY_COLUMN))).select(*_REQUEST)
+
+
+def decision_view(spark: SparkSession, log: ThrottleLog) -> DataFrame:
+    """Each request's decision at its first delivery (earliest arrival, then batch), waiting requests included."""
     schema = T.StructType(DECISION_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    rows = log.read(spark, schema)
+    rows = log.read(spark, schema).select(*schema.fieldNames())
+    rows = rows.unionByName(log.open_requests(spark).withColumn("batch_id", F.lit(2**62)))
     first = F.min_by(
         F.struct("attempt_id", "job", "account_id", "requested_at", "accepted"),
         F.struct("received_at", "batch_id"),
@@ -146,28 +185,22 @@ def decision_view(spark: SparkSession, log: BatchLog) -> DataFrame:
     return rows.groupBy("attempt_id").agg(first.alias("r")).select("r.*")
 
 
-def start_throttle(
-    stream: DataFrame, account: DataFrame, log: BatchLog, checkpoint: str, processing_time: str | None = None
-):
+def start_throttle(stream: DataFrame, log: ThrottleLog, checkpoint: str, processing_time: str | None = None):
     """Run the throttle into ``log`` (see :func:`run_until_caught_up` for the trigger)."""
-    writer = throttle_decisions(stream, account).writeStream.outputMode("append").foreachBatch(log.write)
+    writer = throttled_requests(stream).writeStream.outputMode("append").foreachBatch(log.write)
     return run_until_caught_up(writer, checkpoint, processing_time)
 
 
-def throttle_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+def throttle_stream(
+    spark: SparkSession, location: str, files_per_batch: int | None = None, disorder: timedelta = DISORDER
+) -> DataFrame:
     """Scheduler requests read as a stream and throttled per job and account."""
-    t = Tables.load(spark, location)
     root = fresh_folder(spark, "throttle-stream")
-    log = BatchLog(f"{root}/log")
-    start_throttle(attempts_stream(spark, location, files_per_batch), t.account, log, f"{root}/checkpoint")
+    log = ThrottleLog(f"{root}/log", Tables.load(spark, location).account, disorder)
+    start_throttle(attempts_stream(spark, location, files_per_batch), log, f"{root}/checkpoint")
     return decision_view(spark, log)
 
 
-# The pandas state function travels to Python workers by value, so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 ATTEMPT_DEDUPE_STREAM_SQL = """
 SELECT attempt_id, arg_min(job, received_at) AS job, arg_min(account_id, received_at) AS account_id,
        arg_min(requested_at, received_at) AS requested_at, MIN(received_at) AS first_received_at,

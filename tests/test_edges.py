@@ -356,11 +356,10 @@ def test_nightly_run_commits_only_the_jobs_that_pass(spark):
 def test_command_line_stream_catches_up(spark, sf001, tmp_path):
     from gavel.cli import main
     from gavel.streaming import attempts as sa
-    from gavel.streaming.sinks import BatchLog
 
     out, ck = str(tmp_path / "log"), str(tmp_path / "ck")
     main(["stream", "throttle", "--source", sf001, "--tables", sf001, "--checkpoint", ck, "--out", out])
-    decided = sa.decision_view(spark, BatchLog(out))
+    decided = sa.decision_view(spark, sa.ThrottleLog(out, Tables.load(spark, sf001).account))
     assert decided.count() == schedule.throttle(Tables.load(spark, sf001).reminder_attempt,
                                                 Tables.load(spark, sf001).account).count()
 
@@ -426,6 +425,27 @@ def test_upsert_replaces_keeps_and_adds_and_ignores_an_unfinished_write(spark):
     assert sorted(map(tuple, table.read().collect())) == [(1, "z"), (2, "new"), (3, "c")]
 
 
+def test_timed_auction_that_began_to_close_before_the_window_is_not_due(spark):
+    def listing(i, auction, hours):
+        end = REPORT_RUN.now + timedelta(hours=hours)
+        return {"id": i, "auction_id": auction, "lot_item_id": i, "lot_status_id": 1, "end_date_gmt": end}
+
+    # leads of 6 and 96 hours: the windows are now to 6 hours later, and 72 to 96 hours later
+    timed = {10: 1, 11: 1, 12: 1, 13: 2, 14: 2, 15: 2}
+    ends = {10: [5, 90], 11: [-1, 5], 12: [-2000, 5, 6], 13: [80, 90], 14: [5, 80], 15: [-2000, 80]}
+    t = bundle(
+        spark,
+        account=[dict(ACTIVE_ACCOUNT, id=i) for i in (1, 2)],
+        auction_parameters=[{"account_id": 1, "reg_reminder_email": 6}, {"account_id": 2, "reg_reminder_email": 96}],
+        auction=[{"id": i, "account_id": a, "auction_status_id": 1, "auction_type": "T"} for i, a in timed.items()],
+        auction_cache=[{"auction_id": i} for i in timed],
+        auction_lot_item=[listing(100 * a + n, a, h) for a, hours in ends.items() for n, h in enumerate(hours)],
+    )
+    want = {(10, REPORT_RUN.now + timedelta(hours=5)), (13, REPORT_RUN.now + timedelta(hours=80))}
+    for due in (auctions.due_timed_auctions, auctions.due):
+        assert {(r.auction_id, r.anchor_ts) for r in due(t).collect()} == want
+
+
 def test_registrations_are_not_shuffled_by_auction_while_few_are_due(spark, sf001, monkeypatch):
     from gavel.operators import registration
 
@@ -436,7 +456,7 @@ def test_registrations_are_not_shuffled_by_auction_while_few_are_due(spark, sf00
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         few, rows = plan()
-        monkeypatch.setattr(registration, "BROADCAST_AUCTIONS", 0)
+        monkeypatch.setattr(auctions, "BROADCAST_AUCTIONS", 0)
         many, same = plan()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

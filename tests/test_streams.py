@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 
@@ -47,15 +48,26 @@ def test_throttle_stream_any_split_and_restart(spark, data_root):
     # Stop after three of six files, then restart on the same checkpoint.
     dest = _folder(src)
     root = tempfile.mkdtemp(prefix="gavel-throttle-restart-")
-    log = BatchLog(f"{root}/log")
-    account = Tables.load(spark, dest).account
+    log = sa.ThrottleLog(f"{root}/log", Tables.load(spark, dest).account)
     _split(src, "reminder_attempt", 6, "received_at", dest, 0, 3)
-    sa.start_throttle(sa.attempts_stream(spark, dest, 1), account, log, f"{root}/checkpoint")
+    sa.start_throttle(sa.attempts_stream(spark, dest, 1), log, f"{root}/checkpoint")
     _split(src, "reminder_attempt", 6, "received_at", dest, 3, 6)
-    sa.start_throttle(sa.attempts_stream(spark, dest, 1), account, log, f"{root}/checkpoint")
+    sa.start_throttle(sa.attempts_stream(spark, dest, 1), log, f"{root}/checkpoint")
     assert diff(rows_of_spark(sa.decision_view(spark, log)), want) == ""
 
 
+def test_throttle_stream_takes_files_in_any_order(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    want = rows_of_sql(duck(src), sa.THROTTLE_STREAM_SQL, ["attempt_id", "job", "account_id", "requested_at", "accepted"])
+    dest = _folder(src)
+    _split(src, "reminder_attempt", 5, "received_at", dest)
+    for turn, i in enumerate([2, 0, 1, 4, 3]):
+        os.utime(f"{dest}/reminder_attempt-{i:03d}.parquet", (1_700_000_000 + turn, 1_700_000_000 + turn))
+    # the files overtake each other by up to three fifths of the requests' half year
+    got = rows_of_spark(sa.throttle_stream(spark, dest, files_per_batch=1, disorder=timedelta(days=130)))
+    assert diff(got, want) == ""
+
+
 def test_attempt_dedupe_across_batches_and_restart(spark, data_root):
     src = f"{data_root}/odd"
     cols = ["attempt_id", "job", "account_id", "requested_at", "first_received_at", "deliveries"]
