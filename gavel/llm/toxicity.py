@@ -192,19 +192,20 @@ def _scores(model: Model):
     return run
 
 
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, longest: int = LONGEST) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) of every row of ``docs``.
 
     The model learns from the texts of labelled documents outside the held
-    out fifth, at most :data:`PER_CLASS` of each class, and from nothing
-    else.  Null and empty texts are scored as texts without any word.  Labels
+    out fifth, and from nothing else: at most ``per_class`` of each class, drawn
+    from those of at most ``longest`` characters.  Texts of any length are scored whole.  Null and empty texts are scored as texts without any word.  Labels
     other than 0 and 1 are ignored; without labels every score is near 0.
     Rows without a ``doc_id`` are left out, repeated rows are scored each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    short = docs.where(F.length("text") <= longest)
+    able = labels.select("doc_id", "toxic").join(short.select("doc_id"), "doc_id", "left_semi")
     sample = (
-        docs.where(F.length("text") <= LONGEST)
-        .join(F.broadcast(training_rows(labels, "toxic", PER_CLASS)), "doc_id")
+        short.join(F.broadcast(training_rows(able, "toxic", per_class)), "doc_id")
         .orderBy("doc_id", "label", "text")
         .toPandas()
     )

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gavel.llm import encoder, jaccard, leaks, licenses, neighbours, packing, quality, suffixes, toxicity, warc, wavelet
@@ -303,6 +304,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in held]) > 0.95
 
 
+def test_toxicity_where_most_toxic_texts_are_too_long_to_learn_from(spark):
+    docs, labels = labelled(spark, "friend", "zwonk", "toxic", "quality")
+    padding = F.lit(" " + " ".join(prose(1000, 5000)))
+    long = (F.col("doc_id") % 3 == 0) & (F.col("doc_id") % 5 != 0)
+    docs = docs.withColumn("text", F.when(long, F.concat("text", padding)).otherwise(F.col("text")))
+    rows = toxicity.toxicity(docs, labels, per_class=25, longest=2000).collect()
+    held = [r for r in rows if r.held_out and r.doc_id < 900]
+    assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in held]) > 0.9
+
+
 def test_quality_on_held_out_documents(spark):
     docs, labels = labelled(spark, "$$$ " * 40, "fine", "quality", "toxic")
     rows = quality.quality(docs, labels).collect()
