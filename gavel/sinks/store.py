@@ -161,6 +161,8 @@ def audit_records(outcomes: DataFrame) -> DataFrame:
 _TAG = "%Y%m%dT%H%M%S%f"
 # So many writers' folders are read one by one; of more, the whole table is.
 _LISTED = 500
+# The ``job_key`` of a folder whose rows are each filed under their own job.
+_OWN_JOB = "own"
 
 
 def run_tag(now: datetime) -> str:
@@ -184,10 +186,14 @@ class ReminderStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _write(self, rows: DataFrame, table: str, writer: str, partitions: list[str]) -> str:
-        """Add rows to ``table`` in a folder of their own, so that writers don't meet; returns the writer's id."""
+    def _write(self, rows: DataFrame, table: str, writer: str, partitions: list[str], folder: str = "") -> str:
+        """Add rows to ``table`` in a folder of their own, so that writers don't meet; returns the writer's id.
+
+        ``folder`` names partitions that all rows share.  They cost nothing, while every task sorts its rows by
+        ``partitions``.
+        """
         own = uuid.uuid4().hex
-        rows.write.partitionBy(*partitions).parquet(f"{self.path(table)}/{writer}={own}")
+        rows.write.partitionBy(*partitions).parquet(f"{self.path(table)}/{writer}={own}{folder}")
         return own
 
     def _counting(self, table: str, schema: T.StructType, writer: str, ids: Iterable[str]) -> DataFrame:
@@ -277,13 +283,14 @@ class ReminderStore:
     # -- audit and statistics --------------------------------------------------
     def _write_records(self, rows: DataFrame, table: str, job_key: str | None, now: datetime) -> str:
         """Add rows to ``table`` under a new attempt, whose id is returned; they don't count yet."""
-        key = F.col("job") if job_key is None else F.lit(job_key)
-        rows = rows.withColumns({"job_key": key, "run_key": F.lit(run_tag(now))})
-        return self._write(rows, table, "attempt", ["job_key", "run_key"])
+        folder = f"/job_key={_OWN_JOB if job_key is None else job_key}/run_key={run_tag(now)}"
+        return self._write(rows, table, "attempt", [], folder)
 
     def _records(self, table: str, schema: T.StructType, runs: dict[str, str]) -> DataFrame:
         """What the given attempts wrote on their runs."""
         rows = self._counting(table, schema, "attempt", runs.values())
+        own = F.when(F.col("job_key") == _OWN_JOB, F.col("job")).otherwise(F.col("job_key"))
+        rows = rows.withColumn("job_key", own)
         if len(runs) > _LISTED:
             known = self.spark.createDataFrame(list(runs.items()), "run string, attempt string")
             run = F.concat_ws("/", "job_key", "run_key")

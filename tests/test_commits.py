@@ -74,6 +74,18 @@ def test_parallel_appends_leave_one_row_for_each_key(spark, monkeypatch):
     assert sorted(r.invoice_id for r in ReminderStore(spark, root).outbox().collect()) == [1, 2, 3, 4, 5]
 
 
+def test_records_of_several_jobs_are_written_as_they_come(spark):
+    """A task that sorted its records by job before writing them would need memory for all of them."""
+    t, root = tables(spark, *[invoice(i, invoice_status_id=1 + i % 2) for i in range(1, 6)]), fresh_folder(spark, "test-audit")
+    both = job_outcomes(t, "payment", REPORT_RUN).unionByName(job_outcomes(t, "pickup", REPORT_RUN)).coalesce(1)
+    store = ReminderStore(spark, root)
+    store.write_audit(both, None, NOW, ["payment", "pickup"])
+    written = [f for _, _, files in os.walk(store.path("audit").removeprefix("file:")) for f in files if f.endswith(".parquet")]
+    assert len(written) == 1
+    found = {job: sorted(r.invoice_id for r in store.audit(job, NOW).collect()) for job in ("payment", "pickup", "all")}
+    assert found == {"payment": [2, 4], "pickup": [1, 3, 5], "all": []}
+
+
 @pytest.mark.parametrize("stop", ["audit", "outbox", None])
 def test_a_retry_on_changed_tables_agrees_with_what_was_sent(spark, stop):
     root = fresh_folder(spark, "test-retry")
