@@ -129,7 +129,7 @@ def message_key(job="job", invoice_id="invoice_id", auction_id="auction_id", use
 def messages_of(outcomes: DataFrame) -> DataFrame:
     """Outbox rows for the queued candidates of classified outcomes (one per key)."""
     queued = outcomes.filter(F.col("outcome").isin("queued", "created"))
-    return (
+    return _one_per_key(
         queued.select(
             message_key().alias("message_key"),
             "job",
@@ -147,10 +147,18 @@ def messages_of(outcomes: DataFrame) -> DataFrame:
                 "key_day"
             ),
         )
-        .dropDuplicates(["message_key"])
     )
 
 
+def _one_per_key(messages: DataFrame) -> DataFrame:
+    """One message for each key.
+
+    They are shuffled before they are sorted: shuffled partitions have a bounded size, while a small file of
+    repetitive records may unpack to any number of messages.
+    """
+    return messages.repartition("message_key").dropDuplicates(["message_key"])
+
+
 def audit_records(outcomes: DataFrame) -> DataFrame:
     """Audit rows: 'queued' is recorded as 'created'; everything else as its reason."""
     return outcomes.withColumn(
@@ -222,7 +230,7 @@ class ReminderStore:
         -- are read to find messages already sent; the cost of the check
         follows the run, not the outbox's history.
         """
-        fresh = messages.dropDuplicates(["message_key"])
+        fresh = _one_per_key(messages)
         if view.get("outbox"):
             touched = [(r["job"], r["key_day"]) for r in fresh.select("job", "key_day").distinct().collect()]
             if touched:

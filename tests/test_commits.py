@@ -86,6 +86,12 @@ def test_records_of_several_jobs_are_written_as_they_come(spark):
     assert found == {"payment": [2, 4], "pickup": [1, 3, 5], "all": []}
 
 
+def test_messages_are_shuffled_before_they_are_sorted(spark):
+    messages = messages_of(job_outcomes(tables(spark, invoice(1)), "payment", REPORT_RUN).localCheckpoint())
+    plan = messages._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort " not in plan[plan.index("Exchange") :]
+
+
 @pytest.mark.parametrize("stop", ["audit", "outbox", None])
 def test_a_retry_on_changed_tables_agrees_with_what_was_sent(spark, stop):
     root = fresh_folder(spark, "test-retry")
