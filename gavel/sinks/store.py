@@ -11,8 +11,14 @@ A :class:`ReminderStore` is a folder of Parquet tables and a commit log:
     whose key is already present is never appended again, so a retried
     or overlapping run adds nothing twice, and existing rows are never
     rewritten.
+``outbox_series``
+    The outbox messages of payment and pickup runs made in one go, each in a
+    row of its own.  They lie in order of invoices and their keys are worked
+    out on reading, so a message that differs from the one before only in
+    its run time takes next to no space.
 ``audit``
-    One record per candidate and run.
+    One record per candidate and run.  Records of runs made in one go say for
+    how many runs they stand, and are told apart on reading.
 ``stats``
     One statistics row per job and run.
 ``log``
@@ -31,13 +37,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavel.functions.columns import to_gmt, ts_literal
+from gavel.functions.columns import shift_hours, to_gmt, ts_literal
 from gavel.sinks.keyed import KeyedTable
 from gavel.sinks.log import CommitLog, View
 
@@ -86,13 +92,17 @@ _S, _L, _TS, _B = T.StringType(), T.LongType(), T.TimestampNTZType(), T.BooleanT
 AUDIT_SCHEMA = _struct(
     [("job", _S), ("run_ts", _TS), ("account_id", _L), ("user_id", _L), ("username", _S), ("email", _S),
      ("doc_no", _S), ("invoice_id", _L), ("auction_id", _L), ("anchor_ts", _TS), ("template", _S),
-     ("outcome", _S), ("job_key", _S), ("run_key", _S), ("attempt", _S)]
+     ("outcome", _S), ("runs", T.IntegerType()), ("step_hours", T.IntegerType()), ("job_key", _S), ("run_key", _S),
+     ("attempt", _S)]
 )
 STATS_SCHEMA = _struct(
     [("job", _S), ("run_ts", _TS), ("ran", _B), ("candidates", _L), ("queued", _L), ("missing_email", _L),
      ("template_disabled", _L), ("auctions", _L), ("job_key", _S), ("run_key", _S), ("attempt", _S)]
 )
 
+# Stored columns of messages of a series of runs; the others follow from these.
+SERIES_SCHEMA = T.StructType([f for f in OUTBOX_SCHEMA.fields if f.name not in ("message_key", "key_day")])
+
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("job", T.StringType()),
@@ -126,6 +136,18 @@ def message_key(job="job", invoice_id="invoice_id", auction_id="auction_id", use
     return F.sha2(F.when(F.col(job) == "registration", by_auction).otherwise(by_invoice), 256)
 
 
+def key_day() -> Column:
+    """The day that a message's key fixes."""
+    return F.to_date(F.when(F.col("job") == "registration", F.col("anchor_ts")).otherwise(F.col("run_ts")))
+
+
+def run_times(first="run_ts", runs="runs", step_hours="step_hours") -> Column:
+    """The times of all runs that a record stands for: ``runs`` of them from ``first`` on (NULL: that one alone)."""
+    first, runs, step = (F.col(c) if isinstance(c, str) else c for c in (first, runs, step_hours))
+    places = F.sequence(F.lit(0), F.coalesce(runs, F.lit(1)) - 1)
+    return F.transform(places, lambda k: shift_hours(first, k * F.coalesce(step, F.lit(0))))
+
+
 def messages_of(outcomes: DataFrame) -> DataFrame:
     """Outbox rows for the queued candidates of classified outcomes (one per key)."""
     queued = outcomes.filter(F.col("outcome").isin("queued", "created"))
@@ -143,9 +165,7 @@ def messages_of(outcomes: DataFrame) -> DataFrame:
             F.lit(PRIORITY).alias("priority"),
             "run_ts",
             F.struct("username", "doc_no").alias("context"),
-            F.to_date(F.when(F.col("job") == "registration", F.col("anchor_ts")).otherwise(F.col("run_ts"))).alias(
-                "key_day"
-            ),
+            key_day().alias("key_day"),
         )
     )
 
@@ -159,11 +179,11 @@ def _one_per_key(messages: DataFrame) -> DataFrame:
     return messages.repartition("message_key").dropDuplicates(["message_key"])
 
 
-def audit_records(outcomes: DataFrame) -> DataFrame:
+def audit_records(outcomes: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Audit rows: 'queued' is recorded as 'created'; everything else as its reason."""
     return outcomes.withColumn(
         "outcome", F.when(F.col("outcome") == "queued", F.lit("created")).otherwise(F.col("outcome"))
-    ).select(*AUDIT_COLUMNS)
+    ).select(*AUDIT_COLUMNS, *keep)
 
 
 _TAG = "%Y%m%dT%H%M%S%f"
@@ -218,8 +238,21 @@ class ReminderStore:
     # -- outbox ----------------------------------------------------------------
     def outbox(self, view: View | None = None) -> DataFrame:
         """All outbox messages, or those of an earlier ``view`` of the log."""
-        view = self.log.view() if view is None else view
-        return self._counting("outbox", OUTBOX_SCHEMA, "commit_id", view.get("outbox", {}))
+        commits = (self.log.view() if view is None else view).get("outbox", {})
+        series = [c for c, span in commits.items() if span]
+        rows = self._counting("outbox", OUTBOX_SCHEMA, "commit_id", commits.keys() - set(series))
+        if not series:
+            return rows
+        keyed = {"message_key": message_key(), "key_day": key_day()}
+        return rows.unionByName(
+            self._counting("outbox_series", SERIES_SCHEMA, "commit_id", series).withColumns(keyed)
+        )
+
+    def _outbox_near(self, view: View, first: date, last: date) -> DataFrame:
+        """The outbox without series of runs that lie wholly outside the given days."""
+        days = first.isoformat(), last.isoformat()
+        near = {c: s for c, s in view["outbox"].items() if not s or (s[0][:10] <= days[1] and days[0] <= s[1][:10])}
+        return self.outbox({"outbox": near})
 
     def _unsent(self, messages: DataFrame, view: View) -> str:
         """Write the messages whose key the outbox of ``view`` doesn't hold; returns their commit id.
@@ -238,12 +271,40 @@ class ReminderStore:
                 for job, day in touched:
                     cond = (F.col("job") == job) & (F.col("key_day") == F.lit(day))
                     where = cond if where is None else where | cond
-                sent = self.outbox(view).filter(where).select("message_key")
+                days = [day for _, day in touched if day is not None] or [date.min]
+                sent = self._outbox_near(view, min(days), max(days)).filter(where).select("message_key")
                 fresh = fresh.join(sent, "message_key", "left_anti")
         columns = [c for c in OUTBOX_SCHEMA.fieldNames() if c != "commit_id"]
         partitions = ["job", "key_day"]
         return self._write(fresh.select(*columns).hint("rebalance", *partitions), "outbox", "commit_id", partitions)
 
+    def _unsent_series(self, records: DataFrame, view: View, first: datetime, now: datetime) -> str:
+        """Write the messages of a series of payment and pickup runs which ``view`` lacks; returns their commit id.
+
+        Each run time of an invoice goes to one record that stands for it.
+        Only then do records unfold into messages, so these are never shuffled.
+        """
+        invoice = ["job", "invoice_id"]
+        before = Window.partitionBy(*invoice).orderBy("run_ts").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.collect_list(F.struct("run_ts", "runs", "step_hours")).over(before)
+        taken = F.flatten(F.transform(earlier, lambda r: run_times(r["run_ts"], r["runs"], r["step_hours"])))
+        fresh = records.filter(F.col("outcome") == "created").withColumn("_taken", taken)
+        times = F.array_except(run_times(), "_taken")
+        if view.get("outbox"):
+            sent = self._outbox_near(view, first.date(), now.date()).filter(
+                F.col("job").isin("payment", "pickup")
+                & F.col("key_day").between(F.lit(first.date()), F.lit(now.date()))
+            )
+            if not sent.isEmpty():
+                sent = sent.groupBy(*invoice).agg(F.collect_set("run_ts").alias("_sent"))
+                fresh = fresh.join(sent, invoice, "left")
+                times = F.when(F.col("_sent").isNull(), times).otherwise(F.array_except(times, "_sent"))
+        messages = fresh.withColumns(
+            {"run_ts": F.explode(times), "priority": F.lit(PRIORITY), "context": F.struct("username", "doc_no")}
+        )
+        columns = [c for c in SERIES_SCHEMA.fieldNames() if c != "commit_id"]
+        return self._write(messages.select(*columns), "outbox_series", "commit_id", [])
+
     def append_outbox(self, messages: DataFrame) -> str:
         """Append messages whose key the outbox does not hold; returns the commit id.
 
@@ -264,10 +325,19 @@ class ReminderStore:
     def appended(self, commit_id: str) -> DataFrame:
         return self.outbox().filter(F.col("commit_id") == commit_id)
 
-    def send(self, attempt: str, jobs: list[str], now: datetime, interval_hours: int | None) -> None:
+    def send(
+        self,
+        attempt: str,
+        jobs: list[str],
+        now: datetime,
+        interval_hours: int | None,
+        first: datetime | None = None,
+    ) -> None:
         """Put the messages of an attempt at a run into the outbox, which settles the run's decisions.
 
-        Jobs whose run another attempt has settled are left as they are.
+        Jobs whose run another attempt has settled are left as they are.  If
+        payment and pickup runs from ``first`` to ``now`` are made in one go,
+        their records are those of the run at ``now``.
         """
         written: dict = {}
 
@@ -278,10 +348,11 @@ class ReminderStore:
             after = (left, set(view.get("outbox", {})))
             if written.get("after") != after:
                 records = self._records("audit", AUDIT_SCHEMA, {run_name(job, now): attempt for job in left})
-                written.update(after=after, id=self._unsent(messages_of(records), view))
+                own = self._unsent_series(records, view, first, now) if first else self._unsent(messages_of(records), view)
+                written.update(after=after, id=own)
             runs = {run_name(job, now): attempt for job in left}
             return {
-                "outbox": {written["id"]: ""},
+                "outbox": {written["id"]: [first.isoformat(), now.isoformat()] if first else ""},
                 "audit": runs,
                 "sent": {run: interval_hours for run in runs},
             }
@@ -314,7 +385,8 @@ class ReminderStore:
         They replace what an earlier attempt at the same run wrote, unless
         its messages are out.  Returns the attempt's id.
         """
-        attempt = self._write_records(audit_records(outcomes), "audit", job_key, now)
+        records = audit_records(outcomes, [c for c in ("runs", "step_hours") if c in outcomes.columns])
+        attempt = self._write_records(records, "audit", job_key, now)
         runs = [run_name(name, now) for name in ([job_key] if job_key is not None else jobs or [])]
         self.log.update(lambda view: {"audit": {run: attempt for run in runs if run not in view.get("sent", {})}})
         return attempt
@@ -325,7 +397,8 @@ class ReminderStore:
             for run, attempt in self.log.view().get("audit", {}).items()
             if job_key in (None, run.split("/")[0]) and (now is None or run.endswith("/" + run_tag(now)))
         }
-        return self._records("audit", AUDIT_SCHEMA, runs).select(*AUDIT_COLUMNS)
+        records = self._records("audit", AUDIT_SCHEMA, runs)
+        return records.withColumn("run_ts", F.explode(run_times())).select(*AUDIT_COLUMNS)
 
     def write_stats(self, stats: DataFrame, jobs: list[str], now: datetime, ran: bool = True) -> None:
         """Write the statistics of a run of ``jobs``.

@@ -70,7 +70,10 @@ def versions(store: ReminderStore) -> DataFrame:
 def run_outcomes(
     t: Tables, invoices: DataFrame, first_now: datetime, runs: int, step_hours: int, codes: Codes = DEFAULT_CODES
 ) -> DataFrame:
-    """Outcomes of both jobs in each of a series of runs, over invoice ``versions``."""
+    """Outcomes of both jobs in a series of runs, over invoice ``versions``.
+
+    An outcome stands for ``runs`` runs, the first at ``run_ts`` and each ``step_hours`` after the one before.
+    """
 
     def first_run_from(moment: str):
         return F.ceil(micros_between(ts_literal(first_now), moment) / F.lit(step_hours * HOUR_MICROS)).cast("int")
@@ -85,12 +88,12 @@ def run_outcomes(
     keep = ["k_lo", "k_hi"]
     candidates = payment_candidates(now, codes, keep).unionByName(pickup_candidates(now, codes, keep))
     status = template_status(t.account, t.email_template, JOBS)
-    return (
-        classify(candidates, status)
-        .withColumn("k", F.explode(F.sequence("k_lo", "k_hi")))
-        .withColumn("run_ts", shift_hours(ts_literal(first_now), F.col("k") * step_hours))
-        .drop("k", *keep)
-    )
+    runs_of = {
+        "run_ts": shift_hours(ts_literal(first_now), F.col("k_lo") * step_hours),
+        "runs": F.col("k_hi") - F.col("k_lo") + 1,
+        "step_hours": F.lit(step_hours),
+    }
+    return classify(candidates, status).withColumns(runs_of).drop(*keep)
 
 
 def _fold(store: ReminderStore, until: datetime) -> None:
@@ -127,7 +130,7 @@ def remind_invoiced(
         first, now = last + timedelta(hours=step_hours), last + timedelta(hours=runs * step_hours)
         outcomes = run_outcomes(t, versions(store), first, runs, step_hours, codes)
         attempt = store.write_audit(outcomes, None, now, list(JOBS))
-        store.send(attempt, list(JOBS), now, step_hours)
+        store.send(attempt, list(JOBS), now, step_hours, first)
         finish_runs(store)
     _fold(store, last + timedelta(hours=max(runs, 0) * step_hours))
     return max(runs, 0)

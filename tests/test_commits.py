@@ -8,7 +8,7 @@ from threading import Barrier
 
 import pytest
 
-from gavel.codes import REPORT_RUN
+from gavel.codes import REPORT_RUN, RunClock
 from gavel.plans.jobs import job_outcomes, run_all
 from gavel.session import fresh_folder
 from gavel.sinks import keyed, log
@@ -194,3 +194,26 @@ def test_invoice_changes_for_any_split_and_late_arrival(spark):
             for r in iv.reminded_invoices(ReminderStore(spark, root)).collect()
         }
         assert got == want
+
+
+def test_messages_of_runs_made_in_one_go_are_complete_and_small(spark):
+    hour, runs = timedelta(hours=1), 2000
+    root, last = fresh_folder(spark, "test-series"), NOW + (runs - 1) * timedelta(hours=1)
+    store = ReminderStore(spark, root)
+    t = tables(spark, *[invoice(i) for i in range(1, 6)])
+    outcomes = job_outcomes(t, "payment", REPORT_RUN)
+    store.append_outbox(messages_of(outcomes.filter("invoice_id = 1")))  # the first run has reached one invoice
+    parts = [(NOW, 1500), (NOW + 1000 * hour, 1000)]  # records that overlap by 500 runs
+    series = outcomes.drop("run_ts").crossJoin(
+        spark.createDataFrame([(*p, 1) for p in parts], "run_ts timestamp_ntz, runs int, step_hours int")
+    )
+    attempt = store.write_audit(series, None, last, ["payment"])
+    store.send(attempt, ["payment"], last, 1, NOW)
+    # a single run within the series finds its messages sent
+    store.append_outbox(messages_of(job_outcomes(t, "payment", RunClock(NOW + 5 * hour, None, 24))))
+    outbox = ReminderStore(spark, root).outbox()
+    assert outbox.count() == outbox.select("invoice_id", "run_ts").distinct().count() == 5 * runs
+    assert outbox.select("message_key").distinct().count() == 5 * runs
+    assert store.audit("payment", last).count() == 5 * (1500 + 1000)
+    files = [f"{at}/{f}" for at, _, fs in os.walk(root.removeprefix("file:")) for f in fs if f.endswith(".parquet")]
+    assert sum(os.path.getsize(f) for f in files if "/outbox" in f) < 20 * 5 * runs
