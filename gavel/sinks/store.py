@@ -348,7 +348,10 @@ class ReminderStore:
             after = (left, set(view.get("outbox", {})))
             if written.get("after") != after:
                 records = self._records("audit", AUDIT_SCHEMA, {run_name(job, now): attempt for job in left})
-                own = self._unsent_series(records, view, first, now) if first else self._unsent(messages_of(records), view)
+                if first:
+                    own = self._unsent_series(records, view, first, now)
+                else:
+                    own = self._unsent(messages_of(records), view)
                 written.update(after=after, id=own)
             runs = {run_name(job, now): attempt for job in left}
             return {
