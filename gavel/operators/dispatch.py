@@ -30,6 +30,18 @@ from gavel.sources.tables import Tables
 
 CANDIDATES = ["job", "account_id", "user_id", "invoice_id", "auction_id", "anchor_ts", "username", "email", "doc_no"]
 OUTCOMES = ["job", "account_id", "user_id", "invoice_id", "auction_id", "outcome"]
+# More partitions than any frame has.
+_ANY_NUMBER = 1_000_000
+
+
+def one_after_another(frames: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, each of which keeps tasks of its own.
+
+    A plain union of frames that were joined on the same column puts them into the same tasks, and every
+    task then holds the sorted rows of all their joins.  Coalescing without a smaller number of partitions
+    moves no rows; it only keeps Spark from pairing the partitions up.
+    """
+    return reduce(DataFrame.unionByName, [frame.coalesce(_ANY_NUMBER) for frame in frames])
 
 
 def payment_candidates(t: Tables, codes: Codes = DEFAULT_CODES, keep: Sequence[str] = ()) -> DataFrame:
@@ -99,9 +111,8 @@ def registration_candidates(
 
 def candidates(t: Tables, clock: RunClock = REPORT_RUN, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Candidates of the three jobs, gates ignored."""
-    return reduce(
-        DataFrame.unionByName,
-        [payment_candidates(t, codes), pickup_candidates(t, codes), registration_candidates(t, clock, codes)],
+    return one_after_another(
+        [payment_candidates(t, codes), pickup_candidates(t, codes), registration_candidates(t, clock, codes)]
     )
 
 

@@ -218,7 +218,7 @@ def run_jobs(
         outcomes = [
             job_outcomes(t, job, RunClock(now, gates[job].last_run, interval_hours), codes, **prepared) for job in ran
         ]
-        attempt = store.write_audit(reduce(DataFrame.unionByName, outcomes), None, now, ran)
+        attempt = store.write_audit(dispatch.one_after_another(outcomes), None, now, ran)
         if stop_after != "audit":
             store.send(attempt, ran, now, interval_hours)
         if stop_after is None:

@@ -120,9 +120,8 @@ def replay_outcomes(t: Tables, runs: DataFrame, codes: Codes = DEFAULT_CODES) ->
     status = dispatch.with_template_status(t)
     span = [F.min("run_ts").alias("first_run"), F.max("run_ts").alias("last_run"), F.count_distinct("run_ts").alias("runs")]
     billing_runs = runs.filter(F.col("job").isin("payment", "pickup")).groupBy("job", "account_id").agg(*span)
-    billing = dispatch.classify(
-        dispatch.payment_candidates(t, codes).unionByName(dispatch.pickup_candidates(t, codes)), status
-    ).join(billing_runs, ["job", "account_id"])
+    invoiced = [dispatch.payment_candidates(t, codes), dispatch.pickup_candidates(t, codes)]
+    billing = dispatch.classify(dispatch.one_after_another(invoiced), status).join(billing_runs, ["job", "account_id"])
 
     first_runs = first_finding_runs(auctions.anchors(t, codes), runs.filter(F.col("job") == "registration"))
     registrations = eligible_registrations(t, first_runs.select("auction_id"), codes)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from gavel.codes import DEFAULT_CODES, Codes
 from gavel.functions.columns import micros_between, shift_hours, ts_literal
 from gavel.operators.auctions import HOUR_MICROS
-from gavel.operators.dispatch import classify, payment_candidates, pickup_candidates, template_status
+from gavel.operators.dispatch import classify, one_after_another, payment_candidates, pickup_candidates, template_status
 from gavel.plans.jobs import finish_runs
 from gavel.sinks.store import ReminderStore
 from gavel.sources.tables import RAW_SCHEMAS, Tables, normalise_flags
@@ -86,7 +86,7 @@ def run_outcomes(
     ).filter("k_lo <= k_hi")
     now = Tables({"invoice": normalise_flags("invoice", seen)}, lambda name: getattr(t, name))
     keep = ["k_lo", "k_hi"]
-    candidates = payment_candidates(now, codes, keep).unionByName(pickup_candidates(now, codes, keep))
+    candidates = one_after_another([payment_candidates(now, codes, keep), pickup_candidates(now, codes, keep)])
     status = template_status(t.account, t.email_template, JOBS)
     runs_of = {
         "run_ts": shift_hours(ts_literal(first_now), F.col("k_lo") * step_hours),

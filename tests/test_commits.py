@@ -4,11 +4,14 @@ import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import reduce
 from threading import Barrier
 
 import pytest
+from pyspark.sql import DataFrame
 
 from gavel.codes import REPORT_RUN, RunClock
+from gavel.operators.dispatch import one_after_another
 from gavel.plans.jobs import job_outcomes, run_all
 from gavel.session import fresh_folder
 from gavel.sinks import keyed, log
@@ -196,6 +199,14 @@ def test_invoice_changes_for_any_split_and_late_arrival(spark):
         assert got == want
 
 
+def test_jobs_put_together_keep_tasks_of_their_own(spark):
+    jobs = [spark.range(20 * k, 20 * k + 20).repartition(4, "id").selectExpr("id", "id % 2 AS odd") for k in range(3)]
+    assert reduce(DataFrame.union, jobs).rdd.getNumPartitions() == 4
+    together = one_after_another(jobs)
+    assert together.rdd.getNumPartitions() == 12
+    assert sorted(r.id for r in together.collect()) == list(range(60))
+
+
 def test_messages_of_runs_made_in_one_go_are_complete_and_small(spark):
     hour, runs = timedelta(hours=1), 2000
     root, last = fresh_folder(spark, "test-series"), NOW + (runs - 1) * timedelta(hours=1)
