@@ -264,7 +264,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         asked = written(asked.join(sets.select("node", "doc_id"), "node"), "asked")
         texts = docs.join(asked, "doc_id").mapInPandas(_of_node(size), "node long, text string")
         texts = written(texts.groupBy("node").agg(F.min("text").alias("text")), "texts")
-        return both(pairs, texts, "text").mapInPandas(_linked(size, percent, common), "a long, b long")
+        return written(both(pairs, texts, "text").mapInPandas(_linked(size, percent, common), "a long, b long"), "links")
 
     def closest(pairs: DataFrame) -> DataFrame:
         """One partner ``b`` for each ``a``."""
@@ -276,7 +276,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     firsts = sets.select("node", "alone", F.posexplode("firsts").alias("order", "token"))
     partners = firsts.join(firsts.groupBy("order", "token").agg(model), ["order", "token"]).where("node <> b")
     partners = partners.select(F.col("node").alias("a"), "b")
-    near = links(closest(partners)).checkpoint()
+    near = links(closest(partners))
     open_ = shared.join(sets.select("node", "alone"), "node")
     for _ in range(ROUNDS):
         rooted = open_.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -286,7 +286,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         several = several.where("x < y").select("token", "own", "b")
         rooted = written(rooted.join(several, "token"), "open-postings")
         open_ = rooted.select("token", "node", "alone")
-        found = links(closest(rooted.where("root <> own").select(F.col("node").alias("a"), "b"))).checkpoint()
+        found = links(closest(rooted.where("root <> own").select(F.col("node").alias("a"), "b")))
         near = near.union(found)
         if found.isEmpty():
             break

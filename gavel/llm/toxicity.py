@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.labelled import held_out, training_rows
+from gavel.llm.tables import written
 
 # The largest number of labelled documents of either class that training reads, and their longest text.
 PER_CLASS = 1500
@@ -210,7 +211,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, lon
         .toPandas()
     )
     model = fit(sample["text"].tolist(), sample["label"].tolist())
-    scored = docs.mapInPandas(_scores(model), "doc_id long, score double")
+    scored = written(docs.mapInPandas(_scores(model), "doc_id long, score double"), "scores")
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

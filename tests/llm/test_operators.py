@@ -12,7 +12,20 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gavel.llm import encoder, jaccard, leaks, licenses, neighbours, packing, quality, suffixes, toxicity, warc, wavelet
+from gavel.llm import (
+    encoder,
+    jaccard,
+    leaks,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    suffixes,
+    tables,
+    toxicity,
+    warc,
+    wavelet,
+)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, score string, place int"
 WORDS = [a + b for a in "ba ke li mo nu so ta vi".split() for b in "ran del fis gon hut jep".split()]
@@ -56,6 +69,19 @@ def shingles(text) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_written_hands_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.assign(text=str(batch["text"].str.len().sum()))
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+    found = tables.written(texts.mapInPandas(sizes, "text string"), "test-batches").distinct()
+    assert max(int(r.text) for r in found.collect()) < 2 * tables.BATCH_BYTES
+    assert spark.conf.get(setting) == before
+
+
 def test_similar_groups_equal_brute_force(docs):
     sets = {i: shingles(t) for i, t in corpus().items()}
     root = {i: i for i in sets}
