@@ -106,8 +106,8 @@ def _measured(content: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder.kept(content)
         for batch in batches:
-            sizes = [len(encoder.encode(text)) + 1 for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": np.array(sizes, dtype=np.int64)})
+            _, lengths = encoder.encode_all(batch["text"])
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": lengths + 1})
 
     return run
 

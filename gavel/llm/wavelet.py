@@ -28,6 +28,8 @@ from gavel.session import fresh_folder
 END = 0
 SHARD_TOKENS = 4_000_000
 _BLOCK = 64
+# Planes are ordered so many tokens at a time, which stay in the processor's cache.
+_STRETCH = 1 << 16
 
 
 class WaveletMatrix:
@@ -50,7 +52,9 @@ class WaveletMatrix:
         for k in range(levels):
             bits = (tokens & tokens.dtype.type(1 << (levels - 1 - k))) != 0
             planes[k] = np.packbits(bits)
-            tokens = np.concatenate([tokens.compress(~bits), tokens.compress(bits)])
+            stretches = [(tokens[a : a + _STRETCH], bits[a : a + _STRETCH]) for a in range(0, len(tokens), _STRETCH)]
+            zeros, ones = [t.compress(~b) for t, b in stretches], [t.compress(b) for t, b in stretches]
+            tokens = np.concatenate([tokens[:0], *zeros, *ones])
         return cls(planes, len(tokens))
 
     def rank(self, level: int, place: int) -> int:
@@ -104,9 +108,14 @@ class WaveletMatrix:
         out = np.zeros(self.length, dtype=kind)
         for k in reversed(range(self.levels)):
             bits = np.unpackbits(self.planes[k], count=self.length).astype(bool)
-            earlier = np.empty_like(out)
-            earlier[np.flatnonzero(~bits)] = out[: self.zeros[k]]
-            earlier[np.flatnonzero(bits)] = out[self.zeros[k] :] | kind(1 << (self.levels - 1 - k))
+            earlier, zero, one = np.empty_like(out), 0, int(self.zeros[k])
+            out[one:] |= kind(1 << (self.levels - 1 - k))
+            for a in range(0, self.length, _STRETCH):
+                stretch = bits[a : a + _STRETCH]
+                zeros, ones = np.flatnonzero(~stretch), np.flatnonzero(stretch)
+                earlier[a + zeros] = out[zero : zero + len(zeros)]
+                earlier[a + ones] = out[one : one + len(ones)]
+                zero, one = zero + len(zeros), one + len(ones)
             out = earlier
         return out
 
@@ -129,25 +138,25 @@ def _writer(folder: str, content: str):
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         encoder, task = Encoder.kept(content), TaskContext.get()
-        ids, texts, held, number = [], [], 0, 0
+        docs, counts, tokens, held, number = [], [], [], 0, 0
 
         def shard() -> pd.DataFrame:
             # each attempt has its own files; only those of finished tasks are listed
             path = f"{root}/tokens-{task.partitionId():06d}-{number:04d}-{task.taskAttemptId()}.npz"
-            lengths = np.array([len(t) for t in texts], dtype=np.int64)
             with store.open_output_stream(path, compression=None) as out:
-                out.write(dump(np.array(ids, dtype=np.int64), lengths, np.concatenate(texts)))
+                out.write(dump(np.concatenate(docs), np.concatenate(counts), np.concatenate(tokens)))
             return pd.DataFrame({"part": [task.partitionId()], "number": [number], "path": [path], "n": [held]})
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids.append(doc)
-                texts.append(np.append(encoder.encode(text), np.uint32(END)))
-                held += len(texts[-1])
-                if held >= SHARD_TOKENS:
-                    yield shard()
-                    ids, texts, held, number = [], [], 0, number + 1
-        if ids:
+            ids, lengths = encoder.encode_all(batch["text"])
+            docs.append(batch["doc_id"].to_numpy(dtype=np.int64))
+            counts.append(lengths + 1)
+            tokens.append(np.insert(ids, lengths.cumsum(), END))
+            held += len(tokens[-1])
+            if held >= SHARD_TOKENS:
+                yield shard()
+                docs, counts, tokens, held, number = [], [], [], 0, number + 1
+        if held:
             yield shard()
 
     return run

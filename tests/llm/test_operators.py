@@ -6,6 +6,7 @@ All texts are made up for these tests.
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -185,6 +186,27 @@ def test_encoder_equals_the_tokenizer():
         assert coder.encode(text).tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encode_together_as_each_alone():
+    coder, draw = encoder.Encoder(encoder.vocabulary()), random.Random(5)
+    # made up for the test: letters, signs and white space in any order
+    parts = [*"ab'sStvelmd  \n\n\t.,!12_", "'ll", "\r\n", "\x85", "\u00a0", "\u3000", "\u0301", "é", "日本", "²", "😀", "<|endoftext|>"]
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(5000)), ""]
+    ids, lengths = coder.encode_all(texts)
+    ends = lengths.cumsum()
+    for text, start, end in zip(texts, ends - lengths, ends):
+        assert ids[start:end].tolist() == coder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert len(ids) == ends[-1]
+
+
+def test_a_word_is_encoded_once_whatever_surrounds_it():
+    coder, seen = encoder.Encoder(encoder.vocabulary()), []
+    model = coder.model
+    coder.model = SimpleNamespace(tokenize=lambda piece: seen.append(piece) or model.tokenize(piece))
+    coder.encode_all([f"one{a} two{b}\nthree" for a in ("", ",", ".", ";", "!") for b in ("", ",", ".", ")")])
+    assert sorted(seen) == sorted(["one", "Ġtwo", "Ċ", "three", ",", ".", ";", "!", ")"])
+    assert len(coder.known) == len(seen)
+
+
 def test_wavelet_matrix_answers_like_the_sequence():
     tokens = np.random.default_rng(3).integers(0, 300, 5000).astype(np.uint32)
     matrix = wavelet.WaveletMatrix.of(tokens)
@@ -195,6 +217,12 @@ def test_wavelet_matrix_answers_like_the_sequence():
         assert matrix.occurrences(token) == np.flatnonzero(tokens == token).tolist()
 
 
+@pytest.mark.parametrize("length", [0, 1, 65_536, 150_001])
+def test_wavelet_matrix_of_any_length_unpacks(length):
+    tokens = np.random.default_rng(length).integers(0, 70_000, length).astype(np.uint32)
+    assert (wavelet.WaveletMatrix.of(tokens).tokens() == tokens).all()
+
+
 def test_token_files_hold_every_document(docs, tmp_path):
     coder, at, want = encoder.Encoder(encoder.vocabulary()), 0, []
     for i, text in sorted(corpus().items()):
