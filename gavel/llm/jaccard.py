@@ -276,10 +276,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     firsts = sets.select("node", "alone", F.posexplode("firsts").alias("order", "token"))
     partners = firsts.join(firsts.groupBy("order", "token").agg(model), ["order", "token"]).where("node <> b")
     partners = partners.select(F.col("node").alias("a"), "b")
-    near = links(closest(partners))
+    roots = components(links(closest(partners)))
     open_ = shared.join(sets.select("node", "alone"), "node")
     for _ in range(ROUNDS):
-        rooted = open_.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = open_.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         several = rooted.groupBy("token").agg(
             F.min("root").alias("x"), F.max("root").alias("y"), F.min_by("root", F.struct("alone", "node")).alias("own"), model
         )
@@ -287,10 +287,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         rooted = written(rooted.join(several, "token"), "open-postings")
         open_ = rooted.select("token", "node", "alone")
         found = links(closest(rooted.where("root <> own").select(F.col("node").alias("a"), "b")))
-        near = near.union(found)
         if found.isEmpty():
             break
-    rooted = open_.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        roots = components(found.union(roots))
+    rooted = open_.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # tokens of one passage mostly stand in the same sets, and one of them gives all the pairs
     several = (
         rooted.groupBy("token")
@@ -317,7 +317,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         .select(F.col("nodea").alias("a"), F.col("nodeb").alias("b"))
         .distinct()
     )
-    roots = components(near.union(links(rest)))
+    roots = components(links(rest).union(roots))
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = named.groupBy("root").agg(F.min("first").alias("component"))
     return profiles.join(named.join(first, "root").select("node", "component"), "node", "left").select(

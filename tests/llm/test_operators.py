@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gavel.llm import (
+    components,
     encoder,
     jaccard,
     leaks,
@@ -99,6 +100,33 @@ def test_similar_groups_equal_brute_force(docs):
     assert {r.doc_id for r in jaccard.without_similar(docs).collect()} == {i for i in sets if root[i] == i}
 
 
+def test_components_of_few_edges_take_few_tasks(spark):
+    rng = random.Random(4)
+    stars = [(rng.randrange(c * 50, c * 50 + 50), c * 50 + 25) for c in range(20) for _ in range(60)]
+    edges = [*stars, *[(2000 + i, 2001 + i) for i in range(30)], (7, None), (None, 8), (3000, 3000)]
+    root = {x: x for e in edges for x in e if x is not None}
+    for _ in root:
+        for a, b in edges:
+            if a is not None and b is not None:
+                root[a] = root[b] = min(root[a], root[b])
+    edges = tables.written(spark.createDataFrame(edges, "a long, b long"), "edges")
+    usual = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for key, value in zip(usual, ("60", "false")):
+            spark.conf.set(key, value)
+        spark.sparkContext.setJobGroup("few-edges", "components of few edges")
+        found = {r.node: r.root for r in components.components(edges).collect()}
+        status = spark.sparkContext.statusTracker()
+        stages = {s for job in status.getJobIdsForGroup("few-edges") for s in status.getJobInfo(job).stageIds}
+        tasks = sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    assert found == {x: r for x, r in root.items() if r != x}
+    assert tasks < 40 * 60
+
+
 def test_shared_passages_cover_every_common_run(docs):
     runs: dict = {}
     for i, text in corpus().items():
